@@ -137,3 +137,191 @@ def catalog_quality_report(spark, tables_dir) -> DataFrame:
 
 def feed_lateness_profile(spark, tables_dir) -> DataFrame:
     return profiles.feed_lateness_profile(_archive(spark, tables_dir).rating_feed())
+
+
+# --- features and model ---------------------------------------------------------
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from halfstar.plans import effects, evaluation, features, recommend, splits  # noqa: E402
+from halfstar.plans.features import FRAME_COLUMNS  # noqa: E402
+
+
+def _dev(spark, tables_dir) -> DataFrame:
+    a = _archive(spark, tables_dir)
+    return features.development_rows(a.ratings(with_row_id=True), a.movies())
+
+
+def _frame(spark, tables_dir, store: TableStore):
+    """Build, write and read back the model frame of the archive."""
+    dev = _dev(spark, tables_dir)
+    frame, stats = features.model_frame(dev)
+    return store.write(frame, "model_frame"), stats, dev
+
+
+def time_bin_calendar(spark, tables_dir) -> DataFrame:
+    return features.time_bin_calendar(_dev(spark, tables_dir))
+
+
+def user_day_frequency(spark, tables_dir) -> DataFrame:
+    return features.user_day_frequency(_dev(spark, tables_dir))
+
+
+def build_model_frame(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    frame, _, _ = _frame(spark, tables_dir, _store(spark, store, "frame"))
+    return frame.select(*FRAME_COLUMNS)
+
+
+def _fit(spark, tables_dir, lam, store=None):
+    st = _store(spark, store, "model")
+    frame, stats, _ = _frame(spark, tables_dir, st)
+    return effects.fit_additive_effects(frame, lam), frame, stats, st
+
+
+def sequential_effects(spark, tables_dir) -> DataFrame:
+    model, *_ = _fit(spark, tables_dir, 0.0)
+    return model.to_long()
+
+
+def fit_regularized_effects(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    model, _, _, st = _fit(spark, tables_dir, 5.0, store)
+    return st.write(model.to_long(), "effects_lambda_5")
+
+
+def raw_vs_shrunk_effects(spark, tables_dir) -> DataFrame:
+    st = TableStore.fresh(spark, "model")
+    frame, _, _ = _frame(spark, tables_dir, st)
+    raw = effects.fit_additive_effects(frame, 0.0).to_long().where("effect != 'mean'")
+    shrunk = effects.fit_additive_effects(frame, 5.0).to_long().where("effect != 'mean'")
+    joined = raw.alias("r").join(shrunk.alias("s"), (F.col("r.effect") == F.col("s.effect"))
+                                 & F.col("r.key").eqNullSafe(F.col("s.key")), "full")
+    return joined.select(F.coalesce("s.effect", "r.effect").alias("effect"),
+                         F.coalesce("s.key", "r.key").alias("key"),
+                         F.col("r.b").alias("b_raw"), F.col("s.b").alias("b_shrunk"),
+                         F.coalesce("s.n", "r.n").alias("n"))
+
+
+def effect_distributions(spark, tables_dir) -> DataFrame:
+    from halfstar.operators.histogram import histogram
+    long = sequential_effects(spark, tables_dir).where("effect != 'mean'")
+    return histogram(long, "b", 35, by=["effect"]).select("effect", "bin", "lower", "upper", "count")
+
+
+def rmse_by_model_depth(spark, tables_dir) -> DataFrame:
+    st = TableStore.fresh(spark, "model")
+    frame, stats, _ = _frame(spark, tables_dir, st)
+    m0 = effects.fit_additive_effects(frame, 0.0)
+    m5 = effects.fit_additive_effects(frame, 5.0)
+    return evaluation.training_depth_rmse(m0, m5, frame, stats.rating_sd)
+
+
+def _holdout_from_lines(spark, tables_dir, dev, stats) -> DataFrame:
+    a = _archive(spark, tables_dir)
+    lines = _ingest(a.rating_lines()).valid
+    calendar = features.time_bin_calendar(dev, stats)
+    return features.holdout_features(lines, a.movies(), calendar, stats, id_cols=["line_no"])
+
+
+def holdout_features(spark, tables_dir) -> DataFrame:
+    dev = _dev(spark, tables_dir)
+    stats = features.fit_feature_stats(dev)
+    return _holdout_from_lines(spark, tables_dir, dev, stats).drop("rating")
+
+
+def validation_rmse(spark, tables_dir) -> DataFrame:
+    model, _, stats, _ = _fit(spark, tables_dir, 5.0)
+    dev = _dev(spark, tables_dir)
+    return evaluation.validation_rmse(model, _holdout_from_lines(spark, tables_dir, dev, stats))
+
+
+def _sweep_inputs(spark, tables_dir):
+    st = TableStore.fresh(spark, "sweep")
+    frame, stats, _ = _frame(spark, tables_dir, st)
+    test = evaluation.feed_test_rows(_archive(spark, tables_dir).rating_feed(), frame,
+                                     stats.rating_mean, stats.rating_sd)
+    return frame, test, stats
+
+
+def lambda_sweep(spark, tables_dir) -> DataFrame:
+    frame, test, stats = _sweep_inputs(spark, tables_dir)
+    return evaluation.lambda_sweep(frame, test, rating_sd=stats.rating_sd)
+
+
+def best_lambda(spark, tables_dir) -> DataFrame:
+    return evaluation.best_lambda(lambda_sweep(spark, tables_dir))
+
+
+def per_effect_lambda_tuning(spark, tables_dir) -> DataFrame:
+    frame, test, _ = _sweep_inputs(spark, tables_dir)
+    return evaluation.per_effect_lambda_tuning(frame, test)
+
+
+def holdout_split(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    st = _store(spark, store, "holdout")
+    split = st.write(splits.holdout_split(_archive(spark, tables_dir).ratings(with_row_id=True)), "split")
+    st.write(split.where(~F.col("holdout")).drop("holdout"), "development")
+    st.write(split.where("holdout").drop("holdout"), "holdout")
+    return split.select("user_id", "item_id", "rating", "ts", "holdout")
+
+
+def train_test_split(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    st = _store(spark, store, "traintest")
+    frame, _, _ = _frame(spark, tables_dir, st)
+    split = st.write(splits.train_test_split(frame), "split")
+    st.write(split.where("split = 'train'"), "train")
+    st.write(split.where("split = 'test'"), "test")
+    return split.select("user_id", "item_id", "rating_z", "genres", "bin", "freq_z", "split")
+
+
+def model_comparison(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    """Hold-out cut, features, train/test split, 11 test models and validation."""
+    st = _store(spark, store, "comparison")
+    a = _archive(spark, tables_dir)
+    cut = st.write(splits.holdout_split(a.ratings(with_row_id=True)), "holdout_split")
+    development = st.write(cut.where(~F.col("holdout")).drop("holdout"), "development")
+    holdout = st.write(cut.where("holdout").drop("holdout"), "holdout")
+    dev = features.development_rows(development, a.movies())
+    frame, stats = features.model_frame(dev)
+    frame = st.write(frame, "model_frame")
+    split = st.write(splits.train_test_split(frame), "train_test_split")
+    train = st.write(split.where("split = 'train'"), "train")
+    test = st.write(split.where("split = 'test'"), "test")
+    m0 = effects.fit_additive_effects(train, 0.0)
+    m5 = effects.fit_additive_effects(train, 5.0)
+    st.write(m5.to_long(), "effects_lambda_5")
+    calendar = features.time_bin_calendar(dev, stats)
+    valid = features.holdout_features(holdout.where(F.col("rating").isNotNull()), a.movies(), calendar, stats)
+    ledger = evaluation.comparison_ledger(m0, m5, test, valid)
+    return st.write(ledger.select("step", "model", "lam", "data", "rmse", "n_scored", "n_total"), "ledger")
+
+
+def item_time_bin_effects(spark, tables_dir) -> DataFrame:
+    model, frame, _, _ = _fit(spark, tables_dir, 5.0)
+    return effects.shrunk_group_effect(effects.residuals(model, frame), ["item_id", "bin"], 5.0)
+
+
+def user_drift_effect(spark, tables_dir) -> DataFrame:
+    model, frame, _, _ = _fit(spark, tables_dir, 5.0)
+    r = effects.residuals(model, frame).withColumn("t", F.unix_date("day").cast("double"))
+    means = r.groupBy("user_id").agg(F.avg("t").alias("t_mean"), F.count("*").cast("bigint").alias("n"))
+    dev = F.signum(F.col("t") - F.col("t_mean")) * F.pow(F.abs(F.col("t") - F.col("t_mean")), 0.4)
+    sums = (r.join(means, "user_id").withColumn("dev", dev).groupBy("user_id", "t_mean", "n")
+            .agg(F.sum(F.col("r") * F.col("dev")).alias("sxy"), F.sum(F.col("dev") * F.col("dev")).alias("sxx")))
+    return sums.select("user_id", "t_mean", F.when(F.col("sxx") != 0, F.col("sxy") / F.col("sxx")).alias("alpha"), "n")
+
+
+def half_star_era_effect(spark, tables_dir) -> DataFrame:
+    model, frame, _, _ = _fit(spark, tables_dir, 5.0)
+    start = frame.where(F.col("rating") != F.floor("rating")).agg(F.min("ts")).first()[0]
+    r = effects.residuals(model, frame)
+    era = F.lit("whole") if start is None else F.when(F.col("ts") >= F.lit(start), "half").otherwise("whole")
+    return (effects.shrunk_group_effect(r.withColumn("era", era), ["era"], 5.0)
+            .select("era", F.lit(start).cast("bigint").alias("era_start"), "b", "n"))
+
+
+def recommend_top_items(spark, tables_dir) -> DataFrame:
+    st = TableStore.fresh(spark, "recommend")
+    frame, _, _ = _frame(spark, tables_dir, st)
+    model = effects.fit_additive_effects(frame, 5.0, effects=[("item", "item_id"), ("user", "user_id")])
+    a = _archive(spark, tables_dir)
+    return recommend.recommend_top_items(model, frame, a.ratings(), a.movies())
