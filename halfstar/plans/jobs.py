@@ -325,3 +325,34 @@ def recommend_top_items(spark, tables_dir) -> DataFrame:
     model = effects.fit_additive_effects(frame, 5.0, effects=[("item", "item_id"), ("user", "user_id")])
     a = _archive(spark, tables_dir)
     return recommend.recommend_top_items(model, frame, a.ratings(), a.movies())
+
+
+def approx_stratified_sample(spark, tables_dir) -> DataFrame:
+    """Seeded Bernoulli 10% sample of rated rows, per rating-quartile stratum."""
+    from halfstar.operators.relational import rated
+    from halfstar.operators.sampling import bernoulli_sample, quartile_strata
+    r = rated(_archive(spark, tables_dir).ratings(with_row_id=True))
+    return bernoulli_sample(quartile_strata(r, "rating"), 0.1, seed=1).select(
+        "user_id", "item_id", "rating", "ts", "stratum")
+
+
+# Results of the descriptive report, in report order.
+REPORT_TABLES = [
+    "rating_summary", "item_average_histogram", "user_average_histogram", "group_mean_summary",
+    "genre_descriptors", "top_genres", "genre_index", "genre_family_sizes", "user_genre_counts",
+    "user_genre_top_counts", "user_genre_grid", "top_ratings_by_token_count", "ratings_by_year",
+    "year_rating_grid", "ratings_by_release_year", "titles_by_release_year", "ratings_by_month",
+    "genres_by_month", "ratings_by_day_of_month", "ratings_by_weekday_hour", "ratings_by_hour",
+    "user_daily_activity", "mean_ratings_per_user_day", "year_mean_correlation",
+    "weekday_hour_correlation_matrix", "weekday_hour_trend", "normality_by_group",
+]
+
+
+def render_analysis_tables(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    """Compute every exploratory result, write each as a table, return an inventory."""
+    st = _store(spark, store, "report")
+    counts = []
+    for name in REPORT_TABLES:
+        written = st.write(globals()[name](spark, tables_dir), name)
+        counts.append((name, written.count()))
+    return spark.createDataFrame(counts, "name string, n_rows bigint")
