@@ -59,12 +59,10 @@ def assert_same_rows(spark_rows, spark_cols, duck_rows, duck_cols, tol=1e-9):
         assert all(_close(x, y, tol) for x, y in zip(a, b)), f"row differs:\n spark {a}\n duckdb {b}"
 
 
-def spark_local_datetimes(spark_rows, spark):
-    """Spark returns timestamps in the session zone as naive values; make them UTC."""
-    import zoneinfo
-    zone = zoneinfo.ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+def spark_local_datetimes(spark_rows, spark=None):
+    """PySpark renders timestamps in the Python process's local zone; make them UTC."""
     out = []
     for r in spark_rows:
-        out.append(tuple(v.replace(tzinfo=zone).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        out.append(tuple(v.astimezone(dt.timezone.utc).replace(tzinfo=None)
                          if isinstance(v, dt.datetime) else v for v in r))
     return out
