@@ -17,12 +17,13 @@ adaptive execution splits the partition of a hot user.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.relational import broadcast_if_bounded, null_safe_join
+from halfstar.operators.relational import BROADCAST_MAX_ROWS, broadcast_if_bounded, null_safe_join
 from halfstar.session import materialize
 
 # Effect names and their key columns, in fitting order.
@@ -30,6 +31,9 @@ EFFECTS = [("item", "item_id"), ("bin", "bin"), ("user", "user_id"), ("frequency
            ("genre", "genres")]
 # Model names by depth: the mean alone, then one more effect per step.
 DEPTH_NAMES = ["mean", "+item", "+bin", "+user", "+frequency", "+genre"]
+# Conjugate-gradient iterations without the error bound halving before the
+# joint fit stops.
+STALL_ITERATIONS = 25
 # Effects whose key space does not grow with added users.
 BOUNDED_EFFECTS = {"item", "bin", "frequency", "genre"}
 
@@ -142,3 +146,103 @@ def shrunk_group_effect(df: DataFrame, keys: list[str], lam: float, value: str =
     """sum(value) / (n + lam) and n per group; null keys group together."""
     return df.groupBy(*keys).agg((F.sum(value) / (F.count("*") + F.lit(float(lam)))).alias("b"),
                                  F.count("*").cast("bigint").alias("n"))
+
+
+def backfit_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
+                    effects: list[tuple[str, str]] | None = None, tol: float = 1e-7,
+                    max_iter: int = 1000, progress=None) -> tuple[AdditiveEffects, int]:
+    """Jointly penalised effects: the minimiser of squared error + lam * sum(b^2).
+
+    With mu fixed at the mean of y, the effects solve the normal equations
+    A b = X'(y - mu), A = X'X + lam I, where X has one indicator column per
+    effect key.  They are solved by preconditioned conjugate gradients.  The
+    preconditioner has two levels: the diagonal n_v + lam, plus an exact
+    solve over one constant per effect (shifting all item effects up and all
+    user effects down barely changes the fit, so those directions would
+    otherwise converge slowly); on that coarse space A is N 11' + lam K, a
+    matrix of the size of the number of effects.
+
+    One iteration is one pass over the training rows, first grouped by their
+    combination of keys (a count and a sum per combination), followed by
+    work on the small (effect, key) vector table, stored every iteration.
+    Every eigenvalue of A is at least lam, so |b - b*| <= |r| / lam, and the
+    iteration stops when that bound is below ``tol``, or when rounding keeps
+    it from halving for ``STALL_ITERATIONS`` iterations.
+    ``progress``, if given, is called with the iteration and the error bound.
+    Returns the model and the number of iterations.
+    """
+    import numpy as np
+
+    effects = list(effects or EFFECTS)
+    names = [n for n, _ in effects]
+    stats = frame.agg(F.avg(y).alias("mu"), F.count("*").alias("n")).first()
+    mu, total = stats["mu"], stats["n"]
+    lam_c = F.lit(float(lam))
+    keyed = frame.select(*[F.col(k).cast("string").alias(f"k_{n}") for n, k in effects],
+                         (F.col(y) - F.lit(float(mu))).alias("__y"))
+    groups = materialize(keyed.groupBy(*[f"k_{n}" for n in names])
+                         .agg(F.count("*").alias("c"), F.sum("__y").alias("sy")))
+    keys_of_row = F.array(*[F.struct(F.lit(n).alias("effect"), F.col(f"k_{n}").alias("key")) for n in names])
+
+    def per_key(rows: DataFrame, amount) -> DataFrame:
+        """Sum a per-combination amount onto each (effect, key) it contains."""
+        return (rows.select(F.explode(keys_of_row).alias("e"), amount.alias("v"))
+                .groupBy("e.effect", "e.key").agg(F.sum("v").alias("v")))
+
+    vec = per_key(groups, F.col("sy")).withColumnRenamed("v", "r").join(
+        per_key(groups, F.col("c")).withColumnRenamed("v", "n"), ["effect", "key"])
+    vec = materialize(vec.select("effect", "key", F.col("n").cast("bigint").alias("n"),
+                                 F.lit(0.0).alias("b"), "r"))
+    sizes = {r["effect"]: r["count"] for r in vec.groupBy("effect").count().collect()}
+    coarse = float(total) * np.ones((len(names), len(names))) + lam * np.diag([sizes.get(n, 0) for n in names])
+
+    def precondition(v: DataFrame) -> DataFrame:
+        """z = r / (n + lam) + c[effect], c the coarse solve of the group sums of r."""
+        sums = {r["effect"]: r["s"] for r in v.groupBy("effect").agg(F.sum("r").alias("s")).collect()}
+        c = np.linalg.solve(coarse, np.array([sums.get(n, 0.0) for n in names]))
+        shift = F.lit(0.0)
+        for n, cn in zip(names, c):
+            shift = F.when(F.col("effect") == n, F.lit(float(cn))).otherwise(shift)
+        return v.withColumn("z", F.col("r") / (F.col("n") + lam_c) + shift)
+
+    vec = materialize(precondition(vec).withColumn("p", F.col("z")))
+    rz = vec.agg(F.sum(F.col("r") * F.col("z"))).first()[0]
+    best_bound, best_at = math.inf, 0
+    iterations = 0
+    for iterations in range(1, max_iter + 1):
+        rows = groups
+        for n in names:
+            lk = vec.where(F.col("effect") == n).select(F.col("key").alias(f"k_{n}"), F.col("p").alias(f"p_{n}"))
+            if n in BOUNDED_EFFECTS and sizes.get(n, 0) <= BROADCAST_MAX_ROWS:
+                lk = F.broadcast(lk)
+            rows = null_safe_join(rows, lk, [f"k_{n}"], "left")
+        s_row = sum((F.col(f"p_{n}") for n in names), F.lit(0.0))
+        xtxp = per_key(rows, s_row * F.col("c")).withColumnRenamed("v", "xtxp")
+        vec2 = materialize(null_safe_join(vec, xtxp, ["effect", "key"], "left")
+                           .withColumn("ap", F.coalesce("xtxp", F.lit(0.0)) + lam_c * F.col("p")).drop("xtxp"))
+        pap = vec2.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        alpha = rz / pap if pap else 0.0
+        moved = vec2.select("effect", "key", "n", (F.col("b") + F.lit(alpha) * F.col("p")).alias("b"),
+                            (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"), "p")
+        step = materialize(precondition(moved))
+        agg = step.agg(F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr")).first()
+        beta = agg["rz"] / rz if rz else 0.0
+        rz = agg["rz"]
+        vec = step.select("effect", "key", "n", "b", "r", "z", (F.col("z") + F.lit(beta) * F.col("p")).alias("p"))
+        bound = math.sqrt(agg["rr"] or 0.0) / lam if lam > 0 else math.inf
+        if progress is not None:
+            progress(iterations, bound)
+        # No eigenvalue of A is below lam, so |b - b*| <= |r| / lam.
+        if bound <= tol:
+            break
+        # Rounding puts a floor under the residual; stop once it no longer falls.
+        if bound < best_bound / 2:
+            best_bound, best_at = bound, iterations
+        elif iterations - best_at >= STALL_ITERATIONS:
+            break
+    model = AdditiveEffects(mu=mu, n=total, lam=lam, y=y, effects=effects)
+    schema_types = dict((f.name, f.dataType) for f in frame.schema.fields)
+    for n, k in effects:
+        model.tables[n] = vec.where(F.col("effect") == n).select(
+            F.col("key").cast(schema_types[k]).alias(k), "b", F.col("n").cast("bigint").alias("n"))
+    return model, iterations

@@ -129,3 +129,25 @@ def holdout_features(holdout: DataFrame, movies: DataFrame, calendar: DataFrame,
            .withColumn("freq_z", freq_z)
            .withColumn("rating_z", _zscore("rating", own["a"], own["b"])))
     return out.select(*id_cols, *HOLDOUT_COLUMNS)
+
+
+def delivery_features(events: DataFrame, movies: DataFrame, stats: FeatureStats,
+                      id_cols: list[str] | None = None) -> DataFrame:
+    """Features of new ratings (such as the live feed) for scoring.
+
+    Unlike ``holdout_features`` the bin is computed from the development
+    first day, so days after the archive fall into the bin they would have
+    had; the rating is scaled with the development mean and sd.
+    """
+    id_cols = list(id_cols or [])
+    h = events.withColumn("day", cal.rounded_day("ts"))
+    counts = h.groupBy("user_id", "day").agg(F.count("*").cast("bigint").alias("daily_count"))
+    log = F.log(F.col("daily_count").cast("double"))
+    freq_z = (F.lit(None).cast("double") if stats.log_count_mean is None or not stats.log_count_sd
+              else (log - F.lit(stats.log_count_mean)) / F.lit(stats.log_count_sd))
+    genres = broadcast_if_bounded(movies.select("item_id", "genres"))
+    return (h.join(counts, ["user_id", "day"], "left").join(genres, "item_id", "left")
+            .withColumn("bin", bin_of_day("day", stats.first_day))
+            .withColumn("freq_z", freq_z)
+            .withColumn("rating_z", _zscore("rating", stats.rating_mean, stats.rating_sd))
+            .select(*id_cols, *HOLDOUT_COLUMNS))

@@ -356,3 +356,46 @@ def render_analysis_tables(spark, tables_dir, store: TableStore | None = None) -
         written = st.write(globals()[name](spark, tables_dir), name)
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "name string, n_rows bigint")
+
+
+def backfit_effects(spark, tables_dir) -> DataFrame:
+    """Exact penalised additive effects (lambda 5) by backfitting to convergence."""
+    st = TableStore.fresh(spark, "backfit")
+    frame, _, _ = _frame(spark, tables_dir, st)
+    model, _ = effects.backfit_effects(frame, 5.0)
+    return model.to_long()
+
+
+def _feed_events(spark, tables_dir, frame) -> DataFrame:
+    """Rated feed events (first delivery each) whose user and movie are in the frame."""
+    from halfstar.plans.profiles import first_deliveries
+    ev = first_deliveries(_archive(spark, tables_dir).rating_feed()).select(
+        "event_id", "e.user_id", "e.item_id", "e.rating", "e.ts").where(F.col("rating").isNotNull())
+    return (ev.join(frame.select("item_id").distinct(), "item_id", "left_semi")
+            .join(frame.select("user_id").distinct(), "user_id", "left_semi"))
+
+
+def factor_model_ratings(spark, tables_dir) -> DataFrame:
+    """Additive item and user effects plus a low-rank factor model, scored on the feed."""
+    from halfstar.plans import learners
+    st = TableStore.fresh(spark, "factors")
+    frame, stats, _ = _frame(spark, tables_dir, st)
+    baseline = effects.fit_additive_effects(frame, 5.0, effects=learners.ITEM_USER)
+    test = _feed_events(spark, tables_dir, frame)
+    return learners.factor_model_predictions(frame, test, baseline, stats.rating_mean, stats.rating_sd)
+
+
+def boosted_residual_model(spark, tables_dir) -> DataFrame:
+    """Boosted trees on the five-effect residual, trained on the archive, scored on the feed."""
+    from halfstar.plans import learners
+    st = TableStore.fresh(spark, "boosted")
+    frame, stats, _ = _frame(spark, tables_dir, st)
+    model = effects.fit_additive_effects(frame, 5.0)
+    a = _archive(spark, tables_dir)
+    test = features.delivery_features(_feed_events(spark, tables_dir, frame), a.movies(), stats,
+                                      id_cols=["event_id"])
+    scored = learners.boosted_residual_model(frame, test, model, a.movies())
+    def stars(col):
+        return F.lit(float(stats.rating_mean)) + F.lit(float(stats.rating_sd)) * F.col(col)
+    return scored.select("event_id", "user_id", "item_id", "rating",
+                         stars("base").alias("additive_prediction"), stars("boosted").alias("boosted_prediction"))

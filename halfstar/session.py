@@ -45,13 +45,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint.
+    """Cut the lineage of ``df`` by writing it to a new table and reading it back.
 
-    Used between dependent fitting steps so that later plans reference the
-    checkpointed data instead of re-deriving it from the scan.
+    The table goes to a fresh folder below the session's reliable checkpoint
+    folder.  Used between dependent fitting steps, so that later plans start
+    from stored data.  A written table also carries its real size to the
+    optimizer.  A checkpoint would keep the estimate of the plan it replaced,
+    which grows with every chained join.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/halfstar-step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def cache(df: DataFrame) -> DataFrame:

@@ -59,3 +59,4 @@ def test_null_keys_form_their_own_group(spark):
     genres = {r.genres: r.n for r in model.tables["genre"].collect()}
     assert genres == {None: 2, "A": 1}
     assert model.predict(spark.createDataFrame(rows, SCHEMA)).where("prediction is null").count() == 0
+
