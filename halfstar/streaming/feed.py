@@ -7,8 +7,10 @@ layers.
 Landing (``land_feed``) reads the feed as a stream and, per micro-batch,
 keeps the first delivery of each event (smallest ``arrived_at``) and drops
 events already landed by earlier batches.  Each batch writes its own
-``batch_id=<n>`` folder, so a batch replayed after a failure rewrites only
-its own output and the landed table holds every event exactly once.
+``batch_id=<n>`` folder, partitioned by the rounded day of ``ts``, so a batch
+replayed after a failure rewrites only its own output, the landed table
+holds every event exactly once, and the check for earlier copies reads only
+the partitions of the days the batch touches.
 
 Downstream streams read the landed table as a file stream, so they see
 unique events in arrival order.  Their keyed state (per user and movie, per
@@ -31,7 +33,8 @@ from halfstar.operators.relational import broadcast_if_bounded
 from halfstar.session import TableStore
 from halfstar.sources.tables import FEED_SCHEMA, Archive, read_parquet_stream
 
-LANDED_SCHEMA = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+LANDED_SCHEMA = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType()),
+                                                         T.StructField("day", T.DateType())])
 LATE_AFTER_SECONDS = 24 * 3600
 
 
@@ -68,12 +71,16 @@ def first_copies(batch: DataFrame) -> DataFrame:
 def _land_batch(landed: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = first_copies(batch)
+        new = first_copies(batch).withColumn("day", cal.rounded_day("ts"))
         if _path_exists(spark, landed):
+            # Copies of an event share its ts, hence its day: only the landed
+            # partitions of the days in this batch can hold an earlier copy.
+            days = [r["day"] for r in new.select("day").distinct().collect()]
             seen = (spark.read.schema(LANDED_SCHEMA).parquet(landed)
-                    .where(F.col("batch_id") < F.lit(batch_id)).select("event_id"))
+                    .where((F.col("batch_id") < F.lit(batch_id)) & F.col("day").isin(days))
+                    .select("event_id"))
             new = new.join(seen, "event_id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{landed}/batch_id={batch_id}")
     return write
 
 
@@ -86,11 +93,11 @@ def land_feed(feed_stream: DataFrame, paths: FeedPaths) -> None:
 
 
 def landed_events(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(paths.landed).drop("batch_id")
+    return spark.read.schema(LANDED_SCHEMA).parquet(paths.landed).drop("batch_id", "day")
 
 
 def landed_stream(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return spark.readStream.schema(LANDED_SCHEMA).parquet(paths.landed).drop("batch_id")
+    return spark.readStream.schema(LANDED_SCHEMA).parquet(paths.landed).drop("batch_id", "day")
 
 
 def _changelog_sink(path: str, transform=None):
