@@ -48,14 +48,24 @@ class AdditiveEffects:
     y: str
     tables: dict[str, DataFrame] = field(default_factory=dict)
     effects: list[tuple[str, str]] = field(default_factory=lambda: list(EFFECTS))
+    broadcastable: dict[str, bool] = field(default_factory=dict)
 
     def key_of(self, name: str) -> str:
         return dict(self.effects)[name]
 
     def lookup(self, name: str) -> DataFrame:
+        """The effect table as (key, b_<name>), broadcast when its size allows.
+
+        The size check runs once per table; tables keyed by user always join
+        by shuffle.
+        """
         key = self.key_of(name)
         t = self.tables[name].select(key, F.col("b").alias(f"b_{name}"))
-        return broadcast_if_bounded(t) if name in BOUNDED_EFFECTS else t
+        if name not in BOUNDED_EFFECTS:
+            return t
+        if name not in self.broadcastable:
+            self.broadcastable[name] = t.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+        return F.broadcast(t) if self.broadcastable[name] else t
 
     def with_effects(self, df: DataFrame, depth: int | None = None) -> DataFrame:
         """Attach the first ``depth`` effects as ``b_<name>`` columns (null if missing)."""

@@ -215,23 +215,22 @@ def rmse_by_model_depth(spark, tables_dir) -> DataFrame:
     return evaluation.training_depth_rmse(m0, m5, frame, stats.rating_sd)
 
 
-def _holdout_from_lines(spark, tables_dir, dev, stats) -> DataFrame:
+def _holdout_from_lines(spark, tables_dir, calendar, stats) -> DataFrame:
     a = _archive(spark, tables_dir)
     lines = _ingest(a.rating_lines()).valid
-    calendar = features.time_bin_calendar(dev, stats)
     return features.holdout_features(lines, a.movies(), calendar, stats, id_cols=["line_no"])
 
 
 def holdout_features(spark, tables_dir) -> DataFrame:
     dev = _dev(spark, tables_dir)
     stats = features.fit_feature_stats(dev)
-    return _holdout_from_lines(spark, tables_dir, dev, stats).drop("rating")
+    return _holdout_from_lines(spark, tables_dir, features.time_bin_calendar(dev, stats), stats).drop("rating")
 
 
 def validation_rmse(spark, tables_dir) -> DataFrame:
-    model, _, stats, _ = _fit(spark, tables_dir, 5.0)
-    dev = _dev(spark, tables_dir)
-    return evaluation.validation_rmse(model, _holdout_from_lines(spark, tables_dir, dev, stats))
+    model, frame, stats, _ = _fit(spark, tables_dir, 5.0)
+    calendar = frame.select("day", "bin").distinct()
+    return evaluation.validation_rmse(model, _holdout_from_lines(spark, tables_dir, calendar, stats))
 
 
 def _sweep_inputs(spark, tables_dir):
@@ -258,18 +257,18 @@ def per_effect_lambda_tuning(spark, tables_dir) -> DataFrame:
 
 def holdout_split(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
     st = _store(spark, store, "holdout")
-    split = st.write(splits.holdout_split(_archive(spark, tables_dir).ratings(with_row_id=True)), "split")
-    st.write(split.where(~F.col("holdout")).drop("holdout"), "development")
-    st.write(split.where("holdout").drop("holdout"), "holdout")
+    # One table, partitioned by the flag: holdout=false is the development
+    # table and holdout=true the hold-out table.
+    split = st.write(splits.holdout_split(_archive(spark, tables_dir).ratings(with_row_id=True)), "split",
+                     partition_by=["holdout"])
     return split.select("user_id", "item_id", "rating", "ts", "holdout")
 
 
 def train_test_split(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
     st = _store(spark, store, "traintest")
     frame, _, _ = _frame(spark, tables_dir, st)
-    split = st.write(splits.train_test_split(frame), "split")
-    st.write(split.where("split = 'train'"), "train")
-    st.write(split.where("split = 'test'"), "test")
+    # Partitioned by split: split=train and split=test are the two sets.
+    split = st.write(splits.train_test_split(frame), "split", partition_by=["split"])
     return split.select("user_id", "item_id", "rating_z", "genres", "bin", "freq_z", "split")
 
 
@@ -277,19 +276,19 @@ def model_comparison(spark, tables_dir, store: TableStore | None = None) -> Data
     """Hold-out cut, features, train/test split, 11 test models and validation."""
     st = _store(spark, store, "comparison")
     a = _archive(spark, tables_dir)
-    cut = st.write(splits.holdout_split(a.ratings(with_row_id=True)), "holdout_split")
-    development = st.write(cut.where(~F.col("holdout")).drop("holdout"), "development")
-    holdout = st.write(cut.where("holdout").drop("holdout"), "holdout")
+    cut = st.write(splits.holdout_split(a.ratings(with_row_id=True)), "holdout_split", partition_by=["holdout"])
+    development = cut.where(~F.col("holdout")).drop("holdout")
+    holdout = cut.where("holdout").drop("holdout")
     dev = features.development_rows(development, a.movies())
     frame, stats = features.model_frame(dev)
     frame = st.write(frame, "model_frame")
-    split = st.write(splits.train_test_split(frame), "train_test_split")
-    train = st.write(split.where("split = 'train'"), "train")
-    test = st.write(split.where("split = 'test'"), "test")
+    split = st.write(splits.train_test_split(frame), "train_test_split", partition_by=["split"])
+    train = split.where("split = 'train'")
+    test = split.where("split = 'test'")
     m0 = effects.fit_additive_effects(train, 0.0)
     m5 = effects.fit_additive_effects(train, 5.0)
     st.write(m5.to_long(), "effects_lambda_5")
-    calendar = features.time_bin_calendar(dev, stats)
+    calendar = frame.select("day", "bin").distinct()
     valid = features.holdout_features(holdout.where(F.col("rating").isNotNull()), a.movies(), calendar, stats)
     ledger = evaluation.comparison_ledger(m0, m5, test, valid)
     return st.write(ledger.select("step", "model", "lam", "data", "rmse", "n_scored", "n_total"), "ledger")
