@@ -100,8 +100,14 @@ class TableStore:
         return reader.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        return path_exists(self.spark, self.path(name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a parquet table (file or folder) exists at ``path``."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.parquet(path).inputFiles()
+        return True
+    except AnalysisException:
+        return False

@@ -123,7 +123,10 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+    """Whether ``path`` names a single parquet file rather than a folder."""
+    from pyspark.errors import AnalysisException
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return False
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from halfstar.functions import calendar as cal
 from halfstar.operators.relational import broadcast_if_bounded
-from halfstar.session import TableStore
+from halfstar.session import TableStore, path_exists
 from halfstar.sources.tables import FEED_SCHEMA, Archive, read_parquet_stream
 
 LANDED_SCHEMA = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType()),
@@ -55,12 +55,6 @@ class FeedPaths:
         return self.store.path(f"_checkpoints/{name}")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def first_copies(batch: DataFrame) -> DataFrame:
     """The earliest delivery of each event in a batch."""
     first = batch.groupBy("event_id").agg(
@@ -72,7 +66,7 @@ def _land_batch(landed: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = first_copies(batch).withColumn("day", cal.rounded_day("ts"))
-        if _path_exists(spark, landed):
+        if path_exists(spark, landed):
             # Copies of an event share its ts, hence its day: only the landed
             # partitions of the days in this batch can hold an earlier copy.
             days = [r["day"] for r in new.select("day").distinct().collect()]
