@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.relational import BROADCAST_MAX_ROWS, broadcast_if_bounded, null_safe_join
+from halfstar.operators.relational import BROADCAST_MAX_ROWS, null_safe_join
 from halfstar.session import materialize
 
 # Effect names and their key columns, in fitting order.
@@ -61,11 +61,16 @@ class AdditiveEffects:
         """
         key = self.key_of(name)
         t = self.tables[name].select(key, F.col("b").alias(f"b_{name}"))
+        return F.broadcast(t) if self.fits_broadcast(name) else t
+
+    def fits_broadcast(self, name: str) -> bool:
+        """Whether the effect table is bounded and small enough to broadcast."""
         if name not in BOUNDED_EFFECTS:
-            return t
+            return False
         if name not in self.broadcastable:
-            self.broadcastable[name] = t.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-        return F.broadcast(t) if self.broadcastable[name] else t
+            rows = self.tables[name].limit(BROADCAST_MAX_ROWS + 1).count()
+            self.broadcastable[name] = rows <= BROADCAST_MAX_ROWS
+        return self.broadcastable[name]
 
     def with_effects(self, df: DataFrame, depth: int | None = None) -> DataFrame:
         """Attach the first ``depth`` effects as ``b_<name>`` columns (null if missing)."""
@@ -101,20 +106,38 @@ class AdditiveEffects:
 def fit_additive_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
                          effects: list[tuple[str, str]] | None = None) -> AdditiveEffects:
     """Fit the effects in order on ``frame``; see the module docstring."""
+    return fit_additive_effects_for(frame, [lam], y, effects)[0]
+
+
+def fit_additive_effects_for(frame: DataFrame, lams: list[float], y: str = "rating_z",
+                             effects: list[tuple[str, str]] | None = None) -> list[AdditiveEffects]:
+    """Fit one model per penalty in ``lams``, sharing every pass over ``frame``.
+
+    Each step aggregates the residual of every penalty in one ``groupBy``
+    and joins one lookup carrying every penalty's effect.
+    """
     effects = list(effects or EFFECTS)
     stats = frame.agg(F.avg(y).alias("mu"), F.count("*").alias("n")).first()
     mu, n = stats["mu"], stats["n"]
-    model = AdditiveEffects(mu=mu, n=n, lam=lam, y=y, effects=effects)
+    models = [AdditiveEffects(mu=mu, n=n, lam=lam, y=y, effects=effects) for lam in lams]
     keys = sorted({k for _, k in effects})
-    current = frame.select(*keys, (F.col(y) - F.lit(float(mu))).alias("__r"))
+    current = frame.select(*keys, *[(F.col(y) - F.lit(float(mu))).alias(f"__r{i}") for i in range(len(lams))])
     for name, key in effects:
-        table = (current.groupBy(key)
-                 .agg((F.sum("__r") / (F.count("*") + F.lit(float(lam)))).alias("b"),
-                      F.count("*").alias("n")))
-        model.tables[name] = materialize(table)
-        current = (null_safe_join(current, model.lookup(name), [key], "left")
-                   .withColumn("__r", F.col("__r") - F.col(f"b_{name}")).drop(f"b_{name}"))
-    return model
+        table = materialize(current.groupBy(key).agg(
+            F.count("*").alias("n"), *[F.sum(f"__r{i}").alias(f"__s{i}") for i in range(len(lams))]))
+        for i, (model, lam) in enumerate(zip(models, lams)):
+            model.tables[name] = table.select(
+                key, (F.col(f"__s{i}") / (F.col("n") + F.lit(float(lam)))).alias("b"), "n")
+        lookup = table.select(key, *[(F.col(f"__s{i}") / (F.col("n") + F.lit(float(lam)))).alias(f"__b{i}")
+                                     for i, lam in enumerate(lams)])
+        if models[0].fits_broadcast(name):
+            lookup = F.broadcast(lookup)
+        for model in models[1:]:
+            model.broadcastable[name] = models[0].fits_broadcast(name)
+        current = null_safe_join(current, lookup, [key], "left")
+        for i in range(len(lams)):
+            current = current.withColumn(f"__r{i}", F.col(f"__r{i}") - F.col(f"__b{i}")).drop(f"__b{i}")
+    return models
 
 
 def rmse_all(label: str, pred: str) -> Column:

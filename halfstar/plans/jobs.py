@@ -9,8 +9,10 @@ session's checkpoint folder unless a store is passed in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from halfstar.plans import deliveries, exploration, profiles
+from halfstar.plans import deliveries, effects, evaluation, exploration, features, profiles, recommend, splits
+from halfstar.plans.features import FRAME_COLUMNS
 from halfstar.session import TableStore
 from halfstar.sources.deliveries import ingest_rating_lines as _ingest
 from halfstar.sources.deliveries import parse_catalog_lines as _parse_catalog
@@ -141,11 +143,6 @@ def feed_lateness_profile(spark, tables_dir) -> DataFrame:
 
 # --- features and model ---------------------------------------------------------
 
-from pyspark.sql import functions as F  # noqa: E402
-
-from halfstar.plans import effects, evaluation, features, recommend, splits  # noqa: E402
-from halfstar.plans.features import FRAME_COLUMNS  # noqa: E402
-
 
 def _dev(spark, tables_dir) -> DataFrame:
     a = _archive(spark, tables_dir)
@@ -191,8 +188,9 @@ def fit_regularized_effects(spark, tables_dir, store: TableStore | None = None)
 def raw_vs_shrunk_effects(spark, tables_dir) -> DataFrame:
     st = TableStore.fresh(spark, "model")
     frame, _, _ = _frame(spark, tables_dir, st)
-    raw = effects.fit_additive_effects(frame, 0.0).to_long().where("effect != 'mean'")
-    shrunk = effects.fit_additive_effects(frame, 5.0).to_long().where("effect != 'mean'")
+    raw_model, shrunk_model = effects.fit_additive_effects_for(frame, [0.0, 5.0])
+    raw = raw_model.to_long().where("effect != 'mean'")
+    shrunk = shrunk_model.to_long().where("effect != 'mean'")
     joined = raw.alias("r").join(shrunk.alias("s"), (F.col("r.effect") == F.col("s.effect"))
                                  & F.col("r.key").eqNullSafe(F.col("s.key")), "full")
     return joined.select(F.coalesce("s.effect", "r.effect").alias("effect"),
@@ -210,8 +208,7 @@ def effect_distributions(spark, tables_dir) -> DataFrame:
 def rmse_by_model_depth(spark, tables_dir) -> DataFrame:
     st = TableStore.fresh(spark, "model")
     frame, stats, _ = _frame(spark, tables_dir, st)
-    m0 = effects.fit_additive_effects(frame, 0.0)
-    m5 = effects.fit_additive_effects(frame, 5.0)
+    m0, m5 = effects.fit_additive_effects_for(frame, [0.0, 5.0])
     return evaluation.training_depth_rmse(m0, m5, frame, stats.rating_sd)
 
 
@@ -285,8 +282,7 @@ def model_comparison(spark, tables_dir, store: TableStore | None = None) -> Data
     split = st.write(splits.train_test_split(frame), "train_test_split", partition_by=["split"])
     train = split.where("split = 'train'")
     test = split.where("split = 'test'")
-    m0 = effects.fit_additive_effects(train, 0.0)
-    m5 = effects.fit_additive_effects(train, 5.0)
+    m0, m5 = effects.fit_additive_effects_for(train, [0.0, 5.0])
     st.write(m5.to_long(), "effects_lambda_5")
     calendar = frame.select("day", "bin").distinct()
     valid = features.holdout_features(holdout.where(F.col("rating").isNotNull()), a.movies(), calendar, stats)

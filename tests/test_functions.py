@@ -22,6 +22,7 @@ def test_split_fixed_keeps_remainder_and_pads(spark):
 
 def test_catalog_text_reader_keeps_quotes(spark, tmp_path):
     from halfstar.sources.text_files import read_catalog_text, read_rating_text
+    # Made-up catalog and rating lines for the test.
     path = tmp_path / "movies.dat"
     path.write_text('1::"Quoted" Title: Part (1989)::A\n2::b\n')
     rows = read_catalog_text(spark, str(path)).orderBy("item_id").collect()
