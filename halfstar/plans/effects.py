@@ -222,8 +222,10 @@ def backfit_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
         return (rows.select(F.explode(keys_of_row).alias("e"), amount.alias("v"))
                 .groupBy("e.effect", "e.key").agg(F.sum("v").alias("v")))
 
-    vec = per_key(groups, F.col("sy")).withColumnRenamed("v", "r").join(
-        per_key(groups, F.col("c")).withColumnRenamed("v", "n"), ["effect", "key"])
+    # One aggregate for the right-hand side and the counts, so null keys
+    # (an unknown bin or genre) keep their own group.
+    vec = (groups.select(F.explode(keys_of_row).alias("e"), "sy", "c")
+           .groupBy("e.effect", "e.key").agg(F.sum("sy").alias("r"), F.sum("c").alias("n")))
     vec = materialize(vec.select("effect", "key", F.col("n").cast("bigint").alias("n"),
                                  F.lit(0.0).alias("b"), "r"))
     sizes = {r["effect"]: r["count"] for r in vec.groupBy("effect").count().collect()}

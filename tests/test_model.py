@@ -60,3 +60,30 @@ def test_null_keys_form_their_own_group(spark):
     assert genres == {None: 2, "A": 1}
     assert model.predict(spark.createDataFrame(rows, SCHEMA)).where("prediction is null").count() == 0
 
+
+
+def test_backfit_matches_direct_solve(spark):
+    """The joint fit equals a dense solve of the normal equations on the smallest archive."""
+    import numpy as np
+
+    from halfstar.plans import features
+    from halfstar.plans.effects import EFFECTS, backfit_effects
+    from halfstar.session import materialize
+    from halfstar.sources.tables import Archive
+
+    from .conftest import tables
+
+    a = Archive(spark, tables("sf0.001"))
+    frame = materialize(features.model_frame(features.development_rows(a.ratings(), a.movies()))[0])
+    keys = [k for _, k in EFFECTS]
+    pdf = frame.select(*keys, "rating_z").toPandas()
+    columns = [(name, key, v) for name, key in EFFECTS
+               for v in sorted(pdf[key].dropna().unique().tolist()) + ([None] if pdf[key].isna().any() else [])]
+    x = np.zeros((len(pdf), len(columns)))
+    for j, (_, key, v) in enumerate(columns):
+        x[:, j] = pdf[key].isna().to_numpy() if v is None else (pdf[key] == v).to_numpy()
+    y = pdf["rating_z"].to_numpy() - pdf["rating_z"].mean()
+    exact = np.linalg.solve(x.T @ x + 5 * np.eye(len(columns)), x.T @ y)
+    model, _ = backfit_effects(frame, 5.0)
+    got = {(name, r[key]): r["b"] for name, key in EFFECTS for r in model.tables[name].collect()}
+    assert max(abs(got[(name, v)] - b) for (name, _, v), b in zip(columns, exact)) < 1e-6
