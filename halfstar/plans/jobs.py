@@ -394,3 +394,19 @@ def boosted_residual_model(spark, tables_dir) -> DataFrame:
         return F.lit(float(stats.rating_mean)) + F.lit(float(stats.rating_sd)) * F.col(col)
     return scored.select("event_id", "user_id", "item_id", "rating",
                          stars("base").alias("additive_prediction"), stars("boosted").alias("boosted_prediction"))
+
+
+def item_time_drift_report(spark, tables_dir) -> DataFrame:
+    """Mean rating per movie and 70-day bin, with its gap to the movie's overall mean.
+
+    The data behind a per-movie time effect: how far each movie's ratings in
+    one period sit from its ratings overall.
+    """
+    from halfstar.operators.relational import broadcast_if_bounded
+    dev = _dev(spark, tables_dir)
+    first = dev.agg(F.min("day")).first()[0]
+    per_bin = (dev.withColumn("bin", features.bin_of_day("day", first)).groupBy("item_id", "bin")
+               .agg(F.count("*").cast("bigint").alias("n"), F.avg("rating").alias("mean")))
+    overall = dev.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
+    return (per_bin.join(broadcast_if_bounded(overall), "item_id")
+            .select("item_id", "bin", "n", "mean", (F.col("mean") - F.col("item_mean")).alias("drift")))
