@@ -410,3 +410,8 @@ def item_time_drift_report(spark, tables_dir) -> DataFrame:
     overall = dev.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
     return (per_bin.join(broadcast_if_bounded(overall), "item_id")
             .select("item_id", "bin", "n", "mean", (F.col("mean") - F.col("item_mean")).alias("drift")))
+
+
+def feed_catalog_gaps(spark, tables_dir) -> DataFrame:
+    a = _archive(spark, tables_dir)
+    return profiles.feed_catalog_gaps(a.rating_feed(), a.movies())

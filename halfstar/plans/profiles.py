@@ -235,3 +235,17 @@ def approx_top_items(ratings: DataFrame, k: int = 20) -> DataFrame:
     return (counts.orderBy(*order).limit(k)
             .select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                     "item_id", F.col("est").cast("bigint").alias("est")))
+
+
+def feed_catalog_gaps(feed: DataFrame, movies: DataFrame) -> DataFrame:
+    """Feed movies missing from the catalog: events, rated events, first arrival and time range.
+
+    Counts first deliveries only, so redelivered copies do not inflate the volume.
+    """
+    events = first_deliveries(feed).select("event_id", F.col("e.item_id").alias("item_id"),
+                                           F.col("e.rating").alias("rating"), F.col("e.ts").alias("ts"),
+                                           F.col("e.arrived_at").alias("arrived_at"))
+    missing = events.join(broadcast_if_bounded(movies.select("item_id")), "item_id", "left_anti")
+    return missing.groupBy("item_id").agg(
+        F.count("*").cast("bigint").alias("n_events"), F.count("rating").cast("bigint").alias("n_rated"),
+        F.min("arrived_at").alias("first_arrival"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
