@@ -415,3 +415,13 @@ def item_time_drift_report(spark, tables_dir) -> DataFrame:
 def feed_catalog_gaps(spark, tables_dir) -> DataFrame:
     a = _archive(spark, tables_dir)
     return profiles.feed_catalog_gaps(a.rating_feed(), a.movies())
+
+
+def user_recommendation_coverage(spark, tables_dir) -> DataFrame:
+    """How much of the catalog the top-ten lists reach: one row of counts and the share."""
+    recs = recommend_top_items(spark, tables_dir)
+    catalog = _archive(spark, tables_dir).movies().select("item_id").distinct().count()
+    return recs.agg(F.count_distinct("user_id").cast("bigint").alias("n_users"),
+                    F.count_distinct("item_id").cast("bigint").alias("n_recommended")).select(
+        "n_users", F.lit(catalog).cast("bigint").alias("n_catalog"), "n_recommended",
+        F.try_divide(F.col("n_recommended").cast("double"), F.lit(float(catalog))).alias("coverage"))
