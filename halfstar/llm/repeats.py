@@ -8,12 +8,13 @@ of ever longer strings come from pairs of ranks.  A rank here is a 64-bit hash,
 the same for equal strings wherever they lie.  Ranks of up to 32 bytes are
 doubled inside the tasks.  Spark then sorts (rank, place) rows twice:
 
-1. At 32 bytes, for a thinned-out set of places.  Every string of ``min_bytes``
-   has one of them at the same offset as its copies have, namely where the rank
-   is lowest.  A rank that occurs once rules out all strings around it.  Where
-   the surroundings agree too, all strings in them repeat.
-2. At ``min_bytes``, only for strings round a rank that repeats in different
-   surroundings.  All but the first place of each rank repeat.
+1. At 32 bytes, for a thinned-out set of places: where some string of
+   ``min_bytes`` has its lowest rank, as its copies then have at the same
+   offset, and wherever the rank is very low.  Where all strings with their
+   lowest rank at a place have the same bytes as those at another, they all
+   repeat.  A very low rank that occurs once rules out every string that holds it.
+2. At ``min_bytes``, only for strings that are not ruled out and whose lowest
+   rank repeats among different bytes.  All but the first place of each rank repeat.
 
 Results for odd input: a null text counts as empty, and a null id as the
 smallest.  Fully equal rows count as one document and get the same result.
@@ -24,7 +25,6 @@ text.  Texts shorter than ``min_bytes`` stay as they are.
 from __future__ import annotations
 
 import hashlib
-import zlib
 
 import numpy as np
 import pandas as pd
@@ -38,9 +38,11 @@ from halfstar.session import materialize
 MIN_BYTES = 100
 # Length of the strings that the first sort ranks.
 RANKED = 32
+# Ranks below this, one in 50, are sorted wherever they are.
+VERY_LOW = np.uint64((1 << 64) // 50)
 _NO_ID = -(1 << 63)
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
-# A place is a checksum of the document's text and an offset in it.
+# A place is an offset in a document, above it the checksum that tells documents with one id apart.
 _OFFSET_BITS = 32
 _OFFSET = (1 << _OFFSET_BITS) - 1
 
@@ -56,7 +58,6 @@ class _Ranked:
     def __init__(self, texts, min_bytes: int):
         parts = [t.encode("utf-8", "replace") for t in texts]
         self.min_bytes = min_bytes
-        self.checks = np.fromiter((zlib.crc32(p) & 0x7FFFFFFF for p in parts), np.int64, len(parts))
         self.sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         self.begins = np.cumsum(self.sizes) - self.sizes
         data = b"".join(parts) + bytes(min_bytes + RANKED)
@@ -92,126 +93,147 @@ class _Ranked:
             width += step
         return starts, (low[starts] & place).astype(np.int64)
 
+    def very_low(self) -> np.ndarray:
+        """Every place of a very low rank in a text that has whole strings."""
+        at = np.flatnonzero(self.rank < VERY_LOW)
+        at = at[at < self.sizes.sum()]
+        doc = self.owner(at)
+        inside = (at + RANKED <= self.begins[doc] + self.sizes[doc]) & (self.sizes[doc] >= self.min_bytes)
+        return at[inside]
+
     def owner(self, at: np.ndarray) -> np.ndarray:
         # Empty texts share their start with the next one, which is the last of those found.
         return np.searchsorted(self.begins, at, side="right") - 1
 
 
-def _ids_by_slice(batches):
+def _by_slice(batches, min_bytes: int):
     for batch in batches:
-        ids = batch["doc_id"].to_numpy()
         for first, part in slices(batch["text"]):
-            yield first, ids[first:first + len(part)], part, batch
+            yield _Ranked(part, min_bytes), batch.iloc[first:first + len(part)]
+
 
+def _rows(text: _Ranked, batch: pd.DataFrame, at, rank, around, before, after) -> pd.DataFrame:
+    """Rows to sort, those that repeat within the slice being told already.
 
-def _repeats_in_task(rows: pd.DataFrame) -> pd.DataFrame:
-    """Mark all but the first of equal strings, and spread the marked ones by a key of their own."""
-    rows = rows.sort_values(["rank", "around", "doc_id", "place"], ignore_index=True)
-    rank, around = rows["rank"].to_numpy(), rows["around"].to_numpy()
+    Such rows are sent anywhere, so a string that very many documents share
+    reaches its sorting task once for each slice.
+    """
+    doc = text.owner(at)
+    reach = around & ~np.uint64(0xFFFF) | before.astype(np.uint64) << np.uint64(8) | after.astype(np.uint64)
+    rows = pd.DataFrame({
+        "rank": rank.view(np.int64), "reach": np.where(after > 0, reach, _NO_REACH).view(np.int64), "__id": batch["__id"].to_numpy()[doc],
+        "place": batch["__check"].to_numpy().astype(np.int64)[doc] << _OFFSET_BITS | (at - text.begins[doc]),
+    }).sort_values(["rank", "reach", "__id", "place"], ignore_index=True)
+    rank, reach = rows["rank"].to_numpy(), rows["reach"].to_numpy()
     again = np.zeros(len(rows), dtype=bool)
-    again[1:] = (rank[1:] == rank[:-1]) & (around[1:] == around[:-1])
+    again[1:] = (rank[1:] == rank[:-1]) & (reach[1:] == reach[:-1])
     first = np.maximum.accumulate(np.where(again, 0, np.arange(len(rows))))
-    doc, place = rows["doc_id"].to_numpy(), rows["place"].to_numpy()
+    doc, place = rows["__id"].to_numpy(), rows["place"].to_numpy()
     again &= (doc != doc[first]) | (place != place[first])
+    state = np.zeros(len(rows), dtype=np.int8)
+    state[first[again]] = SHARED
+    state[again] = np.where(reach[again] == _NO_REACH.view(np.int64), SHARED, REPEATED)
     spread = mixed(doc.astype(np.uint64) * _PAIR + place.astype(np.uint64)).view(np.int64)
-    return rows.assign(known=again, rank=np.where(again, spread, rank))
+    return rows.assign(state=state, rank=np.where(again, spread, rank))
 
 
-_ROW = "rank long, around long, doc_id long, place long, before short, after short, known boolean"
+# What is known of a place: its rank occurs elsewhere; also among other bytes; its strings occur earlier.
+SHARED, OPEN, REPEATED = 1, 2, 3
+# ``reach`` has a hash of the bytes of all strings with their lowest rank at the
+# place, and in its low 16 bits how far they reach before and after it.  Places
+# with a very low rank but no such string have the smallest reach.
+_NO_REACH = np.uint64(1 << 63)
+_ROW = "rank long, reach long, __id long, place long, state byte"
+_FOUND = ["__id", "place", "reach"]
 
 
 def _sparse_places(documents: DataFrame, min_bytes: int) -> DataFrame:
     """The rows of the first sort: the places with the lowest rank in some string."""
-    reach = min_bytes - RANKED
-
     def places(batches):
-        for _, ids, part, _ in _ids_by_slice(batches):
-            text = _Ranked(part, min_bytes)
-            _, low = text.lowest()
+        for text, batch in _by_slice(batches, min_bytes):
+            starts, low = text.lowest()
             if not len(low):
                 continue
-            at = low[np.concatenate([[True], low[1:] != low[:-1]])]
-            doc = text.owner(at)
-            begin = text.begins[doc]
-            left = np.maximum(at - reach, begin)
-            right = np.minimum(at + min_bytes, begin + text.sizes[doc])
+            new = np.concatenate([[True], low[1:] != low[:-1]])
+            at, left = low[new], starts[new]
+            right = starts[np.concatenate([new[1:], [True]])] + min_bytes
             around = (at - left).astype(np.uint64) << np.uint64(16) | (right - at).astype(np.uint64)
-            for step in range(0, reach + min_bytes, RANKED):
+            for step in range(0, 2 * min_bytes - RANKED, RANKED):
                 around = mixed(_paired(around, text.rank[np.minimum(left + step, right - RANKED)]))
-            yield _repeats_in_task(pd.DataFrame({
-                "rank": text.rank[at].view(np.int64), "around": around.view(np.int64), "doc_id": ids[doc],
-                "place": text.checks[doc] << _OFFSET_BITS | (at - begin),
-                "before": (at - left).astype(np.int16), "after": (right - at).astype(np.int16)}))
+            more = np.setdiff1d(text.very_low(), at, assume_unique=True)
+            none = np.zeros(len(more), np.int64)
+            at, around = np.concatenate([at, more]), np.concatenate([around, none.view(np.uint64)])
+            before, after = np.concatenate([at[:len(left)] - left, none]), np.concatenate([right - at[:len(left)], none])
+            yield _rows(text, batch, at, text.rank[at], around, before, after)
 
     return documents.mapInPandas(places, _ROW)
 
 
 def _dense_places(documents: DataFrame, min_bytes: int) -> DataFrame:
-    """The rows of the second sort: all strings whose lowest rank is at one of the offsets ``open``."""
+    """The rows of the second sort, from documents with the offsets ``open`` and ``shared``."""
     def places(batches):
-        for first, ids, part, batch in _ids_by_slice(batches):
-            text = _Ranked(part, min_bytes)
+        for text, batch in _by_slice(batches, min_bytes):
             starts, low = text.lowest()
+            once = np.zeros(len(text.rank) + 1, dtype=np.int64)
+            once[text.very_low() + 1] = 1
             wanted = np.zeros(len(text.rank), dtype=bool)
-            for begin, offsets in zip(text.begins, batch["open"].iloc[first:first + len(part)]):
-                wanted[begin + np.asarray(offsets, dtype=np.int64)] = True
-            at = starts[wanted[low]]
-            doc = text.owner(at)
-            yield _repeats_in_task(pd.DataFrame({
-                "rank": text.whole(at).view(np.int64), "around": np.zeros(len(at), np.int64), "doc_id": ids[doc],
-                "place": text.checks[doc] << _OFFSET_BITS | (at - text.begins[doc]),
-                "before": np.zeros(len(at), np.int16), "after": np.full(len(at), min_bytes, np.int16)}))
+            for begin, open_, shared in zip(text.begins, batch["open"], batch["shared"]):
+                wanted[begin + np.asarray(open_, dtype=np.int64)] = True
+                once[begin + np.asarray(shared, dtype=np.int64) + 1] = 0
+            once = np.cumsum(once)
+            at = starts[wanted[low] & (once[starts + min_bytes - RANKED + 1] == once[starts])]
+            none = np.zeros(len(at), np.int64)
+            yield _rows(text, batch, at, text.whole(at), none.view(np.uint64), none, none + min_bytes)
 
     return documents.mapInPandas(places, _ROW)
 
 
 def _reranked(rows: DataFrame) -> DataFrame:
-    """Sort (rank, place) rows and compare neighbours: (doc_id, place, before, after, repeated).
+    """Sort (rank, place) rows and compare neighbours: (__id, place, reach, state).
 
-    Rows whose rank occurs once are dropped.  Of equal rank and surroundings,
-    all but the first are repeated.  The first is still open if its rank also
-    occurs in other surroundings.  A task sees its rows as a stream and keeps
-    one of them.
+    Places whose rank occurs once are dropped.  Of those with equal rank and
+    bytes, all but the first repeat.  The first is open if its rank also occurs
+    among other bytes.  A place may come out with several states.  A task sees
+    its rows as a stream and keeps two of them.
     """
     def compare(batches):
         last = held = None
         for batch in batches:
-            if last is not None:
+            begins = last is None
+            if not begins:
                 batch = pd.concat([last, batch], ignore_index=True)
-            rank, around = batch["rank"].to_numpy(), batch["around"].to_numpy()
-            doc, place = batch["doc_id"].to_numpy(), batch["place"].to_numpy()
-            new_rank = np.concatenate([[last is None], rank[1:] != rank[:-1]])
-            new = new_rank | np.concatenate([[last is None], around[1:] != around[:-1]])
-            equal_row = ~new & np.concatenate([[True], (doc[1:] == doc[:-1]) & (place[1:] == place[:-1])])
-            known = batch["known"].to_numpy()
-            repeated = known | ~(new | equal_row)
-            if last is not None:
-                repeated[0] = False  # told with the batch before
-            leads = np.flatnonzero(new)
-            open_ = np.zeros(len(batch), dtype=bool)
-            open_[leads[~new_rank[leads]]] = True
-            open_[leads[:-1][~new_rank[leads[1:]]]] = True
-            if held is not None and len(leads):
-                if not new_rank[leads[0]]:
-                    yield held.assign(repeated=False)
-                held = None
-            if len(leads) and new_rank[leads[-1]]:
+            rank, reach = batch["rank"].to_numpy(), batch["reach"].to_numpy()
+            doc, place = batch["__id"].to_numpy(), batch["place"].to_numpy()
+            state, strings = batch["state"].to_numpy(), reach != _NO_REACH.view(np.int64)
+            same_rank = np.concatenate([[False], rank[1:] == rank[:-1]])
+            shared = (state == SHARED) | same_rank | np.concatenate([same_rank[1:], [False]])
+            # Places without strings come first in a rank, and don't count as other bytes.
+            new_rank = ~same_rank | np.concatenate([[False], ~strings[:-1]])
+            new = new_rank | np.concatenate([[True], reach[1:] != reach[:-1]])
+            new[0] = new_rank[0] = begins
+            same_row = np.concatenate([[True], (doc[1:] == doc[:-1]) & (place[1:] == place[:-1])])
+            repeated = ((state == REPEATED) | ~(new | same_row)) & strings
+            repeated[0] &= begins  # else it came out with the batch before
+            leads = np.flatnonzero(new & strings)
+            other = np.zeros(len(batch), dtype=bool)
+            other[leads[~new_rank[leads]]] = True
+            other[leads[:-1][~new_rank[leads[1:]]]] = True
+            if len(leads):
+                if held is not None and not new_rank[leads[0]]:
+                    yield held.assign(state=OPEN)
                 held = batch.iloc[leads[-1:]][_FOUND]
-                open_[leads[-1]] = False
-            keep = repeated | (open_ & ~known)
-            yield batch.loc[keep, _FOUND].assign(repeated=repeated[keep])
+            for found, name in ((repeated, REPEATED), (other, OPEN), (shared & ~repeated & ~other, SHARED)):
+                yield batch.loc[found, _FOUND].assign(state=name)
             last = batch.iloc[-1:]
 
-    return (rows.repartition("rank").sortWithinPartitions("rank", "around", "doc_id", "place")
-            .mapInPandas(compare, "doc_id long, place long, before short, after short, repeated boolean"))
-
-
-_FOUND = ["doc_id", "place", "before", "after"]
+    return (rows.repartition("rank").sortWithinPartitions("rank", "reach", "__id", "place")
+            .mapInPandas(compare, "__id long, place long, reach long, state byte"))
 
 
-def _by_document(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    return (rows.groupBy("doc_id", F.shiftright("place", _OFFSET_BITS).cast("int").alias("text_check"))
-            .agg(F.collect_list(value).alias(name)))
+def _by_document(rows: DataFrame, **lists: Column) -> DataFrame:
+    """Per document, a list of each expression's values without nulls."""
+    return (rows.groupBy("__id", F.shiftright("place", _OFFSET_BITS).cast("int").alias("__check"))
+            .agg(*[F.collect_list(value).alias(name) for name, value in lists.items()]))
 
 
 def _merged(ranges: np.ndarray) -> np.ndarray:
@@ -225,32 +247,32 @@ def _merged(ranges: np.ndarray) -> np.ndarray:
 def with_repeated_spans(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``documents`` with ``spans``: start and end byte offsets, in turn, of what occurs earlier; null if none.
 
-    ``min_bytes`` is at least 64.
+    ``min_bytes`` lies between 64 and 140.
     """
-    keyed = (documents.withColumn("__id", F.coalesce("doc_id", F.lit(_NO_ID)))
-             .withColumn("__check", F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-                         .bitwiseAND(0x7FFFFFFF).cast("int")))
-    plain = keyed.select(F.col("__id").alias("doc_id"), "text")
-    found = materialize(_reranked(_sparse_places(plain, min_bytes)))
+    # Without repeated ids the checksum would only add to what is shuffled.
+    unique = documents.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    check = F.lit(0) if unique else F.crc32(F.coalesce("text", F.lit("")).cast("binary")).bitwiseAND(0x7FFFFFFF)
+    keyed = (documents.drop("spans").withColumn("__id", F.coalesce("doc_id", F.lit(_NO_ID)))
+             .withColumn("__check", check.cast("int")))
+    found = materialize(_reranked(_sparse_places(keyed.select("__id", "__check", "text"), min_bytes)))
     offset = F.col("place").bitwiseAND(_OFFSET)
 
-    still_open = _by_document(found.where(~F.col("repeated")), offset, "open")
-    texts = keyed.select("__id", "__check", "text").join(
-        still_open, (F.col("__id") == F.col("doc_id")) & (F.col("__check") == F.col("text_check")))
-    again = _reranked(_dense_places(texts.select("doc_id", "text", "open"), min_bytes))
+    # Both joins below need the documents dealt by the same keys with the same
+    # columns, so Spark shuffles the texts once.
+    still_open = _by_document(found, shared=offset, open=F.when(F.col("state") == OPEN, offset)).where(F.size("open") > 0)
+    again = _reranked(_dense_places(keyed.join(still_open, ["__id", "__check"]), min_bytes))
 
-    start = offset - F.col("before")
-    length = F.col("before") + F.col("after")
-    ranges = _by_document(found.where("repeated").unionByName(again.where("repeated")),
-                          F.shiftleft(start, 16).bitwiseOR(length.cast("long")), "ranges")
+    before = F.shiftright("reach", 8).bitwiseAND(0xFF)
+    length = before + F.col("reach").bitwiseAND(0xFF)
+    ranges = _by_document(found.unionByName(again).where(F.col("state") == REPEATED),
+                          ranges=F.shiftleft(offset - before, 16).bitwiseOR(length))
 
     @F.pandas_udf("array<long>")
     def merged(ranges: pd.Series) -> pd.Series:
-        return ranges.map(lambda r: None if r is None else _merged(r))
+        return ranges.map(_merged)
 
-    spans = ranges.select(F.col("doc_id").alias("__id"), F.col("text_check").alias("__check"),
-                          merged("ranges").alias("spans"))
-    return keyed.drop("spans").join(spans, ["__id", "__check"], "left").drop("__id", "__check")
+    spans = ranges.select("__id", "__check", merged("ranges").alias("spans"))
+    return keyed.join(spans, ["__id", "__check"], "left").drop("__id", "__check")
 
 
 def without_spans(data: bytes, spans) -> bytes:
