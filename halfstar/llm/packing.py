@@ -93,7 +93,8 @@ def packed(documents: DataFrame, tokenizer_path: str, *, longest: int = SEQUENCE
     tokens = F.length("ids").cast("long") / 4
     split = documents.select("doc_id", pieces("text").alias("pieces")).select(
         "doc_id", (F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + F.length(p)) / 4).cast("long")
-        .alias("doc_tokens"), F.posexplode("pieces").alias("place", "ids"))
+        .alias("doc_tokens"), F.posexplode_outer("pieces").alias("place", "ids"))
+    # The outer form spares a filter on the number of pieces, for which Spark would encode every text twice.
     # Lengths fall from piece to piece, so those before a piece follow from the total.
     full = F.lit(longest)
     rest = F.col("doc_tokens") % full
