@@ -134,3 +134,14 @@ def t_two_sided_p(t: float, df: float) -> float:
     if math.isinf(t):
         return 0.0
     return regularized_incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
+
+
+def t_quantile(p: float, df: float) -> float:
+    """The value that Student's t with ``df`` degrees of freedom stays below with probability ``p`` >= 0.5."""
+    low, high = 0.0, 1.0
+    while t_two_sided_p(high, df) > 2 * (1 - p):
+        high *= 2
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if t_two_sided_p(middle, df) > 2 * (1 - p) else (low, middle)
+    return high

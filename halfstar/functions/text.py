@@ -32,7 +32,7 @@ def release_year(title) -> Column:
     """
     t = _col(title)
     four = F.substring(t, -5, 4)
-    return F.when((F.length(t) >= 5) & four.rlike("^[0-9]{4}$"), four.cast("int"))
+    return F.when((F.length(t) >= 5) & four.rlike(r"\A[0-9]{4}\z"), four.cast("int"))
 
 
 def strip_one_trailing_cr(value) -> Column:
@@ -58,4 +58,4 @@ def positive_bigint(text) -> Column:
     """The value of an all-ASCII-digit string in 1..2^63-1, else null."""
     t = _col(text)
     v = t.try_cast("bigint")
-    return F.when(t.rlike("^[0-9]+$") & (v >= 1), v)
+    return F.when(t.rlike(r"\A[0-9]+\z") & (v >= 1), v)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.functions.stats import t_two_sided_p
+from halfstar.functions.stats import t_quantile, t_two_sided_p
 
 
 def pearson(x: str, y: str) -> Column:
@@ -68,6 +68,8 @@ def _t_p_value(r: pd.Series, n: pd.Series) -> pd.Series:
 def linear_trend(df: DataFrame, x: str, y: str, by: list[str] | None = None) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` with r and the p-value of r.
 
+    Slope and intercept are null for a constant ``x``, r also for a constant
+    ``y``, and the p-value where r is, below three rows, and for a perfect fit.
     The p-value is two-sided under Student's t with n - 2 degrees of freedom;
     it is computed on the one-row-per-group summary only.
     """
@@ -78,11 +80,33 @@ def linear_trend(df: DataFrame, x: str, y: str, by: list[str] | None = None) ->
         F.regr_intercept(y, x).alias("intercept"),
         pearson(x, y).alias("r"),
     )
-    defined = F.col("n") >= 3
     return summary.select(
         *by, F.col("n").cast("bigint").alias("n"),
-        F.when(defined, F.col("slope")).alias("slope"),
-        F.when(defined, F.col("intercept")).alias("intercept"),
-        F.when(defined, F.col("r")).alias("r"),
-        F.when(defined, _t_p_value(F.col("r"), F.col("n").cast("double"))).alias("p_value"),
+        "slope", "intercept", "r",
+        _t_p_value(F.col("r"), F.col("n").cast("double")).alias("p_value"),
     )
+
+
+@F.pandas_udf(T.DoubleType())
+def _t_band_point(n: pd.Series) -> pd.Series:
+    return pd.Series([t_quantile(0.975, v - 2) if v >= 3 else None for v in n], dtype="float64")
+
+
+def trend_band(df: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
+    """The least-squares line of each group at every value of ``x``, with its 95% confidence band.
+
+    Groups are few: their one-row summaries are broadcast.
+    """
+    summary = df.groupBy(*by).agg(
+        F.count("*").cast("double").alias("n"), F.avg(x).alias("mx"), F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"),
+        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"))
+    left = F.greatest(F.lit(0.0), F.col("syy") - F.col("slope") * F.col("sxy"))
+    summary = summary.withColumn("s", F.when(F.col("n") >= 3, F.sqrt(F.try_divide(left, F.col("n") - 2)))) \
+        .withColumn("t", _t_band_point("n"))
+    distance = F.col(x) - F.col("mx")
+    width = F.col("t") * F.col("s") * F.sqrt(F.try_divide(F.lit(1.0), F.col("n"))
+                                             + F.try_divide(distance * distance, F.col("sxx")))
+    fit = F.col("intercept") + F.col("slope") * F.col(x)
+    return (df.select(*by, x).distinct().join(F.broadcast(summary), by)
+            .select(*by, F.col(x).alias("value"), fit.alias("fit"), (fit - width).alias("lower"), (fit + width).alias("upper")))

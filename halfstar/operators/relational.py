@@ -28,11 +28,6 @@ def rated(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull())
 
 
-def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Append the columns of a one-row frame to every row of ``df``."""
-    return df.crossJoin(F.broadcast(scalars))
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` where null matches null; the right key columns are dropped."""
     keys = list(keys)
@@ -60,9 +55,3 @@ def filter_group_size(df: DataFrame, keys: list[str], min_rows: int) -> DataFram
 def distinct_count_with_null(col: str) -> Column:
     """Distinct values of ``col`` where null counts as one more value."""
     return F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))
-
-
-def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
-    """First ``k`` rows by ``order`` with a ``rank`` column from 1."""
-    return (df.orderBy(*order).limit(k)
-            .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))

@@ -1,7 +1,7 @@
 """Seeded, partition-independent sampling.
 
 Every decision is a function of the row's stable identity (``row_id``, see
-``halfstar.sources.tables.source_row_id``) and the seed, so reruns and
+``halfstar.sources.tables.with_row_ids``) and the seed, so reruns and
 repartitioning give the same rows, and identical copies of a row are decided
 separately.
 

@@ -82,7 +82,7 @@ class AdditiveEffects:
 
     def prediction(self, depth: int | None = None) -> Column:
         depth = len(self.effects) if depth is None else depth
-        pred = F.lit(float(self.mu))
+        pred = F.lit(self.mu).cast("double")
         for name, _ in self.effects[:depth]:
             pred = pred + F.col(f"b_{name}")
         return pred
@@ -91,10 +91,17 @@ class AdditiveEffects:
         """mu plus the first ``depth`` effects; null when any lookup misses."""
         return self.with_effects(df, depth).withColumn(out, self.prediction(depth))
 
+    def predict_known(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """mu plus all effects, where a key that the fit has not seen counts as effect 0."""
+        total = F.lit(self.mu).cast("double")
+        for name, _ in self.effects:
+            total = total + F.coalesce(F.col(f"b_{name}"), F.lit(0.0))
+        return self.with_effects(df).withColumn(out, total)
+
     def to_long(self) -> DataFrame:
         """(effect, key, b, n): a 'mean' row, then one row per effect and key."""
         spark = next(iter(self.tables.values())).sparkSession
-        out = spark.createDataFrame([("mean", None, float(self.mu), int(self.n))],
+        out = spark.createDataFrame([("mean", None, self.mu, int(self.n))],
                                     "effect string, key string, b double, n bigint")
         for name, key in self.effects:
             out = out.unionByName(self.tables[name].select(
@@ -121,7 +128,7 @@ def fit_additive_effects_for(frame: DataFrame, lams: list[float], y: str = "rati
     mu, n = stats["mu"], stats["n"]
     models = [AdditiveEffects(mu=mu, n=n, lam=lam, y=y, effects=effects) for lam in lams]
     keys = sorted({k for _, k in effects})
-    current = frame.select(*keys, *[(F.col(y) - F.lit(float(mu))).alias(f"__r{i}") for i in range(len(lams))])
+    current = frame.select(*keys, *[(F.col(y) - F.lit(mu).cast("double")).alias(f"__r{i}") for i in range(len(lams))])
     for name, key in effects:
         table = materialize(current.groupBy(key).agg(
             F.count("*").alias("n"), *[F.sum(f"__r{i}").alias(f"__s{i}") for i in range(len(lams))]))
@@ -212,7 +219,7 @@ def backfit_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
     mu, total = stats["mu"], stats["n"]
     lam_c = F.lit(float(lam))
     keyed = frame.select(*[F.col(k).cast("string").alias(f"k_{n}") for n, k in effects],
-                         (F.col(y) - F.lit(float(mu))).alias("__y"))
+                         (F.col(y) - F.lit(mu).cast("double")).alias("__y"))
     groups = materialize(keyed.groupBy(*[f"k_{n}" for n in names])
                          .agg(F.count("*").alias("c"), F.sum("__y").alias("sy")))
     keys_of_row = F.array(*[F.struct(F.lit(n).alias("effect"), F.col(f"k_{n}").alias("key")) for n in names])

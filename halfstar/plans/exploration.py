@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.functions import calendar as cal
 from halfstar.functions.stats import sample_skewness
 from halfstar.functions.text import first_token, release_year, token_count
-from halfstar.operators.correlation import correlation_matrix, linear_trend, pearson
+from halfstar.operators.correlation import correlation_matrix, linear_trend, pearson, trend_band
 from halfstar.operators.histogram import grid_histogram, histogram
 from halfstar.operators.normality import normality_by_group as sw_by_group
 from halfstar.operators.relational import broadcast_if_bounded, rated
@@ -172,6 +172,15 @@ def user_genre_grid(ratings: DataFrame, movies: DataFrame, bins: int = 120,
                           names=("user_cell", "genre_cell"))
 
 
+def user_genre_top_grid(ratings: DataFrame, movies: DataFrame, bins: int = 120,
+                        min_ratings: int = HEAVY_USER_MIN_RATINGS) -> DataFrame:
+    """120 x 120 histogram of heavy users' five-star ratings over user id and genre index."""
+    counts = user_genre_top_counts(ratings, movies, min_ratings)
+    return grid_histogram(counts, "user_id", "genre_index", bins, weight="n", rows="n_pairs",
+                          names=("user_cell", "genre_cell")).select(
+        "user_cell", "genre_cell", "n_pairs", F.col("n").alias("n_ratings"))
+
+
 def top_ratings_by_token_count(ratings: DataFrame, movies: DataFrame, rating: float = 5.0) -> DataFrame:
     per_item = (rated(ratings).where(F.col("rating") == F.lit(float(rating)))
                 .groupBy("item_id").agg(F.count("*").alias("n")))
@@ -269,6 +278,26 @@ def mean_ratings_per_user_day(ratings: DataFrame) -> DataFrame:
                        .alias("mean_per_user_day"))
 
 
+def user_cohort_activity(ratings: DataFrame) -> DataFrame:
+    """How many users of each first-rating year return in every later year, and how they rate."""
+    per_year = rated(ratings).groupBy("user_id", cal.utc_year("ts").alias("year")).agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"))
+    first = per_year.groupBy("user_id").agg(F.min("year").alias("cohort"))
+    active = (per_year.join(first, "user_id").groupBy("cohort", "year")
+              .agg(F.count("*").alias("n_active"), F.sum("n").alias("n_ratings"), F.sum("total").alias("total")))
+    last = per_year.agg(F.max("year").alias("last"))
+    # One row for each cohort and year: small tables from here on.
+    every = (active.where(F.col("year") == F.col("cohort")).select("cohort", F.col("n_active").alias("n_users"))
+             .crossJoin(F.broadcast(last))
+             .select("cohort", "n_users", F.explode(F.sequence("cohort", "last")).alias("year")))
+    known = F.coalesce("n_active", F.lit(0))
+    return every.join(active, ["cohort", "year"], "left").select(
+        "cohort", "year", F.col("n_users").cast("bigint"), known.cast("bigint").alias("n_active"),
+        (known / F.col("n_users")).alias("share_active"),
+        F.coalesce("n_ratings", F.lit(0)).cast("bigint").alias("n_ratings"),
+        F.try_divide("total", "n_ratings").alias("mean_rating"))
+
+
 # --- statistics over roll-ups ------------------------------------------------
 
 def year_mean_correlation(ratings: DataFrame) -> DataFrame:
@@ -284,13 +313,23 @@ def weekday_hour_correlation_matrix(ratings: DataFrame) -> DataFrame:
     return correlation_matrix(cells, {"weekday": "weekday", "hour": "hour", "mean": "mean", "count": "count"})
 
 
-def weekday_hour_trend(ratings: DataFrame) -> DataFrame:
+def _trend_cells(ratings: DataFrame) -> DataFrame:
+    """The weekday-hour cell means twice: against the weekday and against the hour."""
     cells = ratings_by_weekday_hour(ratings).select(
         F.col("weekday").cast("double").alias("weekday"), F.col("hour").cast("double").alias("hour"), "mean")
-    long = cells.select(F.inline(F.array(
+    return cells.select(F.inline(F.array(
         F.struct(F.lit("weekday").alias("x"), F.col("weekday").alias("xv"), F.col("mean").alias("yv")),
         F.struct(F.lit("hour").alias("x"), F.col("hour").alias("xv"), F.col("mean").alias("yv")))))
-    return linear_trend(long, "xv", "yv", by=["x"])
+
+
+def weekday_hour_trend(ratings: DataFrame) -> DataFrame:
+    """Linear trends of the mean rating over weekdays and over hours."""
+    return linear_trend(_trend_cells(ratings), "xv", "yv", by=["x"])
+
+
+def weekday_hour_trend_band(ratings: DataFrame) -> DataFrame:
+    """The trend lines at every weekday and hour, with their 95% confidence bands."""
+    return trend_band(_trend_cells(ratings), "xv", "yv", by=["x"]).withColumn("value", F.col("value").cast("int"))
 
 
 def normality_by_group(ratings: DataFrame) -> DataFrame:

@@ -46,11 +46,14 @@ def ingest_rating_lines(spark, tables_dir, store: TableStore | None = None) -> D
 
 
 def upsert_catalog(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    """Merge the catalog delivery into the store's catalog, or into ``movies`` the first time."""
     a = _archive(spark, tables_dir)
     st = _store(spark, store, "catalog")
-    merged, rejected = deliveries.upsert_catalog(a.movies(), a.catalog_lines())
+    current = st.read("movies", a.movies().schema) if st.exists("movies") else a.movies()
+    merged, rejected = deliveries.upsert_catalog(current, a.catalog_lines())
     st.write(rejected, "catalog_lines_quarantine")
-    return st.write(merged, "movies")
+    # The merge reads the table that it replaces, so it is written aside first.
+    return st.write(st.write(merged, "movies_staging"), "movies")
 
 
 def append_rating_delivery(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
@@ -112,6 +115,16 @@ ratings_by_weekday_hour = _r(exploration.ratings_by_weekday_hour)
 ratings_by_hour = _r(exploration.ratings_by_hour)
 user_daily_activity = _r(exploration.user_daily_activity)
 mean_ratings_per_user_day = _r(exploration.mean_ratings_per_user_day)
+user_genre_top_grid = _rm(exploration.user_genre_top_grid)
+weekday_hour_trend_band = _r(exploration.weekday_hour_trend_band)
+user_cohort_activity = _r(exploration.user_cohort_activity)
+
+
+def holdout_ratings_per_user_day(spark, tables_dir) -> DataFrame:
+    """Mean ratings per user and day in the rating delivery."""
+    return exploration.mean_ratings_per_user_day(_ingest(_archive(spark, tables_dir).rating_lines()).valid)
+
+
 year_mean_correlation = _r(exploration.year_mean_correlation)
 weekday_hour_correlation_matrix = _r(exploration.weekday_hour_correlation_matrix)
 weekday_hour_trend = _r(exploration.weekday_hour_trend)
@@ -202,7 +215,7 @@ def raw_vs_shrunk_effects(spark, tables_dir) -> DataFrame:
 def effect_distributions(spark, tables_dir) -> DataFrame:
     from halfstar.operators.histogram import histogram
     long = sequential_effects(spark, tables_dir).where("effect != 'mean'")
-    return histogram(long, "b", 35, by=["effect"]).select("effect", "bin", "lower", "upper", "count")
+    return histogram(long, "b", 35, by=["effect"], few_groups=True).select("effect", "bin", "lower", "upper", "count")
 
 
 def rmse_by_model_depth(spark, tables_dir) -> DataFrame:

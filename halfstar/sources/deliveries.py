@@ -53,9 +53,8 @@ class IngestResult:
 
 def _rating_value(text):
     """A plain decimal on the half-star scale 0.5..5, else null."""
-    v = text.try_cast("double")
-    ok = text.rlike("^[0-9]+(\\.[0-9]+)?$") & (v >= 0.5) & (v <= 5.0) & (v * 2 == F.floor(v * 2))
-    return F.when(ok, v)
+    ok = text.rlike(r"\A0*(0\.50*|[1-4](\.[05]0*)?|5(\.0+)?)\z")
+    return F.when(ok, text.try_cast("double"))
 
 
 def ingest_rating_lines(lines: DataFrame) -> IngestResult:
@@ -68,7 +67,7 @@ def ingest_rating_lines(lines: DataFrame) -> IngestResult:
     """
     value = strip_one_trailing_cr(F.col("value"))
     staged = lines.select("line_no", "value", value.alias("v"))
-    skip = (trim_blanks(F.col("v")) == "") | (trim_blanks(F.col("v")) == RATING_HEADER)
+    skip = (trim_blanks(F.col("v")) == "") | (F.col("v") == RATING_HEADER)
     skipped = staged.where(skip).select("line_no", "value")
     body = staged.where(~skip)
     parts = F.split(F.col("v"), "::")
@@ -79,7 +78,7 @@ def ingest_rating_lines(lines: DataFrame) -> IngestResult:
         positive_bigint(field[0]).alias("user_id"),
         positive_bigint(field[1]).alias("item_id"),
         _rating_value(field[2]).alias("rating"),
-        F.when(ts_text.rlike("^[0-9]+$"), ts_text.try_cast("bigint")).alias("ts"))
+        F.when(ts_text.rlike(r"\A[0-9]+\z"), ts_text.try_cast("bigint")).alias("ts"))
     reason = (F.when(F.col("n_fields") != 4, F.lit("field_count"))
               .when(F.col("user_id").isNull(), F.lit("bad_user_id"))
               .when(F.col("item_id").isNull(), F.lit("bad_item_id"))

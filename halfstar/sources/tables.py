@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,21 +57,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def source_row_id() -> Column:
-    """A stable identity for each physical row of a parquet scan.
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """Add ``row_id``, a hash of the row's values and of its number among identical rows.
 
-    It is derived from the file name and the row's position in that file, so
-    it does not depend on how Spark splits the files into partitions and it
-    tells apart identical copies of a row.  Seeded sampling uses it to decide
-    each copy separately.
+    It depends on nothing but the data, so rewriting or compacting the files
+    keeps it.  Seeded sampling uses it to decide each copy separately.
+    Identical rows are counted before they are told apart.
     """
-    return F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("__copies"))
+    return (counted.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies"))))
+            .withColumn("row_id", F.xxhash64(*df.columns, "__copy")).drop("__copy", "__copies"))
 
 
 def read_ratings(spark: SparkSession, path: str, with_row_id: bool = False) -> DataFrame:
-    df = spark.read.schema(RATINGS_SCHEMA).parquet(path)
+    # Without columns that come from folder names.
+    df = spark.read.schema(RATINGS_SCHEMA).parquet(path).select(RATINGS_SCHEMA.names)
     if with_row_id:
-        df = df.withColumn("row_id", source_row_id())
+        df = with_row_ids(df)
     return df
 
 

@@ -40,10 +40,3 @@ def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
         fields[1].alias("title"),
         fields[2].alias("genres"),
     )
-
-
-def value_grid(spark: SparkSession, start: float, stop: float, step: float,
-               name: str = "value") -> DataFrame:
-    """The sequence start, start + step, ..., stop as a one-column table."""
-    n = int(round((stop - start) / step)) + 1
-    return spark.range(n).select((F.lit(start) + F.col("id") * F.lit(step)).alias(name))

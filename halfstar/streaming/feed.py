@@ -67,12 +67,10 @@ def _land_batch(landed: str):
         spark = batch.sparkSession
         new = first_copies(batch).withColumn("day", cal.rounded_day("ts"))
         if path_exists(spark, landed):
-            # Copies of an event share its ts, hence its day: only the landed
-            # partitions of the days in this batch can hold an earlier copy.
-            days = [r["day"] for r in new.select("day").distinct().collect()]
+            # Copies of an event may disagree in anything but its id, so the
+            # check reads the ids of all earlier batches, and nothing else.
             seen = (spark.read.schema(LANDED_SCHEMA).parquet(landed)
-                    .where((F.col("batch_id") < F.lit(batch_id)) & F.col("day").isin(days))
-                    .select("event_id"))
+                    .where(F.col("batch_id") < F.lit(batch_id)).select("event_id"))
             new = new.join(seen, "event_id", "left_anti")
         new.write.mode("overwrite").partitionBy("day").parquet(f"{landed}/batch_id={batch_id}")
     return write
