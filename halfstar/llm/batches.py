@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 # Characters of text that a task expands into arrays at a time.  A single
 # longer text still makes one slice, so texts are always seen whole.
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 19
 
 
 def slices(texts, limit: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
