@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from pyspark.sql import SparkSession
+
 # Characters of text that a task expands into arrays at a time.  A single
 # longer text still makes one slice, so texts are always seen whole.
 SLICE_CHARS = 1 << 19
@@ -21,3 +23,13 @@ def slices(texts, limit: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
         size += len(text)
     if run:
         yield first, run
+
+
+# Rows that a task exchanges with Python at a time: few if they hold texts, many if they hold numbers.
+TEXT_ROWS = 1_000
+NUMBER_ROWS = 10_000
+
+
+def exchange_rows(spark: SparkSession, rows: int) -> None:
+    """Set how many rows the session's next jobs send to Python at a time; it stays so until set again."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import slices
+from halfstar.llm.batches import TEXT_ROWS, exchange_rows, slices
 from halfstar.llm.labels import labelled_sample, remainder
 
 UNKNOWN = "und"
@@ -173,6 +173,7 @@ class LanguageModel:
 
 def fit_language(documents: DataFrame) -> LanguageModel:
     """Models of all languages in (doc_id, text, lang) rows, calibrated on a bounded sample of them."""
+    exchange_rows(documents.sparkSession, TEXT_ROWS)
     counts = trigram_counts(documents).toPandas()
     languages = sorted(counts["lang"].unique())
     if not languages:

@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import slices
+from halfstar.llm.batches import TEXT_ROWS, exchange_rows, slices
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
@@ -75,6 +75,7 @@ def packed(documents: DataFrame, tokenizer_path: str, *, longest: int = SEQUENCE
     ``longest`` is a power of two.  The tokenizer's definition is read once and
     sent to the tasks, so executors need no file.
     """
+    exchange_rows(documents.sparkSession, TEXT_ROWS)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_token], dtype="<u4").tobytes()

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import slices
+from halfstar.llm.batches import TEXT_ROWS, exchange_rows, slices
 from halfstar.llm.labels import remainder
 from halfstar.llm.words import mixed
 
@@ -199,6 +199,7 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> QualityModel:
 
     Statistics are computed before the join, so that it moves short rows only.
     """
+    exchange_rows(documents.sparkSession, TEXT_ROWS)
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("double").alias("label"))
     rows = with_statistics(documents).join(known, "doc_id").select("statistics", "label").persist()
     try:

@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import slices
+from halfstar.llm.batches import NUMBER_ROWS, exchange_rows, slices
 from halfstar.llm.words import mixed
 from halfstar.session import materialize
 
@@ -249,6 +249,7 @@ def with_repeated_spans(documents: DataFrame, *, min_bytes: int = MIN_BYTES) ->
 
     ``min_bytes`` lies between 64 and 140.
     """
+    exchange_rows(documents.sparkSession, NUMBER_ROWS)
     # Without repeated ids the checksum would only add to what is shuffled.
     unique = documents.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
     check = F.lit(0) if unique else F.crc32(F.coalesce("text", F.lit("")).cast("binary")).bitwiseAND(0x7FFFFFFF)

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import slices
+from halfstar.llm.batches import TEXT_ROWS, exchange_rows, slices
 from halfstar.llm.components import components
 from halfstar.session import materialize
 
@@ -192,6 +192,7 @@ def near_duplicate_groups(documents: DataFrame, *, words: int = 3, max_distance:
 
     ``component_id`` is the smallest id that a chain of links reaches.
     """
+    exchange_rows(documents.sparkSession, TEXT_ROWS)
     marked = materialize(documents.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")))
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     linked = components(fingerprint_links(distinct.select("fingerprint"), max_distance))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import slices
+from halfstar.llm.batches import TEXT_ROWS, exchange_rows, slices
 from halfstar.llm.labels import labelled_sample, remainder
 from halfstar.llm.words import Words
 
@@ -176,6 +176,7 @@ def fit_toxicity(labelled: DataFrame, *, groups=IDENTITY_TERMS, penalty: float =
                     "removed": [np.array(sorted(removed.get(i, ())), "<i4").tobytes() for i in range(len(part))],
                 })
 
+    exchange_rows(labelled.sparkSession, TEXT_ROWS)
     rows = labelled.select("text", F.col("label").cast("double")).mapInPandas(
         features, "label double, features binary, added binary, removed binary").toPandas()
 
