@@ -27,7 +27,7 @@ def slices(texts, limit: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
 
 # Rows that a task exchanges with Python at a time: few if they hold texts, many if they hold numbers.
 TEXT_ROWS = 1_000
-NUMBER_ROWS = 10_000
+NUMBER_ROWS = 4_000
 
 
 def exchange_rows(spark: SparkSession, rows: int) -> None:
