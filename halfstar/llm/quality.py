@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import TEXT_ROWS, exchange_rows, slices
 from halfstar.llm.labels import remainder
 from halfstar.llm.words import mixed
+from halfstar.session import materialize
 
 FREQUENCIES = 256
 CALIBRATION_BINS = 2048
@@ -109,32 +110,26 @@ class QualityModel:
         return quality(text)
 
 
-def _sum_over_partitions(rows: DataFrame, summary) -> np.ndarray | None:
-    """The sum over all partitions of ``summary(statistics, labels)``, an array of fixed shape.
+def _summed(rows: DataFrame, summary, shape: tuple[int, int]) -> np.ndarray:
+    """The sum over all rows of ``summary(statistics, labels)``, an array of the given shape.
 
-    Partial sums meet in a tree, so no task and not the driver gets more than
-    a few of them.
+    Every partition sums its own rows.  Spark then adds up the partitions'
+    arrays cell by cell, so the driver gets one array however many there are.
     """
-    def partial(part):
-        total, buffer = None, []
-
-        def add():
-            block = np.array(buffer, dtype=float)
-            s = summary(block[:, :-1], block[:, -1])
-            return s if total is None else total + s
-
-        for row in part:
-            buffer.append([*row["statistics"], row["label"]])
-            if len(buffer) == 4096:
-                total = add()
-                buffer = []
-        if buffer:
-            total = add()
-        return [] if total is None else [total]
-
-    sums = rows.select("statistics", "label").rdd.mapPartitions(partial)
-    return sums.treeAggregate(None, lambda a, b: b if a is None else a + b,
-                              lambda a, b: b if a is None else a if b is None else a + b)
+    def partial(batches):
+        total = np.zeros(shape)
+        for batch in batches:
+            if len(batch):
+                total += summary(np.stack(batch["statistics"]), batch["label"].to_numpy())
+        yield pd.DataFrame({"cells": [total.ravel()]})
+
+    cells = (rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+             .mapInPandas(partial, "cells array<double>")
+             .select(F.posexplode("cells").alias("at", "value"))
+             .groupBy("at").agg(F.sum("value").alias("value")).toPandas())
+    total = np.zeros(shape[0] * shape[1])
+    total[cells["at"]] = cells["value"]
+    return total.reshape(shape)
 
 
 def pooled_steps(good: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -168,11 +163,10 @@ def fit_quality(rows: DataFrame, *, ridge: float = 1e-2, width: float = 4.0, see
     model = QualityModel(np.zeros(d), np.ones(d), rng.normal(size=(d, FREQUENCIES)) / width,
                          rng.uniform(0, 2 * np.pi, FREQUENCIES), np.zeros(FREQUENCIES + 1),
                          np.array([0.0]), np.array([0.5]))
-    moments = _sum_over_partitions(rows, lambda x, y: np.stack(
-        [np.full(d, len(x)), x.sum(axis=0), (x ** 2).sum(axis=0)]))
-    if moments is None:
+    count, total, squares = _summed(rows, lambda x, y: np.stack(
+        [np.full(d, len(x)), x.sum(axis=0), (x ** 2).sum(axis=0)]), (3, d))
+    if not count.any():
         return model
-    count, total, squares = moments
     model.centre = total / count
     model.spread = np.sqrt(np.maximum(squares / count - model.centre ** 2, 1e-6))
 
@@ -180,14 +174,14 @@ def fit_quality(rows: DataFrame, *, ridge: float = 1e-2, width: float = 4.0, see
         z = model.features(x)
         return np.column_stack([z.T @ z, z.T @ y])
 
-    sums = _sum_over_partitions(rows, equations)
+    sums = _summed(rows, equations, (FREQUENCIES + 1, FREQUENCIES + 2))
     model.weights = np.linalg.solve(sums[:, :-1] + ridge * np.eye(len(sums)), sums[:, -1])
 
     def bins(x, y):
         at = np.clip((model.raw(x) + 0.5) / 2 * CALIBRATION_BINS, 0, CALIBRATION_BINS - 1).astype(int)
         return np.stack([np.bincount(at, y, CALIBRATION_BINS), np.bincount(at, minlength=CALIBRATION_BINS)])
 
-    good, seen = _sum_over_partitions(rows, bins)
+    good, seen = _summed(rows, bins, (2, CALIBRATION_BINS))
     filled = np.flatnonzero(seen)
     model.edges = (filled + 0.5) * 2 / CALIBRATION_BINS - 0.5
     model.levels = pooled_steps(good[filled], seen[filled])
@@ -198,14 +192,11 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on every document with a quality label.
 
     Statistics are computed before the join, so that it moves short rows only.
+    They are written once, as the fit reads them three times.
     """
     exchange_rows(documents.sparkSession, TEXT_ROWS)
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("double").alias("label"))
-    rows = with_statistics(documents).join(known, "doc_id").select("statistics", "label").persist()
-    try:
-        return fit_quality(rows)
-    finally:
-        rows.unpersist()
+    return fit_quality(materialize(with_statistics(documents).join(known, "doc_id").select("statistics", "label")))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
