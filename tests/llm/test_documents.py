@@ -165,6 +165,13 @@ def test_classifiers_on_held_out_documents(spark, job, label):
     assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > 0.97
 
 
+def test_quality_without_labels(spark):
+    documents = spark.createDataFrame([(1, "Some plain words."), (2, None), (3, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
+    model = quality.fit_on_labels(documents, labels)
+    assert [r.s for r in documents.select(model.score(F.col("text")).alias("s")).collect()] == [0.5] * 3
+
+
 def test_isotonic_steps():
     assert quality.pooled_steps(np.array([1, 0, 3, 2]), np.array([2, 2, 4, 2])).tolist() == [0.25, 0.25, 0.75, 1.0]
 
