@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import TEXT_ROWS, exchange_rows, slices
-from halfstar.llm.labels import labelled_sample, remainder
+from halfstar.llm.labels import remainder
 
 UNKNOWN = "und"
 CLASS_BITS = 7
@@ -33,8 +33,6 @@ CLASSES = 1 << CLASS_BITS
 DISCOUNT = 0.75
 # Languages whose counts a task holds before it passes them on.
 HELD_LANGUAGES = 16
-# Texts that calibrate the score and the rejection threshold.
-CALIBRATION_ROWS = 2_000
 # Share of a language's own texts that the threshold accepts.
 ACCEPTED_SHARE = 0.995
 
@@ -172,7 +170,7 @@ class LanguageModel:
 
 
 def fit_language(documents: DataFrame) -> LanguageModel:
-    """Models of all languages in (doc_id, text, lang) rows, calibrated on a bounded sample of them."""
+    """Models of all languages in (text, lang) rows, with rejection limits taken from all of these texts."""
     exchange_rows(documents.sparkSession, TEXT_ROWS)
     counts = trigram_counts(documents).toPandas()
     languages = sorted(counts["lang"].unique())
@@ -188,15 +186,23 @@ def fit_language(documents: DataFrame) -> LanguageModel:
         logs.append(p.astype(np.float32))
         shorter.append(s.astype(np.float32))
     model = LanguageModel(languages, grams, np.stack(logs), np.stack(shorter))
-    sample = labelled_sample(documents, documents, "lang", CALIBRATION_ROWS)
-    judged = sample.select("label", model.predict(F.col("text")).alias("p")) \
-        .select("label", "p.*").where(F.col("lang") != UNKNOWN).toPandas()
-    right = judged[judged["lang"] == judged["label"]]
-    model.limits = np.array([right.loc[right["lang"] == x, "entropy"].quantile(ACCEPTED_SHARE)
-                             if (right["lang"] == x).any() else np.inf for x in languages])
+    model.limits = rejection_limits(documents, model)
     return model
 
 
+def rejection_limits(documents: DataFrame, model: LanguageModel) -> np.ndarray:
+    """The entropy that ``ACCEPTED_SHARE`` of each language's own, rightly recognised texts stay below.
+
+    Every text with a language is judged, and one row per language reaches the
+    driver.  A language none of whose texts is recognised has no limit.
+    """
+    judged = documents.where(F.col("lang").isNotNull()).select("lang", model.predict(F.col("text")).alias("p"))
+    own = F.when((F.col("p.lang") == F.col("lang")) & (F.col("p.score") > 0), F.col("p.entropy"))
+    found = judged.groupBy("lang").agg(F.percentile_approx(own, ACCEPTED_SHARE).alias("limit")).collect()
+    limits = {r.lang: r.limit for r in found if r.limit is not None}
+    return np.array([limits.get(lang, np.inf) for lang in model.languages])
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the documents with a known one.
 

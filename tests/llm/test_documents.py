@@ -183,3 +183,16 @@ def test_languages(spark):
     judged = model.judge(["Dolor, ipsum!", "hundo kato", None, "12 34", "qqqq zzzz wwww"])
     assert judged["lang"].tolist()[:4] == ["xx", "yy", "und", "und"] and not judged["accepted"][4]
     assert judged["score"].between(0, 1).all()
+
+
+def test_rare_language_has_a_rejection_limit(spark):
+    # Made-up words: 3 texts of one language among 6,000 of another.
+    words = {"xx": ["lorem", "ipsum", "dolor"], "yy": ["kato", "hundo", "birdo"]}
+    rows = [(i, " ".join(np.random.default_rng(i).choice(words[x], 20)), x)
+            for i, x in enumerate(["xx"] * 6000 + ["yy"] * 3)]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    judged = model.judge([text for _, text, _ in rows])
+    for lang, limit in zip(model.languages, model.limits):
+        own = judged.loc[[x == lang for _, _, x in rows], "entropy"]
+        assert limit == pytest.approx(own.quantile(language.ACCEPTED_SHARE, interpolation="higher"), rel=1e-3)
+    assert not model.judge(["kato zzzz qqqq hundo wwww"])["accepted"][0]
