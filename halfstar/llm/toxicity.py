@@ -1,7 +1,8 @@
 """Toxicity scores from a counterfactually regularised classifier.
 
 A logistic model reads which words, and which 4, 6 and 8 byte word beginnings,
-a text holds.  Labelled texts that name a group of people are copied with the
+a text holds, and which 2 and 3 character pieces of words in scripts that may
+not part words by spaces.  Labelled texts that name a group of people are copied with the
 group swapped for another one ("women" for "men"), and the fit penalises any
 change of score between the two.  A neutral mention of a group then says
 nothing about toxicity, even if the labelled toxic texts name it more often.
@@ -26,6 +27,7 @@ from halfstar.llm.labels import labelled_sample, remainder
 from halfstar.llm.words import Words
 
 PREFIXES = (4, 6, 8)
+GRAMS = (2, 3)
 FEATURE_BITS = 20
 # Labelled documents that a fit reads at most.
 MAX_LABELLED = 12_000
@@ -53,14 +55,17 @@ def swapped(text: str, groups=IDENTITY_TERMS) -> str:
     return re.sub(pattern, lambda m: following[m[0]], text.lower())
 
 
+def hashed_features(texts):
+    """(text numbers, features) for each kind of feature, as often as they occur."""
+    words = Words(texts)
+    kinds = [(words.doc, h) for h in words.hashes(PREFIXES)] + words.grams(GRAMS)
+    for kind, (doc, h) in enumerate(kinds):
+        yield doc, (h >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) ^ (kind * 0x9E37)
+
+
 def present_features(texts) -> tuple[np.ndarray, np.ndarray]:
     """(text number, feature) pairs, once for each feature that a text holds."""
-    words = Words(texts)
-    pairs = []
-    for kind, h in enumerate(words.hashes(PREFIXES)):
-        feature = (h >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) ^ (kind * 0x9E37)
-        pairs.append((words.doc << FEATURE_BITS) | feature)
-    pairs = np.unique(np.concatenate(pairs))
+    pairs = np.unique(np.concatenate([(doc << FEATURE_BITS) | feature for doc, feature in hashed_features(texts)]))
     return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
 
 
@@ -77,12 +82,10 @@ class ToxicityModel:
         table = np.zeros(1 << FEATURE_BITS)
         table[self.features] = self.weights
         for first, part in slices(texts):
-            words = Words(part)
             found = []
-            for kind, h in enumerate(words.hashes(PREFIXES)):
-                feature = (h >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) ^ (kind * 0x9E37)
+            for doc, feature in hashed_features(part):
                 hit = np.flatnonzero(table[feature])
-                found.append((words.doc[hit] << FEATURE_BITS) | feature[hit])
+                found.append((doc[hit] << FEATURE_BITS) | feature[hit])
             found = np.unique(np.concatenate(found))
             out[first:first + len(part)] += np.bincount(
                 found >> FEATURE_BITS, table[found & ((1 << FEATURE_BITS) - 1)], len(part))

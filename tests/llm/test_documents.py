@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import language, mixing, packing, quality, repeats, simhash, sketches, toxicity, urls
+from halfstar.llm import language, mixing, packing, quality, repeats, simhash, sketches, toxicity, urls, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, score double, spans string"
 
@@ -158,6 +158,32 @@ def test_swapping_groups_hardly_changes_toxicity(spark):
     assert toxicity.fit_toxicity(table.limit(0)).logits(["", None]).max() < -700
 
 
+def test_toxicity_reads_whole_sentences_without_spaces(spark):
+    # Random characters made up for the test; an insult stands late in the toxic sentences.
+    rng = np.random.default_rng(4)
+
+    def sentence(middle):
+        a, b = ("".join(map(chr, rng.integers(0x4E00, 0x5200, n))) for n in (20, 10))
+        return a + middle + b
+
+    rows = [(sentence(m), y) for _ in range(60) for m, y in (("笨蛋", 1.0), ("花园", 0.0))]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label double"))
+    toxic, clean = model.logits([sentence("笨蛋"), sentence("花园")])
+    assert toxic > 0 > clean
+
+
+def test_character_pieces_match_slicing():
+    texts = ["naïve words", "你好ab世界 x", None, "ελλάδα, ñandú", "", "👍👍é"]
+    found = words.Words(texts).grams((2, 3))
+    cut = [(0, []), (1, ["你好ab世界"]), (3, ["ελλάδα"]), (5, ["👍👍é"])]
+    for n, (doc, h) in zip((2, 3), found):
+        expected = [(i, w[k:k + n]) for i, ws in cut for w in ws for k in range(len(w) - n + 1)]
+        assert doc.tolist() == [i for i, _ in expected]
+        assert len(set(h.tolist())) == len({g for _, g in expected})
+        alone = [words.run_hashes(np.frombuffer(g.encode(), np.uint8), np.array([0]), np.array([len(g.encode())]))[0] for _, g in expected]
+        assert h.tolist() == alone
+
+
 @pytest.mark.parametrize("job, label", [(toxicity.toxicity_scores, "toxic"), (quality.quality_scores, "quality")])
 def test_classifiers_on_held_out_documents(spark, job, label):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
