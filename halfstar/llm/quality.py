@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import TEXT_ROWS, exchange_rows, slices
 from halfstar.llm.labels import remainder
-from halfstar.llm.words import mixed
+from halfstar.llm.words import run_hashes
 from halfstar.session import materialize
 
 FREQUENCIES = 256
@@ -58,11 +58,7 @@ def statistics(texts) -> np.ndarray:
     def mean(values):
         return np.bincount(doc, values, n) / np.maximum(words, 1)
 
-    # The first 8 bytes, the last one and the length tell words apart well enough to count repeats.
-    h = length.astype(np.uint64) << np.uint64(8) | data[last]
-    for j in range(8):
-        h = mixed(h) + data[np.minimum(start + j, last)]
-    h = mixed(h)
+    h = run_hashes(data, start, length)
     repeat = np.zeros(len(h))
     repeat[1:] = (h[1:] == h[:-1]) & (doc[1:] == doc[:-1])
     key = np.unique((doc.astype(np.uint64) << np.uint64(40)) | (h >> np.uint64(24)))

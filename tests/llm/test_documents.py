@@ -191,6 +191,13 @@ def test_classifiers_on_held_out_documents(spark, job, label):
     assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > 0.97
 
 
+def test_quality_tells_long_words_apart_by_every_byte():
+    at = [quality.STATISTICS.index(x) for x in ("repeats", "distinct_words")]
+    differ, same = quality.statistics(["understatement underattainment", "understatement understatement"])[:, at]
+    inner, _ = quality.statistics(["internationalise internationilise", ""])[:, at]
+    assert differ.tolist() == inner.tolist() == [0, 1] and same[0] == 0.5 and same[1] < 1
+
+
 def test_quality_without_labels(spark):
     documents = spark.createDataFrame([(1, "Some plain words."), (2, None), (3, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
