@@ -103,6 +103,17 @@ def test_packing_round_trip(documents):
         assert all(p.length & (p.length - 1) == 0 and p.length <= 2048 and p.doc_tokens == len(ids) for p in own)
 
 
+def test_sequences_are_read_back_by_length(spark, documents, tmp_path):
+    pieces = packing.packed(documents.where("doc_id < 45"), packing.default_tokenizer()).drop("sequence_id")
+    packing.write_by_length(pieces, str(tmp_path / "sequences"))
+    lengths = {r.length for r in pieces.select("length").distinct().collect()}
+    assert {p.name for p in (tmp_path / "sequences").glob("length=*")} == {f"length={n}" for n in lengths}
+    back = spark.read.parquet(str(tmp_path / "sequences")).withColumn("length", F.col("length").cast("long"))
+    back = back.select(pieces.columns)
+    assert back.exceptAll(pieces).isEmpty() and pieces.exceptAll(back).isEmpty()
+    assert back.where(F.length("ids") != 4 * F.col("length")).isEmpty()
+
+
 def test_mix_meets_targets(spark, documents):
     rows = [(i, "w " * (1 + i % 50), s) for i in range(3000) for s in [("a" if i % 3 else "b") if i % 7 else None]]
     mix = mixing.with_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).select("source", "mix.*")
