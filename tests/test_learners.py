@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from halfstar.plans import jobs
+from halfstar.plans import jobs, learners
 from halfstar.streaming import feed
 
 from .conftest import tables
@@ -31,6 +31,20 @@ def test_boosted_model_scores_feed_events(spark):
     assert len({r.event_id for r in rows}) == len(rows)
 
 
+def test_boosted_model_learns_from_the_latest_ratings(spark):
+    class NoEffects:
+        def predict_known(self, df, out):
+            return df.withColumn(out, F.lit(0.0))
+
+    # Genre C is rated in the last bin only.
+    level = {"A": 1.0, "B": -1.0, "C": 3.0}
+    rows = [(1, b, 0.0, g, level[g]) for b in range(1, 11) for g in ("ABC" if b == 10 else "AB") for _ in range(80)]
+    train = spark.createDataFrame(rows, "item_id long, bin int, freq_z double, genres string, rating_z double")
+    movies = spark.createDataFrame([(1, "Some film (1999)", "A")], "item_id long, title string, genres string")
+    out = learners.boosted_residual_model(train, train.where("genres = 'C'").limit(1), NoEffects(), movies)
+    assert out.first().boosted > 2
+
+
 def test_model_comparison_ledger(spark):
     ledger = {r.step: r for r in jobs.model_comparison(spark, tables("sf0.01")).collect()}
     assert sorted(ledger) == list(range(1, 13))
