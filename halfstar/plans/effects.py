@@ -206,8 +206,9 @@ def backfit_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
     combination of keys (a count and a sum per combination), followed by
     work on the small (effect, key) vector table, stored every iteration.
     Every eigenvalue of A is at least lam, so |b - b*| <= |r| / lam, and the
-    iteration stops when that bound is below ``tol``, or when rounding keeps
-    it from halving for ``STALL_ITERATIONS`` iterations.
+    iteration stops when that bound is below ``tol``.  It raises an
+    ArithmeticError if ``max_iter`` iterations don't get there, or if rounding
+    keeps the bound from halving for ``STALL_ITERATIONS`` iterations.
     ``progress``, if given, is called with the iteration and the error bound.
     Returns the model and the number of iterations.
     """
@@ -249,7 +250,7 @@ def backfit_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
 
     vec = materialize(precondition(vec).withColumn("p", F.col("z")))
     rz = vec.agg(F.sum(F.col("r") * F.col("z"))).first()[0]
-    best_bound, best_at = math.inf, 0
+    bound, best_bound, best_at = math.inf, math.inf, 0
     iterations = 0
     for iterations in range(1, max_iter + 1):
         rows = groups
@@ -282,6 +283,8 @@ def backfit_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
             best_bound, best_at = bound, iterations
         elif iterations - best_at >= STALL_ITERATIONS:
             break
+    if not bound <= tol:
+        raise ArithmeticError(f"effects are only known to within {bound:.3g} after {iterations} iterations, not {tol:.3g}")
     model = AdditiveEffects(mu=mu, n=total, lam=lam, y=y, effects=effects)
     schema_types = dict((f.name, f.dataType) for f in frame.schema.fields)
     for n, k in effects:

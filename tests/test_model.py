@@ -87,3 +87,14 @@ def test_backfit_matches_direct_solve(spark):
     model, _ = backfit_effects(frame, 5.0)
     got = {(name, r[key]): r["b"] for name, key in EFFECTS for r in model.tables[name].collect()}
     assert max(abs(got[(name, v)] - b) for (name, _, v), b in zip(columns, exact)) < 1e-6
+
+
+def test_backfit_reports_an_unfinished_fit(spark):
+    from halfstar.plans.effects import backfit_effects
+    rows = [(i % 3, i % 4, float(i * i % 7)) for i in range(10)]
+    frame = spark.createDataFrame(rows, "item_id long, user_id long, rating_z double")
+    pair = [("item", "item_id"), ("user", "user_id")]
+    with pytest.raises(ArithmeticError, match="after 1 iterations"):
+        backfit_effects(frame, 5.0, effects=pair, max_iter=1)
+    _, iterations = backfit_effects(frame, 5.0, effects=pair)
+    assert iterations > 1
