@@ -157,14 +157,17 @@ def feed_lateness_profile(spark, tables_dir) -> DataFrame:
 # --- features and model ---------------------------------------------------------
 
 
-def _dev(spark, tables_dir) -> DataFrame:
+def _dev(spark, tables_dir, with_row_id: bool = False) -> DataFrame:
     a = _archive(spark, tables_dir)
-    return features.development_rows(a.ratings(with_row_id=True), a.movies())
+    return features.development_rows(a.ratings(with_row_id), a.movies())
 
 
-def _frame(spark, tables_dir, store: TableStore):
-    """Build, write and read back the model frame of the archive."""
-    dev = _dev(spark, tables_dir)
+def _frame(spark, tables_dir, store: TableStore, with_row_id: bool = False):
+    """Build, write and read back the model frame of the archive.
+
+    Row ids cost a shuffle of the whole archive, and only sampling needs them.
+    """
+    dev = _dev(spark, tables_dir, with_row_id)
     frame, stats = features.model_frame(dev)
     return store.write(frame, "model_frame"), stats, dev
 
@@ -276,7 +279,7 @@ def holdout_split(spark, tables_dir, store: TableStore | None = None) -> DataFra
 
 def train_test_split(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
     st = _store(spark, store, "traintest")
-    frame, _, _ = _frame(spark, tables_dir, st)
+    frame, _, _ = _frame(spark, tables_dir, st, with_row_id=True)
     # Partitioned by split: split=train and split=test are the two sets.
     split = st.write(splits.train_test_split(frame), "split", partition_by=["split"])
     return split.select("user_id", "item_id", "rating_z", "genres", "bin", "freq_z", "split")
