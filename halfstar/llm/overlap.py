@@ -8,10 +8,12 @@ reach the wanted similarity.  Pairs of points that survive are verified on
 their shingles.
 
 The tree's top level is dealt over the cluster.  Linked sets differ in at most
-a known number of shingles.  With one more band of groups than that, they agree
-in all coordinates of one band at least.  Sets that a chain of equal bands
-connects form a region, and each region is joined on its own.  A region too
-large for one task is cut into blocks, and every pair of blocks is joined.
+a known number d of shingles.  With d + 1 + s bands of groups, they agree in all
+coordinates of s + 1 bands at least.  So they agree in one that is not among
+the s bands with the fewest shingles of either, and those are left out: they
+look alike in unrelated sets.  Sets that a chain of equal bands connects form a
+region, and each region is joined on its own.  A region too large for one task
+is cut into blocks, and every pair of blocks is joined.
 
 Of the links inside a set of blocks only so many are returned as connect the
 same documents.
@@ -38,8 +40,10 @@ PERCENT = 80
 WORDS = 5
 # Coordinates of a point in the tree.
 GROUPS = 64
-# Sets in a size class differ in size by this factor at most.
-CLASS_RATIO = 1.5
+# Sizes in a class differ by this much more than those of two linked sets.
+CLASS_SLACK = 1.08
+# Bands left out for each shingle in which linked sets may differ.
+SPARE_BANDS = 0.25
 LEAF = 8
 # Shingles that a block of a region holds on average.
 BLOCK_SHINGLES = 1 << 20
@@ -49,8 +53,8 @@ _PAIRS = 1 << 16
 _SHINGLES = 1 << 20
 
 
-def _classes(n: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(n) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
+def _classes(n: np.ndarray, ratio: float) -> np.ndarray:
+    return np.floor(np.log(n) / np.log(ratio) + 1e-9).astype(np.int64)
 
 
 def _most_different(largest: np.ndarray, percent: int) -> np.ndarray:
@@ -61,6 +65,7 @@ def _most_different(largest: np.ndarray, percent: int) -> np.ndarray:
 def set_features(texts, words: int, percent: int) -> pd.DataFrame:
     """For each text: n, the size of its set; key, a hash of it; and bands, a hash for each band of each size class."""
     n_all, key_all, bands_all = [], [], []
+    ratio = CLASS_SLACK * 100 / percent
     for _, part in slices(texts):
         doc, h = shingle_sets(part, words)
         n = np.bincount(doc, minlength=len(part))
@@ -68,29 +73,35 @@ def set_features(texts, words: int, percent: int) -> pd.DataFrame:
         sums = np.cumsum(np.append(np.uint64(0), mixed(h ^ np.uint64(0x5BD1E995))), dtype=np.uint64)
         ends = np.cumsum(n)
         key_all.append(mixed(sums[ends] - sums[ends - n]).view(np.int64))
-        own = _classes(np.maximum(n, 1))
+        own = _classes(np.maximum(n, 1), ratio)
         # A larger partner may lie in the next class.
-        both = _classes(np.maximum(n * 100 // percent, 1)) > own
+        both = _classes(np.maximum(n * 100 // percent, 1), ratio) > own
         hashes = [[] for _ in part]
         for up in (0, 1):
             chosen = (n > 0) & (both | (up == 0))
             cls = own + up
-            count = np.where(chosen, _most_different(np.ceil(CLASS_RATIO ** (cls + 1)).astype(np.int64), percent) + 1, 0)
+            differ = _most_different(np.ceil(ratio ** (cls + 1)).astype(np.int64), percent)
+            spare = (SPARE_BANDS * differ).astype(np.int64)
+            count = np.where(chosen, differ + 1 + spare, 0)
             offset = np.cumsum(count) - count
             inside = chosen[doc]
             # The high bits choose the band, all bits the group.  The sum hashes the band's counts.
             band = ((h[inside] >> np.uint64(32)) * count[doc[inside]].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-            total = np.zeros(int(count.sum()), dtype=np.uint64)
+            total, size = np.zeros(int(count.sum()), dtype=np.uint64), np.zeros(int(count.sum()), dtype=np.int64)
             at = offset[doc[inside]] + band
             # Shingles come in order of their hash, so each band's are together.
             new = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else np.zeros(0, np.int64)
             if len(new):
                 total[at[new]] = np.add.reduceat(mixed(h[inside]), new)
-            place = np.arange(len(total)) - np.repeat(offset, count)
-            salt = (np.repeat(cls, count) << 32 | place).astype(np.uint64)
+                size[at[new]] = np.diff(new, append=len(at))
+            owner = np.repeat(np.arange(len(part)), count)
+            place = np.arange(len(total)) - offset[owner]
+            salt = (cls[owner] << 32 | place).astype(np.uint64)
             total = mixed(total + mixed(salt + np.uint64(1))).view(np.int64)
+            # The fullest bands last, in an order that sets with equal bands share.
+            total = total[np.lexsort((place, size, owner))]
             for i in np.flatnonzero(chosen):
-                hashes[i].append(total[offset[i]:offset[i] + count[i]])
+                hashes[i].append(total[offset[i] + spare[i]:offset[i] + count[i]])
         bands_all += [np.concatenate(x) if x else np.zeros(0, np.int64) for x in hashes]
     return pd.DataFrame({"n": np.concatenate([*n_all, np.zeros(0, np.int64)]),
                          "key": np.concatenate([*key_all, np.zeros(0, np.int64)]), "bands": pd.Series(bands_all, dtype=object)})
@@ -258,7 +269,7 @@ def similar_groups(documents: DataFrame, *, words: int = WORDS, percent: int = P
 
     Documents link if their shared shingles are ``percent`` of all their
     shingles at least.  ``component_id`` is the smallest id that a chain of
-    links reaches.  ``percent`` is 70 at least.
+    links reaches.
     """
     exchange_rows(documents.sparkSession, TEXT_ROWS)
     documents = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text")
