@@ -28,8 +28,11 @@ def slices(texts, limit: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
 # Rows that a task exchanges with Python at a time: few if they hold texts, many if they hold numbers.
 TEXT_ROWS = 1_000
 NUMBER_ROWS = 4_000
+# Bytes that it exchanges at a time at most, but for a single longer row.
+EXCHANGE_BYTES = 2 << 20
 
 
 def exchange_rows(spark: SparkSession, rows: int) -> None:
     """Set how many rows the session's next jobs send to Python at a time; it stays so until set again."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", EXCHANGE_BYTES)

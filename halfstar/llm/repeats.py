@@ -6,15 +6,18 @@ earlier: in a document with a smaller id, or further up in the same one.
 Two strings of length 2m are equal if the ranks of their halves are, so ranks
 of ever longer strings come from pairs of ranks.  A rank here is a 64-bit hash,
 the same for equal strings wherever they lie.  Ranks of up to 32 bytes are
-doubled inside the tasks.  Spark then sorts (rank, place) rows twice:
+doubled inside the tasks.  Spark then sorts (rank, place) rows at growing lengths:
 
 1. At 32 bytes, for a thinned-out set of places: where some string of
    ``min_bytes`` has its lowest rank, as its copies then have at the same
    offset, and wherever the rank is very low.  Where all strings with their
    lowest rank at a place have the same bytes as those at another, they all
    repeat.  A very low rank that occurs once rules out every string that holds it.
-2. At ``min_bytes``, only for strings that are not ruled out and whose lowest
-   rank repeats among different bytes.  All but the first place of each rank repeat.
+2. At 64 bytes, only for places whose rank repeats among different bytes.  A
+   longer string around a place holds the 32 bytes after those of the place, or
+   the 32 before, so it can only repeat if one of these two pairs does.
+3. At ``min_bytes``, only for strings that are not ruled out by now.  All but
+   the first place of each rank repeat.
 
 Results for odd input: a null text counts as empty, and a null id as the
 smallest.  Fully equal rows count as one document and get the same result.
@@ -169,19 +172,52 @@ def _sparse_places(documents: DataFrame, min_bytes: int) -> DataFrame:
     return documents.mapInPandas(places, _ROW)
 
 
+def _doubled_places(documents: DataFrame, min_bytes: int) -> DataFrame:
+    """The rows of the second sort, from documents with the offsets ``open``.
+
+    Each has the rank of the 64 bytes that start (``after``) or end with the open place's 32.
+    """
+    def places(batches):
+        for text, batch in _by_slice(batches, min_bytes):
+            doc = np.repeat(np.arange(len(batch)), batch["open"].map(len))
+            at = text.begins[doc] + np.concatenate([*batch["open"], np.zeros(0, np.int64)]).astype(np.int64)
+            check = batch["__check"].to_numpy().astype(np.int64)[doc] << _OFFSET_BITS
+            for after, start in ((True, at), (False, at - RANKED)):
+                inside = (start >= text.begins[doc]) & (start + 2 * RANKED <= text.begins[doc] + text.sizes[doc])
+                rank = mixed(_paired(text.rank[start[inside]], text.rank[start[inside] + RANKED]))
+                yield pd.DataFrame({"rank": rank.view(np.int64), "__id": batch["__id"].to_numpy()[doc][inside],
+                                    "place": (check + at - text.begins[doc])[inside], "after": after})
+
+    return documents.mapInPandas(places, "rank long, __id long, place long, after boolean")
+
+
+def _twice(rows: DataFrame) -> DataFrame:
+    """Rows of the second sort whose rank occurs at another place, too."""
+    start = F.struct("__id", F.col("place") - F.when(F.col("after"), 0).otherwise(RANKED))
+    ranks = rows.groupBy("rank").agg(F.min(start).alias("first"), F.max(start).alias("last")).where("first < last")
+    return rows.join(ranks.select("rank"), "rank", "left_semi")
+
+
 def _dense_places(documents: DataFrame, min_bytes: int) -> DataFrame:
-    """The rows of the second sort, from documents with the offsets ``open`` and ``shared``."""
+    """The rows of the third sort, from documents with the offsets ``shared``, ``after`` and ``before``.
+
+    The last two have the places whose 64 bytes from there, or up to their end, repeat.
+    """
     def places(batches):
         for text, batch in _by_slice(batches, min_bytes):
             starts, low = text.lowest()
             once = np.zeros(len(text.rank) + 1, dtype=np.int64)
             once[text.very_low() + 1] = 1
-            wanted = np.zeros(len(text.rank), dtype=bool)
-            for begin, open_, shared in zip(text.begins, batch["open"], batch["shared"]):
-                wanted[begin + np.asarray(open_, dtype=np.int64)] = True
+            after, before = np.zeros((2, len(text.rank)), dtype=bool)
+            for begin, shared, right, left in zip(text.begins, batch["shared"], batch["after"], batch["before"]):
                 once[begin + np.asarray(shared, dtype=np.int64) + 1] = 0
+                after[begin + np.asarray(right, dtype=np.int64)] = True
+                before[begin + np.asarray(left, dtype=np.int64)] = True
             once = np.cumsum(once)
-            at = starts[wanted[low] & (once[starts + min_bytes - RANKED + 1] == once[starts])]
+            # A string that holds the 64 bytes on a side of its lowest rank repeats only if they do.
+            right, left = starts + min_bytes >= low + 2 * RANKED, starts <= low - RANKED
+            wanted = (after[low] | ~right) & (before[low] | ~left)
+            at = starts[wanted & (once[starts + min_bytes - RANKED + 1] == once[starts])]
             none = np.zeros(len(at), np.int64)
             yield _rows(text, batch, at, text.whole(at), none.view(np.uint64), none, none + min_bytes)
 
@@ -247,7 +283,7 @@ def _merged(ranges: np.ndarray) -> np.ndarray:
 def with_repeated_spans(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``documents`` with ``spans``: start and end byte offsets, in turn, of what occurs earlier; null if none.
 
-    ``min_bytes`` lies between 64 and 140.
+    ``min_bytes`` lies between 95 and 140.
     """
     exchange_rows(documents.sparkSession, NUMBER_ROWS)
     # Without repeated ids the checksum would only add to what is shuffled.
@@ -258,9 +294,13 @@ def with_repeated_spans(documents: DataFrame, *, min_bytes: int = MIN_BYTES) ->
     found = materialize(_reranked(_sparse_places(keyed.select("__id", "__check", "text"), min_bytes)))
     offset = F.col("place").bitwiseAND(_OFFSET)
 
-    # Both joins below need the documents dealt by the same keys with the same
+    # The joins below need the documents dealt by the same keys with the same
     # columns, so Spark shuffles the texts once.
-    still_open = _by_document(found, shared=offset, open=F.when(F.col("state") == OPEN, offset)).where(F.size("open") > 0)
+    still_open = _by_document(found, open=F.when(F.col("state") == OPEN, offset)).where(F.size("open") > 0)
+    twice = _twice(materialize(_doubled_places(keyed.join(still_open, ["__id", "__check"]), min_bytes)))
+    marks = found.select("__id", "place", F.lit(None).cast("boolean").alias("after")).unionByName(twice.drop("rank"))
+    still_open = (_by_document(marks, shared=F.when(F.col("after").isNull(), offset), after=F.when(F.col("after"), offset),
+                               before=F.when(~F.col("after"), offset)).where("size(after) + size(before) > 0"))
     again = _reranked(_dense_places(keyed.join(still_open, ["__id", "__check"]), min_bytes))
 
     before = F.shiftright("reach", 8).bitwiseAND(0xFF)
