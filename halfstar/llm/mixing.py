@@ -53,8 +53,9 @@ def source_targets(sized: DataFrame, *, weights=WEIGHTS, max_repeats: int = MAX_
                     F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
-def with_copies(documents: DataFrame, *, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """``documents`` with a struct ``mix``: size, source_size, target and copies.
+def with_copies(documents: DataFrame, *, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED,
+                into: str = "mix") -> DataFrame:
+    """``documents`` with a struct ``into``: size, source_size, target and copies.
 
     The running sum goes over documents by size, so that long and short ones
     are taken alike.  A source is cut into about the square root of its
@@ -83,15 +84,15 @@ def with_copies(documents: DataFrame, *, weights=WEIGHTS, max_repeats: int = MAX
     start = F.pmod(F.xxhash64("__source", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
     place = F.col("__before") + F.col("__at")
     copies = F.floor(place * rate + start) - F.floor((place - 1) * rate + start)
-    return placed.select(*[documents[c] for c in documents.columns if c != "mix"], F.struct(
+    return placed.select(*[documents[c] for c in documents.columns if c != into], F.struct(
         F.col("__size").alias("size"), F.col("__of.source_size").alias("source_size"),
-        F.col("__of.target").alias("target"), copies.alias("copies")).alias("mix"))
+        F.col("__of.target").alias("target"), copies.alias("copies")).alias(into))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns of ``documents``."""
-    return (with_copies(documents, **options).where("mix.copies > 0")
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
+    return (with_copies(documents, into="__mix", **options).where("__mix.copies > 0")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__mix.copies"))))
             .select(documents.columns))
 
 

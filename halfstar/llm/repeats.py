@@ -280,16 +280,13 @@ def _merged(ranges: np.ndarray) -> np.ndarray:
     return np.column_stack([start[new], end[np.concatenate([new[1:], [True]])]]).ravel()
 
 
-def with_repeated_spans(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``documents`` with ``spans``: start and end byte offsets, in turn, of what occurs earlier; null if none.
-
-    ``min_bytes`` lies between 95 and 140.
-    """
+def _with_ranges(documents: DataFrame, min_bytes: int) -> DataFrame:
+    """``documents`` with ``__ranges`` for ``_merged``: byte ranges of what occurs earlier; null if none."""
     exchange_rows(documents.sparkSession, NUMBER_ROWS)
     # Without repeated ids the checksum would only add to what is shuffled.
     unique = documents.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
     check = F.lit(0) if unique else F.crc32(F.coalesce("text", F.lit("")).cast("binary")).bitwiseAND(0x7FFFFFFF)
-    keyed = (documents.drop("spans").withColumn("__id", F.coalesce("doc_id", F.lit(_NO_ID)))
+    keyed = (documents.withColumn("__id", F.coalesce("doc_id", F.lit(_NO_ID)))
              .withColumn("__check", check.cast("int")))
     found = materialize(_reranked(_sparse_places(keyed.select("__id", "__check", "text"), min_bytes)))
     offset = F.col("place").bitwiseAND(_OFFSET)
@@ -306,14 +303,21 @@ def with_repeated_spans(documents: DataFrame, *, min_bytes: int = MIN_BYTES) ->
     before = F.shiftright("reach", 8).bitwiseAND(0xFF)
     length = before + F.col("reach").bitwiseAND(0xFF)
     ranges = _by_document(found.unionByName(again).where(F.col("state") == REPEATED),
-                          ranges=F.shiftleft(offset - before, 16).bitwiseOR(length))
+                          __ranges=F.shiftleft(offset - before, 16).bitwiseOR(length))
+
+    return keyed.join(ranges, ["__id", "__check"], "left").drop("__id", "__check")
 
+
+def with_repeated_spans(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``documents`` with ``spans``: start and end byte offsets, in turn, of what occurs earlier; null if none.
+
+    ``min_bytes`` lies between 95 and 140.
+    """
     @F.pandas_udf("array<long>")
     def merged(ranges: pd.Series) -> pd.Series:
-        return ranges.map(_merged)
+        return ranges.map(_merged, na_action="ignore")
 
-    spans = ranges.select("__id", "__check", merged("ranges").alias("spans"))
-    return keyed.join(spans, ["__id", "__check"], "left").drop("__id", "__check")
+    return _with_ranges(documents, min_bytes).withColumn("spans", merged("__ranges")).drop("__ranges")
 
 
 def without_spans(data: bytes, spans) -> bytes:
@@ -331,14 +335,15 @@ def without_repeats(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> Data
     there is such a column, follows the new text.
     """
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else without_spans(t.encode("utf-8", "replace"), s).decode("utf-8", "ignore")
-                          for t, s in zip(texts, spans)], dtype=object)
+    def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None else without_spans(t.encode("utf-8", "replace"), _merged(r)).decode("utf-8", "ignore")
+                          for t, r in zip(texts, ranges)], dtype=object)
 
-    out = with_repeated_spans(documents, min_bytes=min_bytes).withColumn("text", cut("text", "spans"))
-    out = out.where(F.col("spans").isNull() | (F.col("text") != ""))
+    # Ranges are merged where the text is cut: two exchanges with Python in one task take two workers.
+    out = _with_ranges(documents, min_bytes).withColumn("text", cut("text", "__ranges"))
+    out = out.where(F.col("__ranges").isNull() | (F.col("text") != ""))
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars"))
+        out = out.withColumn("n_chars", F.when(F.col("__ranges").isNull(), F.col("n_chars"))
                              .otherwise(F.length("text").cast(documents.schema["n_chars"].dataType)))
     return out.select(documents.columns)
 
@@ -348,13 +353,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    def digest(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def digest(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, own in zip(texts, spans):
+        for text, own in zip(texts, ranges.map(_merged, na_action="ignore")):
             data = (text or "").encode("utf-8", "replace")
             kept = without_spans(data, own)
             rows.append((len(data), len(data) - len(kept), 0 if own is None else len(own) // 2,
                          hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return with_repeated_spans(documents).select("doc_id", digest("text", "spans").alias("d")).select("doc_id", "d.*")
+    return _with_ranges(documents, MIN_BYTES).select("doc_id", digest("text", "__ranges").alias("d")).select("doc_id", "d.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import language, mixing, packing, quality, repeats, simhash, sketches, toxicity, urls, words
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, score double, spans string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, score double, spans string, mix string"
 
 
 def passages():
@@ -24,7 +24,7 @@ def passages():
 
 @pytest.fixture(scope="module")
 def documents(spark):
-    rows = [(i, t, "en", [None, "a", "b", "c"][i % 4], len(t or ""), 1, 0.5, "other") for i, t in enumerate(passages())]
+    rows = [(i, t, "en", [None, "a", "b", "c"][i % 4], len(t or ""), 1, 0.5, "other", "own") for i, t in enumerate(passages())]
     rows.append(rows[5])
     rows.append((None, *rows[7][1:]))
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
@@ -53,7 +53,7 @@ def test_repeated_passages_match_brute_force(spark):
 
 def test_repeats_with_odd_rows(spark, documents):
     kept = repeats.without_repeats(documents)
-    assert kept.columns == documents.columns
+    assert kept.columns == documents.columns and kept.where("spans = 'other'").count() == kept.count()
     # The equal rows count as one document; the null id comes first, so its twin loses its text.
     assert kept.where("doc_id = 5").count() == 2
     assert kept.where("doc_id is null").count() == 1 and kept.where("doc_id = 7").count() == 0
@@ -122,7 +122,7 @@ def test_mix_meets_targets(spark, documents):
     assert sum(r.target for r in result) == pytest.approx(sum(r["size"] for r in result))
     assert all(abs(r.taken - r.target) <= 50 and r.most <= 3 and r.target <= 3 * r["size"] for r in result)
     mixed = mixing.mixed_documents(documents)
-    assert mixed.columns == documents.columns and mixed.count() > 0
+    assert mixed.columns == documents.columns and mixed.where("mix = 'own'").count() == mixed.count() > 0
     assert mixing.mixed_documents(documents.limit(0)).count() == 0
 
 
