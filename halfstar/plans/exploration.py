@@ -23,7 +23,9 @@ from halfstar.functions.text import first_token, release_year, token_count
 from halfstar.operators.correlation import correlation_matrix, linear_trend, pearson, trend_band
 from halfstar.operators.histogram import grid_histogram, histogram
 from halfstar.operators.normality import normality_by_group as sw_by_group
+from halfstar.operators.median import exact_median
 from halfstar.operators.relational import broadcast_if_bounded, rated
+from halfstar.session import materialize
 
 HEAVY_USER_MIN_RATINGS = 101
 HISTOGRAM_USER_MIN_RATINGS = 100
@@ -68,10 +70,11 @@ def user_average_histogram(ratings: DataFrame, bins: int = 50,
 def group_mean_summary(ratings: DataFrame, min_ratings: int = HISTOGRAM_USER_MIN_RATINGS) -> DataFrame:
     """Unweighted mean and median of per-item and per-heavy-user means."""
     def summarise(means: DataFrame, label: str) -> DataFrame:
+        means = materialize(means)
         return means.agg(F.lit(label).alias("population"),
                          F.count("*").cast("bigint").alias("n_groups"),
                          F.avg("mean").alias("mean_of_means"),
-                         F.median("mean").cast("double").alias("median_of_means"))
+                         F.lit(exact_median(means, "mean")).cast("double").alias("median_of_means"))
     return summarise(item_means(ratings), "item").unionByName(
         summarise(user_means(ratings, min_ratings), "user"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.plans import deliveries, effects, evaluation, exploration, features, profiles, recommend, splits
+from halfstar.plans import backtest, deliveries, effects, evaluation, exploration, features, profiles, recommend, splits
 from halfstar.plans.features import FRAME_COLUMNS
 from halfstar.session import TableStore
 from halfstar.sources.deliveries import ingest_rating_lines as _ingest
@@ -338,6 +338,24 @@ def recommend_top_items(spark, tables_dir) -> DataFrame:
     return recommend.recommend_top_items(model, frame, a.ratings(), a.movies())
 
 
+def recommendation_backtest(spark, tables_dir) -> DataFrame:
+    """Check the top-ten lists against the five-star ratings of the feed."""
+    st = TableStore.fresh(spark, "recommend")
+    frame, _, _ = _frame(spark, tables_dir, st)
+    model = effects.fit_additive_effects(frame, 5.0, effects=[("item", "item_id"), ("user", "user_id")])
+    a = _archive(spark, tables_dir)
+    lists = st.write(recommend.recommend_top_items(model, frame, a.ratings(), a.movies()), "lists")
+    candidates = model.tables["item"].join(a.movies().select("item_id"), "item_id", "left_semi")
+    return backtest.recommendation_backtest(lists, candidates, a.ratings(), a.rating_feed())
+
+
+def similar_items(spark, tables_dir) -> DataFrame:
+    return recommend.similar_items(profiles.latest_ratings(_archive(spark, tables_dir).ratings()))
+
+
+yearly_backtest = _r(backtest.yearly_backtest)
+
+
 def approx_stratified_sample(spark, tables_dir) -> DataFrame:
     """Seeded Bernoulli 10% sample of rated rows, per rating-quartile stratum."""
     from halfstar.operators.relational import rated

@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.products import column_products
 from halfstar.operators.relational import broadcast_if_bounded
 from halfstar.plans.effects import AdditiveEffects
+from halfstar.session import materialize
 
 
 def recommend_top_items(model: AdditiveEffects, frame: DataFrame, ratings: DataFrame, movies: DataFrame,
@@ -46,3 +48,28 @@ def recommend_top_items(model: AdditiveEffects, frame: DataFrame, ratings: DataF
     return (picks.join(ranked, "g").join(user_b, "user_id", "left")
             .select("user_id", "rank", "item_id",
                     (F.lit(float(model.mu)) + F.col("b_i") + F.col("b_u")).alias("score")))
+
+
+def similar_items(latest: DataFrame, n: int = 10) -> DataFrame:
+    """For every movie, the ``n`` that the same users rated most alike.
+
+    ``latest`` has one rating per user and movie.  Two movies' similarity is the
+    cosine of their ratings' distances from each user's mean, where a movie has
+    0 for users who haven't rated it.  Movies that all their users rated with
+    their own mean have none.
+    """
+    means = latest.groupBy("user_id").agg(F.avg("rating").alias("mean"))
+    apart = materialize(latest.join(means, "user_id").select("user_id", "item_id", (F.col("rating") - F.col("mean")).alias("d")))
+    lengths = materialize(apart.groupBy("item_id").agg(F.sqrt(F.sum(F.col("d") * F.col("d"))).alias("length")).where("length > 0"))
+    pairs = column_products(apart.join(broadcast_if_bounded(lengths), "item_id", "left_semi"), "user_id", "item_id", "d")
+    for side in ("low", "high"):
+        pairs = pairs.join(broadcast_if_bounded(lengths.select(F.col("item_id").alias(side), F.col("length").alias(f"{side}_length"))), side)
+    cosine = F.col("product") / (F.col("low_length") * F.col("high_length"))
+    pairs = pairs.select("low", "high", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)).alias("similarity"), "n")
+    both = F.explode(F.array(F.struct(F.col("low").alias("item_id"), F.col("high").alias("similar_id")),
+                             F.struct(F.col("high").alias("item_id"), F.col("low").alias("similar_id"))))
+    # Sums in another order differ in their last digits, which must not decide a tie.
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc(F.round("similarity", 12)), "similar_id"))
+    return (pairs.select(both.alias("of"), "similarity", "n").select("of.*", "similarity", "n")
+            .withColumn("rank", rank).where(F.col("rank") <= n)
+            .select("item_id", "rank", "similar_id", "similarity", F.col("n").alias("n_common")))
