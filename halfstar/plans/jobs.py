@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from halfstar.plans import backtest, deliveries, effects, evaluation, exploration, features, profiles, recommend, splits
 from halfstar.plans.features import FRAME_COLUMNS
-from halfstar.session import TableStore
+from halfstar.session import TableStore, materialize
 from halfstar.sources.deliveries import ingest_rating_lines as _ingest
 from halfstar.sources.deliveries import parse_catalog_lines as _parse_catalog
 from halfstar.sources.tables import Archive
+from halfstar.versions import VersionedTables
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> Archive:
@@ -48,12 +49,10 @@ def ingest_rating_lines(spark, tables_dir, store: TableStore | None = None) -> D
 def upsert_catalog(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
     """Merge the catalog delivery into the store's catalog, or into ``movies`` the first time."""
     a = _archive(spark, tables_dir)
-    st = _store(spark, store, "catalog")
-    current = st.read("movies", a.movies().schema) if st.exists("movies") else a.movies()
-    merged, rejected = deliveries.upsert_catalog(current, a.catalog_lines())
-    st.write(rejected, "catalog_lines_quarantine")
-    # The merge reads the table that it replaces, so it is written aside first.
-    return st.write(st.write(merged, "movies_staging"), "movies")
+    tables = VersionedTables(_store(spark, store, "catalog"))
+    merged, rejected = deliveries.upsert_catalog(tables.read("movies") or a.movies(), a.catalog_lines())
+    tables.commit({"movies": merged, "catalog_lines_quarantine": rejected})
+    return tables.read("movies")
 
 
 def append_rating_delivery(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
@@ -74,6 +73,32 @@ def append_rating_delivery(spark, tables_dir, store: TableStore | None = None) -
     return staged
 
 
+def delivery_refresh(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    """Take in both deliveries, refit the effects and publish new top-ten lists.
+
+    The new ratings, the merged catalog, rejected lines, effects and lists
+    become current together.  What an earlier run has taken in isn't new.
+    """
+    a = _archive(spark, tables_dir)
+    tables = VersionedTables(_store(spark, store, "refresh"))
+    merged, rejected_lines = deliveries.upsert_catalog(tables.read("movies") or a.movies(), a.catalog_lines())
+    movies = materialize(merged)
+    archive, appended = a.ratings(), tables.read("ratings_appended")
+    if appended is not None:
+        archive = archive.unionByName(appended)
+    rows, rejected_ratings = deliveries.append_rating_delivery(a.rating_lines(), archive)
+    new = materialize(rows)
+    archive = archive.unionByName(new)
+    frame, _ = features.model_frame(features.development_rows(archive, movies))
+    frame = materialize(frame)
+    model = effects.fit_additive_effects(frame, 5.0, effects=[("item", "item_id"), ("user", "user_id")])
+    lists = (recommend.recommend_top_items(model, frame, archive, movies).join(movies.select("item_id", "title"), "item_id")
+             .select("user_id", "rank", "item_id", "title", "score"))
+    tables.commit({"movies": movies, "catalog_lines_quarantine": rejected_lines, "rating_lines_quarantine": rejected_ratings,
+                   "effects": model.to_long(), "lists": lists}, added={"ratings_appended": new})
+    return tables.read("lists")
+
+
 # --- exploration ---------------------------------------------------------------
 
 def _rm(fn):

@@ -4,20 +4,21 @@ The feed is delivered at least once: an event may come twice as identical
 rows, or again later with a later ``arrived_at``.  Processing is in two
 layers.
 
-Landing (``land_feed``) reads the feed as a stream and, per micro-batch,
-keeps the first delivery of each event (smallest ``arrived_at``) and drops
-events already landed by earlier batches.  Each batch writes its own
-``batch_id=<n>`` folder, partitioned by the rounded day of ``ts``, so a batch
-replayed after a failure rewrites only its own output, the landed table
-holds every event exactly once, and the check for earlier copies reads only
-the partitions of the days the batch touches.
-
-Downstream streams read the landed table as a file stream, so they see
-unique events in arrival order.  Their keyed state (per user and movie, per
-hour, per movie, per user-day) lives in Spark's state store; each batch
-appends the keys it changed, with the batch id, to a changelog, and the
-current table is the latest changelog row per key.  Restarting from the
-checkpoint resumes after the last committed batch.
+Landing (``land_feed``) reads the feed as a stream and keeps the first delivery
+of each event, the one with the smallest ``arrived_at``.  An earlier copy may
+come in a later batch.  So what is landed is a log of changes: a row of weight
+1 adds a copy, and one of weight -1 takes back the copy that it replaces.  The
+events are the same whatever the order and grouping in which copies come.  Each
+batch writes its own ``batch_id=<n>`` folder, so a batch replayed after a
+failure rewrites only its own output.
+
+Downstream streams read the log as a file stream and sum up weights, so they
+follow corrections.  Their keyed state (per hour, per movie, per user-day) lives
+in Spark's state store; each batch appends the keys it changed, with the batch
+id, to a changelog, and the current table is the latest changelog row per key.
+The table of current ratings and the effects are merged and replaced by
+version instead.  Restarting from the checkpoint resumes after the last
+committed batch.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ from pyspark.sql import types as T
 
 from halfstar.functions import calendar as cal
 from halfstar.operators.relational import broadcast_if_bounded
-from halfstar.session import TableStore, path_exists
+from halfstar.session import TableStore, materialize, path_exists
 from halfstar.sources.tables import FEED_SCHEMA, Archive, read_parquet_stream
+from halfstar.versions import VersionedTables
 
-LANDED_SCHEMA = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType()),
-                                                         T.StructField("day", T.DateType())])
+LANDED_SCHEMA = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("weight", T.IntegerType()),
+                                                         T.StructField("batch_id", T.LongType())])
 LATE_AFTER_SECONDS = 24 * 3600
 
 
@@ -55,24 +57,32 @@ class FeedPaths:
         return self.store.path(f"_checkpoints/{name}")
 
 
+# A copy's columns in the order that decides which copy of an event counts.
+_COPY = ["arrived_at", "ts", "user_id", "item_id", "rating"]
+
+
 def first_copies(batch: DataFrame) -> DataFrame:
     """The earliest delivery of each event in a batch."""
-    first = batch.groupBy("event_id").agg(
-        F.min(F.struct("arrived_at", "ts", "user_id", "item_id", "rating")).alias("e"))
+    first = batch.groupBy("event_id").agg(F.min(F.struct(*_COPY)).alias("e"))
     return first.select("event_id", "e.user_id", "e.item_id", "e.rating", "e.ts", "e.arrived_at")
 
 
 def _land_batch(landed: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = first_copies(batch).withColumn("day", cal.rounded_day("ts"))
+        new = batch.groupBy("event_id").agg(F.min(F.struct(*_COPY)).alias("new"))
         if path_exists(spark, landed):
-            # Copies of an event may disagree in anything but its id, so the
-            # check reads the ids of all earlier batches, and nothing else.
-            seen = (spark.read.schema(LANDED_SCHEMA).parquet(landed)
-                    .where(F.col("batch_id") < F.lit(batch_id)).select("event_id"))
-            new = new.join(seen, "event_id", "left_anti")
-        new.write.mode("overwrite").partitionBy("day").parquet(f"{landed}/batch_id={batch_id}")
+            # A copy only gives way to a smaller one, so of all that were added the smallest is current.
+            log = spark.read.schema(LANDED_SCHEMA).parquet(landed).where((F.col("batch_id") < batch_id) & (F.col("weight") == 1))
+            held = (log.join(new.select("event_id"), "event_id", "left_semi")
+                    .groupBy("event_id").agg(F.min(F.struct(*_COPY)).alias("held")))
+            new = new.join(held, "event_id", "left").where(F.col("held").isNull() | (F.col("new") < F.col("held")))
+        else:
+            new = new.withColumn("held", F.lit(None).cast(new.schema["new"].dataType))
+        changes = new.select("event_id", F.explode(F.array(F.struct(F.col("new").alias("e"), F.lit(1).alias("weight")),
+                                                           F.struct(F.col("held").alias("e"), F.lit(-1).alias("weight")))).alias("c"))
+        (changes.where("c.e is not null").select("event_id", "c.e.*", "c.weight").select(LANDED_SCHEMA.names[:-1])
+         .write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}"))
     return write
 
 
@@ -85,11 +95,18 @@ def land_feed(feed_stream: DataFrame, paths: FeedPaths) -> None:
 
 
 def landed_events(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(paths.landed).drop("batch_id", "day")
+    """The copy that counts of every event landed so far."""
+    return first_copies(spark.read.schema(LANDED_SCHEMA).parquet(paths.landed).where("weight = 1"))
 
 
 def landed_stream(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return spark.readStream.schema(LANDED_SCHEMA).parquet(paths.landed).drop("batch_id", "day")
+    """The log of landed copies, with the ``weight`` -1 for those that were replaced."""
+    return spark.readStream.schema(LANDED_SCHEMA).parquet(paths.landed).drop("batch_id")
+
+
+def weight_of(events: DataFrame):
+    """The weight of each row of a log, or 1 for plain events."""
+    return F.col("weight") if "weight" in events.columns else F.lit(1)
 
 
 def _changelog_sink(path: str, transform=None):
@@ -137,17 +154,40 @@ LATEST_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructFi
 
 
 def latest_rating_state(events: DataFrame) -> DataFrame:
-    """Current rating per (user, movie): largest ts, then largest event id."""
-    last = (events.where(F.col("rating").isNotNull()).groupBy("user_id", "item_id")
+    """Current rating per (user, movie): largest ts, then largest event id.
+
+    Copies of one event agree in all that this needs, so replaced copies don't matter.
+    """
+    last = (events.where(F.col("rating").isNotNull() & (weight_of(events) == 1)).groupBy("user_id", "item_id")
             .agg(F.max(F.struct("ts", "event_id", "rating")).alias("v")))
     return last.select("user_id", "item_id", F.col("v.rating").alias("rating"), F.col("v.ts").alias("ts"),
                        F.col("v.event_id").alias("event_id"))
 
 
+def _merge_sink(tables: VersionedTables, name: str, keys: list[str]):
+    """Replace a table's rows of the keys that a batch has, or add them."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        step = f"{name} {batch_id}"
+        if tables.has_step(step):
+            return
+        held = tables.read(name)
+        if held is not None:
+            batch = materialize(batch)
+            batch = held.join(batch.select(keys), keys, "left_anti").unionByName(batch)
+        tables.commit({name: batch}, step=step)
+    return write
+
+
 def stream_latest_rating(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Maintain a table with one current rating per user and movie."""
     _, paths = _pipeline(spark, tables_dir, store)
-    run_keyed_state(latest_rating_state(landed_stream(spark, paths)), paths, "current_ratings")
-    return current_rows(spark, paths.output("current_ratings"), ["user_id", "item_id"], LATEST_SCHEMA)
+    tables = VersionedTables(paths.store)
+    q = (latest_rating_state(landed_stream(spark, paths)).writeStream.outputMode("update")
+         .foreachBatch(_merge_sink(tables, "current_ratings", ["user_id", "item_id"]))
+         .option("checkpointLocation", paths.checkpoint("current_ratings")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    current = tables.read("current_ratings")
+    return current if current is not None else spark.createDataFrame([], LATEST_SCHEMA)
 
 
 HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
@@ -157,12 +197,15 @@ HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
 
 def hourly_state(events: DataFrame) -> DataFrame:
     late = (F.unix_micros("arrived_at") > (F.col("ts") + F.lit(LATE_AFTER_SECONDS)) * F.lit(1_000_000))
-    on_time = ~late
+    on_time, weight = ~late, weight_of(events)
+
+    def total(amount, where):
+        return F.sum(F.when(where, amount).otherwise(0))
+
     return (events.groupBy(cal.utc_hour_start("ts").alias("window_start"))
-            .agg(F.count(F.when(on_time, 1)).alias("n"),
-                 F.count(F.when(on_time & F.col("rating").isNotNull(), 1)).alias("n_rated"),
-                 F.sum(F.when(on_time, F.col("rating"))).alias("rating_sum"),
-                 F.count(F.when(late, 1)).alias("n_late")))
+            .agg(total(weight, on_time).alias("n"), total(weight, on_time & F.col("rating").isNotNull()).alias("n_rated"),
+                 total(F.col("rating") * weight, on_time & F.col("rating").isNotNull()).alias("rating_sum"),
+                 total(weight, late).alias("n_late")))
 
 
 def _late_events_sink(path: str):
@@ -173,7 +216,7 @@ def _late_events_sink(path: str):
 
 
 def stream_hourly_counts(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Hourly event-time counts and means; events over a day late go to a side table."""
+    """Hourly event-time counts and means; events over a day late go to a side table, with their weights."""
     _, paths = _pipeline(spark, tables_dir, store)
     events = landed_stream(spark, paths)
     side = (events.writeStream.foreachBatch(_late_events_sink(paths.output("late_events")))
@@ -181,7 +224,7 @@ def stream_hourly_counts(spark: SparkSession, tables_dir: str, store: TableStore
     side.awaitTermination()
     run_keyed_state(hourly_state(events), paths, "hourly")
     cur = current_rows(spark, paths.output("hourly"), ["window_start"], HOURLY_SCHEMA)
-    return cur.select("window_start", F.col("n").cast("bigint").alias("n"),
+    return cur.where("n + n_late > 0").select("window_start", F.col("n").cast("bigint").alias("n"),
                       F.col("n_rated").cast("bigint").alias("n_rated"),
                       F.try_divide(F.col("rating_sum"), F.col("n_rated").cast("double")).alias("mean_rating"),
                       F.col("n_late").cast("bigint").alias("n_late"))
@@ -195,9 +238,10 @@ ITEM_STATS_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()), T.Stru
 def stream_item_running_stats(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     archive, paths = _pipeline(spark, tables_dir, store)
     state = (landed_stream(spark, paths).where(F.col("rating").isNotNull()).groupBy("item_id")
-             .agg(F.count("*").alias("n"), F.sum("rating").alias("rating_sum"), F.max("ts").alias("last_ts")))
+             .agg(F.sum("weight").alias("n"), F.sum(F.col("rating") * F.col("weight")).alias("rating_sum"),
+                  F.max(F.when(F.col("weight") == 1, F.col("ts"))).alias("last_ts")))
     run_keyed_state(state, paths, "item_stats")
-    cur = current_rows(spark, paths.output("item_stats"), ["item_id"], ITEM_STATS_SCHEMA)
+    cur = current_rows(spark, paths.output("item_stats"), ["item_id"], ITEM_STATS_SCHEMA).where("n > 0")
     catalog = broadcast_if_bounded(archive.movies().select("item_id", F.lit(True).alias("in_catalog")))
     return cur.join(catalog, "item_id", "left").select(
         "item_id", F.col("n").cast("bigint").alias("n"), (F.col("rating_sum") / F.col("n")).alias("mean_rating"),
@@ -211,9 +255,9 @@ USER_DAY_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.Struct
 def stream_user_day_counts(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     _, paths = _pipeline(spark, tables_dir, store)
     state = (landed_stream(spark, paths).groupBy("user_id", cal.rounded_day("ts").alias("day"))
-             .agg(F.count("*").alias("n")))
+             .agg(F.sum("weight").alias("n")))
     run_keyed_state(state, paths, "user_day_counts")
-    return current_rows(spark, paths.output("user_day_counts"), ["user_id", "day"], USER_DAY_SCHEMA)
+    return current_rows(spark, paths.output("user_day_counts"), ["user_id", "day"], USER_DAY_SCHEMA).where("n > 0")
 
 
 def stream_effect_scoring(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -227,21 +271,20 @@ def stream_effect_scoring(spark: SparkSession, tables_dir: str, store: TableStor
     scored = model.predict(landed_stream(spark, paths), depth=2).select(
         "event_id", "user_id", "item_id", "prediction",
         (F.lit(float(stats.rating_mean)) + F.lit(float(stats.rating_sd)) * F.col("prediction"))
-        .alias("prediction_stars"))
+        .alias("prediction_stars"), "weight")
     q = (scored.writeStream.format("parquet").option("path", paths.output("scores"))
          .option("checkpointLocation", paths.checkpoint("scores")).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.schema(scored.schema).parquet(paths.output("scores"))
-
-
-PAIR_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
-                            T.StructField("rating_sum", T.DoubleType()), T.StructField("n", T.LongType())])
+    # A replaced copy's score was added once and taken back once.
+    scores = spark.read.schema(scored.schema).parquet(paths.output("scores"))
+    return scores.groupBy(scored.columns[:-1]).agg(F.sum("weight").alias("weight")).where("weight > 0").drop("weight")
 
 
 def pair_statistics(events: DataFrame) -> DataFrame:
     """Rating sum and count per (user, movie): sufficient for item and user effects."""
+    weight = weight_of(events)
     return (events.where(F.col("rating").isNotNull()).groupBy("user_id", "item_id")
-            .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("n")))
+            .agg(F.sum(F.col("rating") * weight).alias("rating_sum"), F.sum(weight).alias("n")))
 
 
 def effects_from_pairs(pairs: DataFrame, lam: float = 5.0) -> DataFrame:
@@ -249,18 +292,19 @@ def effects_from_pairs(pairs: DataFrame, lam: float = 5.0) -> DataFrame:
 
     b_i = sum(r - mu) / (n_i + lam) and b_u = sum(r - mu - b_i) / (n_u + lam)
     only need, per pair, the rating sum and count, so the effects can be
-    refreshed from the pair table at any time without rereading ratings.
+    refreshed from the pair table at any time without rereading ratings.  A
+    pair may have several rows, which add up.
     """
     g = pairs.agg(F.sum("rating_sum").alias("s"), F.sum("n").alias("n")).first()
     mu = g["s"] / g["n"]
     items = (pairs.groupBy("item_id").agg(F.sum("rating_sum").alias("s"), F.sum("n").alias("n"))
-             .select("item_id", ((F.col("s") - F.col("n") * F.lit(mu)) / (F.col("n") + F.lit(lam))).alias("b"),
+             .where("n > 0").select("item_id", ((F.col("s") - F.col("n") * F.lit(mu)) / (F.col("n") + F.lit(lam))).alias("b"),
                      "n"))
     lookup = broadcast_if_bounded(items.select("item_id", F.col("b").alias("b_i")))
     users = (pairs.join(lookup, "item_id")
              .groupBy("user_id").agg(F.sum(F.col("rating_sum") - F.col("n") * (F.lit(mu) + F.col("b_i"))).alias("s"),
                                      F.sum("n").alias("n"))
-             .select("user_id", (F.col("s") / (F.col("n") + F.lit(lam))).alias("b"), "n"))
+             .where("n > 0").select("user_id", (F.col("s") / (F.col("n") + F.lit(lam))).alias("b"), "n"))
     spark = pairs.sparkSession
     mean = spark.createDataFrame([("mean", None, float(mu), int(g["n"]))], "effect string, key string, b double, n bigint")
     return mean.unionByName(
@@ -271,12 +315,27 @@ def effects_from_pairs(pairs: DataFrame, lam: float = 5.0) -> DataFrame:
 
 
 def incremental_effect_refresh(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Item and user effects over archive plus feed, maintained from pair statistics."""
+    """Item and user effects over archive plus feed, current after every batch.
+
+    The archive is read once, for its pair statistics.  A batch adds those of
+    its own events, and the effects follow from all that are stored.  Both
+    become current together, so a repeated batch counts once.
+    """
     archive, paths = _pipeline(spark, tables_dir, store)
-    run_keyed_state(pair_statistics(landed_stream(spark, paths)), paths, "feed_pairs")
-    feed_pairs = current_rows(spark, paths.output("feed_pairs"), ["user_id", "item_id"], PAIR_SCHEMA)
-    base = pair_statistics(archive.ratings())
-    pairs = (base.unionByName(feed_pairs).groupBy("user_id", "item_id")
-             .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n").alias("n")))
-    pairs = paths.store.write(pairs, "pair_statistics")
-    return paths.store.write(effects_from_pairs(pairs), "effects")
+    tables = VersionedTables(paths.store)
+    if not tables.has_step("archive"):
+        pairs = materialize(pair_statistics(archive.ratings()))
+        tables.commit({"pair_statistics": pairs, "effects": effects_from_pairs(pairs)}, step="archive")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        step = f"effects {batch_id}"
+        if tables.has_step(step):
+            return
+        changed = materialize(pair_statistics(batch))
+        pairs = tables.read("pair_statistics").unionByName(changed)
+        tables.commit({"effects": effects_from_pairs(pairs)}, added={"pair_statistics": changed}, step=step)
+
+    q = (landed_stream(spark, paths).writeStream.foreachBatch(refresh)
+         .option("checkpointLocation", paths.checkpoint("effects")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return tables.read("effects")
