@@ -1,6 +1,9 @@
 """The feed streams survive a stop and restart without loss or duplicates."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
+import pytest
 
 from halfstar.session import TableStore
 from halfstar.sources.tables import FEED_SCHEMA, read_parquet_stream
@@ -44,3 +47,31 @@ def test_landing_after_restart_equals_one_pass(spark, tmp_path):
     restarted = feed.current_rows(spark, paths.output("hourly"), ["window_start"], feed.HOURLY_SCHEMA)
     fresh = feed.hourly_state(one_pass)
     assert restarted.exceptAll(fresh).count() == 0 and fresh.exceptAll(restarted).count() == 0
+
+
+def _write_feed(spark, folder, rows):
+    schema = "event_id long, user_id long, item_id long, rating double, ts long, arrived_at timestamp"
+    out = spark.createDataFrame([(*r[:5], dt.datetime.fromtimestamp(r[5], dt.timezone.utc)) for r in rows], schema)
+    out.coalesce(1).write.mode("append").parquet(f"{folder}/rating_feed.parquet")
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_feed", "stream_latest_rating", "stream_hourly_counts",
+                                  "stream_item_running_stats", "stream_user_day_counts", "incremental_effect_refresh"])
+def test_order_of_copies_does_not_matter(spark, tmp_path, name):
+    # Made-up ratings and events; the earlier copy of event 1 is on time, the later one a day late.
+    day = 86_400
+    early = [(1, 7, 10, 4.0, 100, 200), (2, 7, 11, 3.0, 300, 400), (3, 8, 10, None, 500, 600), (5, 9, 12, 2.5, 900, 950)]
+    late = [(1, 7, 10, 4.0, 100, 200 + 2 * day), (2, 7, 11, 3.0, 300, 500), (3, 8, 10, None, 500, 600), (4, 8, 10, 1.0, 800, 900)]
+    ratings = spark.createDataFrame([(7, 10, 5.0, 1), (8, 11, 2.0, 2), (8, 11, 2.0, 2)], "user_id long, item_id long, rating double, ts long")
+    movies = spark.createDataFrame([(10, "A (1990)", "X"), (11, "B (1991)", "Y")], "item_id long, title string, genres string")
+    results = []
+    for label, batches in {"early first": [early, late], "late first": [late, early], "at once": [late + early]}.items():
+        folder = str(tmp_path / label.replace(" ", "-"))
+        ratings.write.parquet(f"{folder}/ratings.parquet")
+        movies.write.parquet(f"{folder}/movies.parquet")
+        store = TableStore(spark, f"{folder}/store")
+        for rows in batches:
+            _write_feed(spark, folder, rows)
+            found = getattr(feed, name)(spark, folder, store).collect()
+        results.append(sorted(map(str, found)))
+    assert results[0] == results[1] == results[2] != []
