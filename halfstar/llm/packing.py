@@ -35,11 +35,17 @@ _STRETCHES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 def byte_pair_encoding(definition: str) -> tiktoken.Encoding:
     """A fast encoder with the ids of a byte-level tokenizer's JSON definition.
 
-    Strings that look like special tokens are ordinary text.  Ids must follow
-    the order of the merges, as they do in files of this kind.
+    A text is cut at the definition's added tokens first, which have ids of
+    their own.  Ids must follow the order of the merges, as they do in files of
+    this kind.  A definition that cuts texts in another way is an error.
     """
-    model = json.loads(definition)["model"]
-    special = {t["content"] for t in json.loads(definition).get("added_tokens", [])}
+    rules = json.loads(definition)
+    model, cut = rules["model"], rules.get("pre_tokenizer") or {}
+    added = rules.get("added_tokens") or []
+    if (rules.get("normalizer") or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or not cut.get("use_regex", True)
+            or any(t.get(x) for t in added for x in ("single_word", "lstrip", "rstrip"))):
+        raise ValueError("the tokenizer does not cut texts the way this encoder does")
+    special = {t["content"]: t["id"] for t in added}
     # Files write a byte as a printable character: itself, or the next one from U+0100 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -48,7 +54,7 @@ def byte_pair_encoding(definition: str) -> tiktoken.Encoding:
     merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
     if merged != sorted(merged):
         raise ValueError("the tokenizer's ids do not follow the order of its merges")
-    return tiktoken.Encoding("documents", pat_str=_STRETCHES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("documents", pat_str=_STRETCHES, mergeable_ranks=ranks, special_tokens=special)
 
 
 @functools.lru_cache(maxsize=1)
@@ -58,7 +64,7 @@ def _encoding(definition: str) -> tiktoken.Encoding:
 
 def token_bytes(encoding: tiktoken.Encoding, text: str) -> bytes:
     """The text's token ids as unsigned 32-bit numbers."""
-    return array("I", encoding.encode_ordinary(text)).tobytes()
+    return array("I", encoding.encode(text, allowed_special="all")).tobytes()
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:

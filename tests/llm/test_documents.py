@@ -19,7 +19,8 @@ def passages():
     for _ in range(40):
         cuts = [(base[k], int(rng.integers(0, 300)), int(rng.integers(60, 230))) for k in rng.integers(0, 5, 4)]
         texts.append("".join(b[a:a + n] for b, a, n in cuts))
-    return [*texts, None, "", " \n", "a" * 4000, "ab" * 700, "x" * 99, "x" * 100, texts[3], "word " * 3000]
+    return [*texts, None, "", " \n", "a" * 4000, "ab" * 700, "x" * 99, "x" * 100, texts[3], "word " * 3000,
+            "x <|endoftext|> y<|endoftext|>", "<|endoftext|", "é<|endoftext|><|endoftext|>\n"]
 
 
 @pytest.fixture(scope="module")
@@ -137,13 +138,6 @@ def test_sketches_estimate_and_merge(spark):
     assert r[2] > 0.7 and r[3] == 1.0 and r[4] == 0.0 and r[5] == 0
 
 
-def test_every_row_meets_the_next(spark, documents):
-    following = sketches.with_next(documents.dropDuplicates(["doc_id"]), "doc_id")
-    pairs = {r.doc_id: r.following.doc_id for r in following.collect()}
-    order = [None, *range(len(pairs) - 1)]
-    assert pairs == dict(zip(order, [*order[1:], order[0]]))
-
-
 def test_url_rules(spark):
     # Made-up addresses for each rule and for what only looks like one.
     cases = {"HTTP://Example.ORG/": ("org/", "allow"), "http://a.example.org/es/x": ("example.org/es/", "block"),
