@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.products import column_products
 from halfstar.operators.relational import BROADCAST_MAX_ROWS, null_safe_join
 from halfstar.session import materialize
 
@@ -34,6 +35,8 @@ DEPTH_NAMES = ["mean", "+item", "+bin", "+user", "+frequency", "+genre"]
 # Conjugate-gradient iterations without the error bound halving before the
 # joint fit stops.
 STALL_ITERATIONS = 25
+# Keys of the effects other than users' for which the joint fit solves a dense system.
+MAX_DENSE_KEYS = 6_000
 # Effects whose key space does not grow with added users.
 BOUNDED_EFFECTS = {"item", "bin", "frequency", "genre"}
 
@@ -291,3 +294,68 @@ def backfit_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
         model.tables[n] = vec.where(F.col("effect") == n).select(
             F.col("key").cast(schema_types[k]).alias(k), "b", F.col("n").cast("bigint").alias("n"))
     return model, iterations
+
+
+def joint_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z", max_keys: int = MAX_DENSE_KEYS) -> AdditiveEffects:
+    """The effects that ``backfit_effects`` describes, solved directly.
+
+    Given all other effects, a user's effect is (sum of residuals) / (n + lam).
+    Putting this into the normal equations removes the users, whose number
+    grows with the data, and leaves a system of the catalog's size: one unknown
+    for each movie, time bin, daily count and genre string.  Spark sums up its
+    coefficients.  They are the rows that two keys share, less the products of
+    their shares in each user's rows.  The system is solved in one place.  With
+    more than ``max_keys`` keys the iterative fit takes over.
+
+    ``lam`` is positive.
+    """
+    import numpy as np
+
+    others = [(n, k) for n, k in EFFECTS if n != "user"]
+    spark = frame.sparkSession
+    stats = frame.agg(F.avg(y).alias("mu"), F.count("*").alias("n")).first()
+    mu, total = stats["mu"], stats["n"]
+    rows = frame.select("user_id", *[F.col(k).cast("string").alias(n) for n, k in others],
+                        (F.col(y) - F.lit(mu).cast("double")).alias("r"))
+    keys = rows.select(F.explode(F.array(*[F.struct(F.lit(n).alias("effect"), F.col(n).alias("key")) for n, _ in others])).alias("e"), "r")
+    keys = keys.groupBy("e.effect", "e.key").agg(F.count("*").alias("n"), F.sum("r").alias("s")).limit(max_keys + 1).collect()
+    if len(keys) > max_keys:
+        return backfit_effects(frame, lam, y)[0]
+    keys.sort(key=lambda k: (k["effect"], k["key"] is None, k["key"]))
+    places = spark.createDataFrame([(k["effect"], k["key"], i) for i, k in enumerate(keys)], "effect string, key string, i int")
+    for n, _ in others:
+        own = places.where(F.col("effect") == n).select(F.col("key").alias(n), F.col("i").alias(f"i_{n}"))
+        rows = null_safe_join(rows, F.broadcast(own), [n], "left")
+    at = [F.col(f"i_{n}") for n, _ in others]
+    rows = materialize(rows.groupBy("user_id", *[f"i_{n}" for n, _ in others]).agg(F.count("*").alias("c"), F.sum("r").alias("r")))
+
+    users = rows.groupBy("user_id").agg(F.sum("c").alias("n"), F.sum("r").alias("s"))
+    shares = materialize(rows.select("user_id", F.explode(F.array(*at)).alias("i"), "c").groupBy("user_id", "i")
+                         .agg(F.sum("c").alias("c")).join(users, "user_id")
+                         .withColumn("share", F.col("c") / F.sqrt(F.col("n") + F.lit(float(lam)))))
+    pairs = F.array(*[F.struct(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+                      for j, a in enumerate(at) for b in at[j + 1:]])
+    together = rows.select(F.explode(pairs).alias("p"), F.col("c").cast("double").alias("v")).select("p.low", "p.high", "v")
+    less = column_products(shares, "user_id", "i", "share").select("low", "high", (-F.col("product")).alias("v"))
+    cells = together.groupBy("low", "high").agg(F.sum("v").alias("v")).unionByName(less).groupBy("low", "high").agg(F.sum("v").alias("v")).toArrow()
+    own = shares.groupBy("i").agg(F.sum(F.col("share") * F.col("share")).alias("squares"),
+                                  F.sum(F.col("c") * F.col("s") / (F.col("n") + F.lit(float(lam)))).alias("taken")).toArrow()
+    system = np.zeros((len(keys), len(keys)))
+    low, high, value = (cells[c].to_numpy() for c in ("low", "high", "v"))
+    system[low, high] = system[high, low] = value
+    system[np.diag_indices(len(keys))] = [k["n"] + lam for k in keys]
+    right = np.array([k["s"] for k in keys], dtype=float)
+    system[own["i"].to_numpy(), own["i"].to_numpy()] -= own["squares"].to_numpy()
+    right[own["i"].to_numpy()] -= own["taken"].to_numpy()
+    b = np.linalg.solve(system, right)
+
+    model = AdditiveEffects(mu=mu, n=total, lam=lam, y=y)
+    found = spark.createDataFrame([(i, k["effect"], k["key"], float(v), k["n"]) for i, (k, v) in enumerate(zip(keys, b))],
+                                  "i int, effect string, key string, b double, n bigint")
+    types = {f.name: f.dataType for f in frame.schema.fields}
+    for n, k in others:
+        model.tables[n] = found.where(F.col("effect") == n).select(F.col("key").cast(types[k]).alias(k), "b", "n")
+    known = shares.join(F.broadcast(found.select("i", "b")), "i").groupBy("user_id", "n", "s").agg(F.sum(F.col("c") * F.col("b")).alias("rest"))
+    # Every row has one key of each effect, so its effects are summed up over all of them.
+    model.tables["user"] = materialize(known.select("user_id", ((F.col("s") - F.col("rest")) / (F.col("n") + F.lit(float(lam)))).alias("b"), "n"))
+    return model

@@ -413,11 +413,9 @@ def render_analysis_tables(spark, tables_dir, store: TableStore | None = None) -
 
 
 def backfit_effects(spark, tables_dir) -> DataFrame:
-    """Exact penalised additive effects (lambda 5) by backfitting to convergence."""
-    st = TableStore.fresh(spark, "backfit")
-    frame, _, _ = _frame(spark, tables_dir, st)
-    model, _ = effects.backfit_effects(frame, 5.0)
-    return model.to_long()
+    """The exact minimiser of the squared error with penalty 5 on all effects."""
+    frame, _, _ = _frame(spark, tables_dir, TableStore.fresh(spark, "backfit"))
+    return effects.joint_effects(frame, 5.0).to_long()
 
 
 def _feed_events(spark, tables_dir, frame) -> DataFrame:

@@ -62,12 +62,13 @@ def test_null_keys_form_their_own_group(spark):
 
 
 
-def test_backfit_matches_direct_solve(spark):
+@pytest.mark.parametrize("fit", ["joint_effects", "backfit_effects"])
+def test_joint_fit_matches_dense_solve(spark, fit):
     """The joint fit equals a dense solve of the normal equations on the smallest archive."""
     import numpy as np
 
-    from halfstar.plans import features
-    from halfstar.plans.effects import EFFECTS, backfit_effects
+    from halfstar.plans import effects, features
+    from halfstar.plans.effects import EFFECTS
     from halfstar.session import materialize
     from halfstar.sources.tables import Archive
 
@@ -84,7 +85,7 @@ def test_backfit_matches_direct_solve(spark):
         x[:, j] = pdf[key].isna().to_numpy() if v is None else (pdf[key] == v).to_numpy()
     y = pdf["rating_z"].to_numpy() - pdf["rating_z"].mean()
     exact = np.linalg.solve(x.T @ x + 5 * np.eye(len(columns)), x.T @ y)
-    model, _ = backfit_effects(frame, 5.0)
+    model = effects.joint_effects(frame, 5.0) if fit == "joint_effects" else effects.backfit_effects(frame, 5.0)[0]
     got = {(name, r[key]): r["b"] for name, key in EFFECTS for r in model.tables[name].collect()}
     assert max(abs(got[(name, v)] - b) for (name, _, v), b in zip(columns, exact)) < 1e-6
 
