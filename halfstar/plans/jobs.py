@@ -453,6 +453,42 @@ def boosted_residual_model(spark, tables_dir) -> DataFrame:
                          stars("base").alias("additive_prediction"), stars("boosted").alias("boosted_prediction"))
 
 
+# 2009-03-01 00:00 UTC: feed ratings before it teach the blend, later ones are predicted.
+BLEND_FROM = 1_235_865_600
+
+
+def blended_predictions(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    """Predict the later feed ratings by a blend of three models that the earlier ones weigh.
+
+    The models are the item and user effects, a factor model and boosted trees,
+    all fitted on the archive.  The store gets the weights and every
+    prediction's RMSE.
+    """
+    from halfstar.plans import learners
+    st = _store(spark, store, "blend")
+    frame, stats, _ = _frame(spark, tables_dir, st)
+    movies = _archive(spark, tables_dir).movies()
+    model = effects.fit_additive_effects(frame, 5.0)
+    events = materialize(_feed_events(spark, tables_dir, frame))
+    pair = effects.fit_additive_effects(frame, 5.0, effects=learners.ITEM_USER)
+
+    def stars(z):
+        return F.lit(float(stats.rating_mean)) + F.lit(float(stats.rating_sd)) * F.col(z)
+
+    additive = pair.predict(events, out="z").select("event_id", "ts", "rating", stars("z").alias("additive"))
+    factor = learners.factor_model_predictions(frame, events, pair, stats.rating_mean, stats.rating_sd)
+    boosted = learners.boosted_residual_model(
+        frame, features.delivery_features(events, movies, stats, id_cols=["event_id"]), model, movies)
+    rows = materialize(additive.join(factor.withColumnRenamed("prediction", "factor"), "event_id")
+                       .join(boosted.select("event_id", stars("boosted").alias("boosted")), "event_id"))
+    weights = learners.blend_weights(rows.where(F.col("ts") < BLEND_FROM), "additive", ["factor", "boosted"])
+    st.write(spark.createDataFrame(list(weights.items()), "term string, weight double"), "blend_weights")
+    found = st.write(rows.where(F.col("ts") >= BLEND_FROM).withColumn("blend", learners.blended("additive", weights))
+                     .select("event_id", "rating", "additive", "factor", "boosted", "blend"), "blended_predictions")
+    st.write(found.agg(*[effects.rmse_all("rating", c).alias(c) for c in ("additive", "factor", "boosted", "blend")]), "blend_rmse")
+    return found
+
+
 def item_time_drift_report(spark, tables_dir) -> DataFrame:
     """Mean rating per movie and 70-day bin, with its gap to the movie's overall mean.
 
