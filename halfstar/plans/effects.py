@@ -191,6 +191,16 @@ def shrunk_group_effect(df: DataFrame, keys: list[str], lam: float, value: str =
                                  F.count("*").cast("bigint").alias("n"))
 
 
+def user_genre_effects(model: AdditiveEffects, frame: DataFrame, lam: float = 5.0) -> DataFrame:
+    """(user_id, genre, b, n): what the effects leave of a user's ratings, per genre word.
+
+    A rating counts fully for each distinct word of its movie.
+    """
+    words = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda w: w != ""))
+    rows = residuals(model, frame).select("user_id", "r", F.explode(words).alias("genre"))
+    return shrunk_group_effect(rows, ["user_id", "genre"], lam)
+
+
 def backfit_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
                     effects: list[tuple[str, str]] | None = None, tol: float = 1e-7,
                     max_iter: int = 1000, progress=None) -> tuple[AdditiveEffects, int]:

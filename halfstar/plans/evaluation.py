@@ -10,12 +10,15 @@ penalty.  The number of scans does not grow with the grid.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.relational import broadcast_if_bounded
 from halfstar.plans.effects import DEPTH_NAMES, AdditiveEffects, depth_rmse, rmse_scored
 from halfstar.plans.profiles import first_deliveries
+from halfstar.session import materialize
 
 
 def lambda_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) -> list[float]:
@@ -120,6 +123,38 @@ def validation_rmse(model: AdditiveEffects, features: DataFrame) -> DataFrame:
                       F.count("*").cast("bigint").alias("n_total"))
 
 
+def effect_gains(model: AdditiveEffects, features: DataFrame, fitted: DataFrame) -> DataFrame:
+    """How much each effect lowers the squared error on new ratings, with a 95% confidence interval.
+
+    ``fitted`` holds the ratings that the model was fitted on; hold-out rows
+    equal to one of them don't count, nor do rows without a prediction.  A
+    user's ratings aren't independent, so the standard error comes from sums per
+    user.
+    """
+    new = features.join(fitted.select("user_id", "item_id", "rating", "ts"), ["user_id", "item_id", "rating", "ts"], "left_anti")
+    scored = model.predict(new).where(F.col("prediction").isNotNull())
+    depths = range(len(model.effects) + 1)
+    errors = [F.col("rating_z") - model.prediction(d) for d in depths]
+    users = materialize(scored.groupBy("user_id").agg(
+        F.count("*").alias("n"), *[F.sum(e * e).alias(f"q{d}") for d, e in enumerate(errors)]))
+    total = users.agg(F.count("*").alias("users"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                      *[F.sum(f"q{d}").alias(f"q{d}") for d in depths]).first()
+    steps = []
+    for d, (name, _) in enumerate(model.effects, 1):
+        known = total["n"] > 0 and total[f"q{d}"] is not None
+        gain = (total[f"q{d - 1}"] - total[f"q{d}"]) / total["n"] if known else None
+        apart = F.col(f"q{d - 1}") - F.col(f"q{d}") - F.col("n") * F.lit(gain).cast("double")
+        spread = F.sqrt(F.sum(apart * apart) * (total["users"] / (total["users"] - 1))) / total["n"] if total["users"] > 1 else F.lit(None)
+        steps.append(F.struct(
+            F.lit(d).alias("step"), F.lit(name).alias("effect"), F.lit(total["n"]).cast("bigint").alias("n"),
+            F.lit(total["users"]).cast("bigint").alias("n_users"),
+            *[F.lit(math.sqrt(total[f"q{k}"] / total["n"]) if known else None).cast("double").alias(c)
+              for k, c in ((d - 1, "rmse_before"), (d, "rmse_after"))],
+            F.lit(gain).cast("double").alias("gain"), spread.cast("double").alias("se")))
+    return (users.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+            .withColumn("low", F.col("gain") - 1.96 * F.col("se")).withColumn("high", F.col("gain") + 1.96 * F.col("se")))
+
+
 def comparison_ledger(model0: AdditiveEffects, model5: AdditiveEffects, test: DataFrame,
                       validation: DataFrame) -> DataFrame:
     """The 12-step RMSE ledger of the end-to-end comparison."""

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.plans import backtest, deliveries, effects, evaluation, exploration, features, profiles, recommend, splits
+from halfstar.plans import (backtest, deliveries, effects, erasure, evaluation, exploration, features, history, profiles,
+                            recommend, splits)
 from halfstar.plans.features import FRAME_COLUMNS
 from halfstar.session import TableStore, materialize
 from halfstar.sources.deliveries import ingest_rating_lines as _ingest
@@ -99,6 +100,25 @@ def delivery_refresh(spark, tables_dir, store: TableStore | None = None) -> Data
     return tables.read("lists")
 
 
+def forget_users(spark, tables_dir, user_ids=(13, 9999999), store: TableStore | None = None) -> DataFrame:
+    """Delete all rows of the users and refit the effects without them.
+
+    The tables without these rows, the new effects and the report become current
+    together, so a stopped deletion can simply be run again.
+    """
+    a = _archive(spark, tables_dir)
+    tables = VersionedTables(_store(spark, store, "forget"))
+    own, lines = erasure.of_users(user_ids), erasure.line_of_users(user_ids)
+    affected = {"ratings": (tables.read("ratings") or a.ratings(), own),
+                "rating_feed": (tables.read("rating_feed") or a.rating_feed(), own),
+                "rating_lines": (tables.read("rating_lines") or a.rating_lines(), lines)}
+    left = {name: rows.where(~gone) for name, (rows, gone) in affected.items()}
+    frame, _ = features.model_frame(features.development_rows(left["ratings"], a.movies()))
+    model = effects.fit_additive_effects(materialize(frame), 5.0)
+    tables.commit({**left, "effects_lambda_5": model.to_long(), "removal_report": erasure.removal_report(affected)})
+    return tables.read("removal_report")
+
+
 # --- exploration ---------------------------------------------------------------
 
 def _rm(fn):
@@ -253,10 +273,10 @@ def rmse_by_model_depth(spark, tables_dir) -> DataFrame:
     return evaluation.training_depth_rmse(m0, m5, frame, stats.rating_sd)
 
 
-def _holdout_from_lines(spark, tables_dir, calendar, stats) -> DataFrame:
+def _holdout_from_lines(spark, tables_dir, calendar, stats, id_cols=("line_no",)) -> DataFrame:
     a = _archive(spark, tables_dir)
     lines = _ingest(a.rating_lines()).valid
-    return features.holdout_features(lines, a.movies(), calendar, stats, id_cols=["line_no"])
+    return features.holdout_features(lines, a.movies(), calendar, stats, id_cols=list(id_cols))
 
 
 def holdout_features(spark, tables_dir) -> DataFrame:
@@ -271,6 +291,22 @@ def validation_rmse(spark, tables_dir) -> DataFrame:
     return evaluation.validation_rmse(model, _holdout_from_lines(spark, tables_dir, calendar, stats))
 
 
+def effect_gain_test(spark, tables_dir) -> DataFrame:
+    model, frame, stats, _ = _fit(spark, tables_dir, 5.0)
+    calendar = frame.select("day", "bin").distinct()
+    return evaluation.effect_gains(model, _holdout_from_lines(spark, tables_dir, calendar, stats, ["ts"]), frame)
+
+
+def user_genre_effects(spark, tables_dir) -> DataFrame:
+    model, frame, _, _ = _fit(spark, tables_dir, 5.0)
+    return effects.user_genre_effects(model, frame)
+
+
+def point_in_time_features(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    rows = history.point_in_time_features(_archive(spark, tables_dir).ratings())
+    return _store(spark, store, "history").write(rows, "point_in_time_features")
+
+
 def _sweep_inputs(spark, tables_dir):
     st = TableStore.fresh(spark, "sweep")
     frame, stats, _ = _frame(spark, tables_dir, st)
