@@ -1,13 +1,14 @@
 """Language identification with Kneser-Ney character models.
 
 Each language gets an interpolated Kneser-Ney model of character trigrams,
-counted over all its training texts.  The trigrams of all languages lie in one
-sorted array of hashes beside a matrix of log probabilities.  A text gets the
-language whose model gives the lowest cross-entropy per character.
+counted over all its training texts.  Its probabilities lie in sorted arrays, one
+each for trigrams, pairs and characters, beside their 64-bit keys.  A text gets
+the language whose model gives the lowest cross-entropy per character.
 
-Characters are hashed to 7 bits (ASCII letters stay apart), so a model never
-holds more than 2**21 trigrams, whatever the corpus.  Anything that is not a
-letter counts as a blank, and runs of blanks as one.
+Letters of every script stay apart: three code points fill 63 bits, so a key
+stands for one trigram only.  A model grows with the distinct trigrams of its
+language, not with the number of texts.  Anything that is not a letter counts as
+a blank, and runs of blanks as one.
 
 Results for odd input: null texts and texts without a letter are ``und`` with
 score 0.  Ties go to the first language in code-point order.  Without training
@@ -28,23 +29,20 @@ from halfstar.llm.batches import TEXT_ROWS, exchange_rows, slices
 from halfstar.llm.labels import remainder
 
 UNKNOWN = "und"
-CLASS_BITS = 7
-CLASSES = 1 << CLASS_BITS
+# Bits of a code point.
+BITS = 21
+ONE, TWO = (1 << BITS) - 1, (1 << 2 * BITS) - 1
 DISCOUNT = 0.75
-# Languages whose counts a task holds before it passes them on.
-HELD_LANGUAGES = 16
+# Distinct trigrams that a task counts before it passes them on.
+HELD_TRIGRAMS = 1 << 20
 # Share of a language's own texts that the threshold accepts.
 ACCEPTED_SHARE = 0.995
 
 
 @functools.cache
-def _classes() -> np.ndarray:
-    """The class of every code point: 0 for a blank, 1 to 26 for a to z, the rest hashed."""
-    letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
-    code = np.arange(0x110000)
-    table = np.where(letter, 27 + code * 2654435761 % 4294967296 // 65536 % (CLASSES - 27), 0)
-    table[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    return table.astype(np.int64)
+def _letters() -> np.ndarray:
+    """Every code point that is a letter as itself, all others as 0."""
+    return np.fromiter((c if chr(c).isalpha() else 0 for c in range(0x110000)), np.int64, 0x110000)
 
 
 def trigrams(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -55,34 +53,41 @@ def trigrams(texts) -> tuple[np.ndarray, np.ndarray]:
     parts = [f"\n{t.lower()}\n" for t in texts]
     code = np.frombuffer("".join(parts).encode("utf-32-le", "replace"), dtype="<u4")
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    c = _classes()[code]
+    c = _letters()[code]
     keep = c > 0
     keep[1:] |= c[:-1] > 0
     keep[(np.cumsum(sizes) - sizes)] = True
     c, doc = c[keep], np.repeat(np.arange(len(parts)), sizes)[keep]
     whole = doc[2:] == doc[:-2]
-    gram = (c[:-2] << (2 * CLASS_BITS)) | (c[1:-1] << CLASS_BITS) | c[2:]
+    gram = (c[:-2] << (2 * BITS)) | (c[1:-1] << BITS) | c[2:]
     return gram[whole], np.bincount(doc[2:][whole], minlength=len(parts))
 
 
+def _summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, rising, and the sum of ``n`` for each; without ``n``, how often each occurs."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, n, len(distinct)).astype(np.int64)
+
+
 def trigram_counts(documents: DataFrame) -> DataFrame:
     """(lang, gram, n) over all rows with a language, summed in each task before the shuffle."""
     def count(batches):
-        held: dict[str, np.ndarray] = {}
+        held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
         def rows():
-            for lang, table in held.items():
-                gram = np.flatnonzero(table)
-                yield pd.DataFrame({"lang": lang, "gram": gram, "n": table[gram]})
+            for lang, (gram, n) in held.items():
+                yield pd.DataFrame({"lang": lang, "gram": gram, "n": n})
             held.clear()
 
         for batch in batches:
             for lang, own in batch.groupby("lang"):
                 for _, part in slices(own["text"]):
-                    if lang not in held and len(held) == HELD_LANGUAGES:
+                    counted = _summed(trigrams(part)[0])
+                    if lang in held:
+                        counted = _summed(*[np.concatenate(pair) for pair in zip(held[lang], counted)])
+                    held[lang] = counted
+                    if sum(len(gram) for gram, _ in held.values()) > HELD_TRIGRAMS:
                         yield from rows()
-                    n = np.bincount(trigrams(part)[0], minlength=CLASSES ** 3)
-                    held[lang] = held[lang] + n if lang in held else n
         yield from rows()
 
     known = documents.where(F.col("lang").isNotNull()).select("lang", "text")
@@ -90,50 +95,81 @@ def trigram_counts(documents: DataFrame) -> DataFrame:
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
-def kneser_ney(counts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probabilities of the ``wanted`` trigrams, and of every trigram's shorter form.
+@dataclass
+class SortedLogs:
+    """Log values beside their rising keys."""
 
-    ``counts`` has one cell for each trigram.  The second result is, for an
-    unseen trigram, the part that depends on its first two characters, and the
-    part that depends on its last two.
-    """
-    c = counts.reshape(CLASSES, CLASSES, CLASSES)
-    before = (c > 0).sum(axis=0)  # characters seen before each pair
-    uni = (before > 0).sum(axis=0) + 1 / CLASSES
-    p1 = uni / uni.sum()
-    total2 = before.sum(axis=1, keepdims=True)
-    types2 = (before > 0).sum(axis=1, keepdims=True)
-    p2 = np.where(total2 > 0, (np.maximum(before - DISCOUNT, 0) + DISCOUNT * types2 * p1) / np.maximum(total2, 1), p1)
-    total3 = c.sum(axis=2)
-    types3 = (c > 0).sum(axis=2)
-    rest = np.where(total3 > 0, DISCOUNT * types3 / np.maximum(total3, 1), 1.0)
-    u, v, w = wanted >> (2 * CLASS_BITS), wanted >> CLASS_BITS & (CLASSES - 1), wanted & (CLASSES - 1)
-    seen = np.maximum(counts[wanted] - DISCOUNT, 0) / np.maximum(total3[u, v], 1)
-    return np.log(seen + rest[u, v] * p2[v, w]), np.stack([np.log(rest).ravel(), np.log(p2).ravel()])
+    keys: np.ndarray
+    logs: np.ndarray
+
+    def get(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each wanted key, 0 if there is none, and whether there is one."""
+        if not len(self.keys):
+            return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found = self.keys[at] == wanted
+        return np.where(found, self.logs[at], 0.0), found
+
+
+@dataclass
+class KneserNey:
+    """One language's probabilities, and the weights of shorter contexts for what it hasn't seen."""
+
+    trigrams: SortedLogs
+    pairs: SortedLogs
+    characters: SortedLogs
+    after_two: SortedLogs
+    after_one: SortedLogs
+    unseen: float
+
+    @classmethod
+    def fit(cls, gram: np.ndarray, n: np.ndarray, alphabet: int) -> KneserNey:
+        """The model of distinct, rising trigrams and their counts; ``alphabet`` is the number of possible characters."""
+        pair, before = _summed(gram & TWO)  # how many characters come before each pair
+        char, kinds = _summed(pair & ONE)
+        blank = DISCOUNT * len(char) / max(kinds.sum(), 1) / alphabet
+        p1 = np.maximum(kinds - DISCOUNT, 0) / max(kinds.sum(), 1) + blank
+
+        def level(keys, counts, context, shorter):
+            """Probabilities of ``keys`` within their contexts, and each context's weight of the shorter form."""
+            known, total = _summed(context, counts)
+            rest = DISCOUNT * _summed(context)[1] / total
+            at = np.searchsorted(known, context)
+            return np.maximum(counts - DISCOUNT, 0) / total[at] + rest[at] * shorter, SortedLogs(known, np.log(rest))
+
+        p2, after_one = level(pair, before, pair >> BITS, p1[np.searchsorted(char, pair & ONE)])
+        p3, after_two = level(gram, n, gram >> BITS, p2[np.searchsorted(pair, gram & TWO)])
+        return cls(SortedLogs(gram, np.log(p3)), SortedLogs(pair, np.log(p2)), SortedLogs(char, np.log(p1)),
+                   after_two, after_one, float(np.log(blank)) if len(char) else -float(np.log(alphabet)))
+
+    def log_probabilities(self, gram: np.ndarray) -> np.ndarray:
+        """The log probability of each trigram's last character after its first two."""
+        out, found = self.trigrams.get(gram)
+        rare = np.flatnonzero(~found)
+        pair, known_pair = self.pairs.get(gram[rare] & TWO)
+        char, known_char = self.characters.get(gram[rare] & ONE)
+        single = self.after_one.get(gram[rare] >> BITS & ONE)[0] + np.where(known_char, char, self.unseen)
+        out[rare] = self.after_two.get(gram[rare] >> BITS)[0] + np.where(known_pair, pair, single)
+        return out
 
 
 @dataclass
 class LanguageModel:
-    """Sorted trigram hashes with a column of log probabilities for each language."""
+    """The models of all languages, and the entropy up to which each accepts a text."""
 
     languages: list[str]
-    grams: np.ndarray
-    logs: np.ndarray
-    shorter: np.ndarray
+    models: list[KneserNey]
     sharpness: float = 8.0
     limits: np.ndarray | None = None
 
     def entropies(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of each text under each language, and the texts' trigram numbers."""
         gram, sizes = trigrams(texts)
-        at = np.minimum(np.searchsorted(self.grams, gram), len(self.grams) - 1)
-        unseen = np.flatnonzero(self.grams[at] != gram)
+        distinct, place = np.unique(gram, return_inverse=True)
         doc = np.repeat(np.arange(len(sizes)), sizes)
         out = np.empty((len(sizes), len(self.languages)))
-        for k in range(len(self.languages)):
-            p = self.logs[k][at]
-            g = gram[unseen]
-            p[unseen] = self.shorter[k, 0][g >> CLASS_BITS] + self.shorter[k, 1][g & (CLASSES ** 2 - 1)]
+        for k, model in enumerate(self.models):
+            p = model.log_probabilities(distinct)[place]
             out[:, k] = -np.bincount(doc, p, len(sizes)) / np.maximum(sizes, 1)
         return out, sizes
 
@@ -172,20 +208,12 @@ class LanguageModel:
 def fit_language(documents: DataFrame) -> LanguageModel:
     """Models of all languages in (text, lang) rows, with rejection limits taken from all of these texts."""
     exchange_rows(documents.sparkSession, TEXT_ROWS)
-    counts = trigram_counts(documents).toPandas()
-    languages = sorted(counts["lang"].unique())
-    if not languages:
-        return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros((0, 2, 0)))
-    grams = np.unique(counts["gram"].to_numpy())
-    logs, shorter = [], []
-    for lang in languages:
-        own = counts[counts["lang"] == lang]
-        table = np.zeros(CLASSES ** 3, dtype=np.int64)
-        table[own["gram"].to_numpy()] = own["n"].to_numpy()
-        p, s = kneser_ney(table, grams)
-        logs.append(p.astype(np.float32))
-        shorter.append(s.astype(np.float32))
-    model = LanguageModel(languages, grams, np.stack(logs), np.stack(shorter))
+    counts = trigram_counts(documents).toPandas().sort_values(["lang", "gram"])
+    alphabet = len(np.unique(counts["gram"].to_numpy() & ONE)) + 1
+    own = {lang: KneserNey.fit(c["gram"].to_numpy(), c["n"].to_numpy(), alphabet) for lang, c in counts.groupby("lang")}
+    model = LanguageModel(list(own), list(own.values()))
+    if not own:
+        return model
     model.limits = rejection_limits(documents, model)
     return model
 

@@ -234,3 +234,55 @@ def test_rare_language_has_a_rejection_limit(spark):
         own = judged.loc[[x == lang for _, _, x in rows], "entropy"]
         assert limit == pytest.approx(own.quantile(language.ACCEPTED_SHARE, interpolation="higher"), rel=1e-3)
     assert not model.judge(["kato zzzz qqqq hundo wwww"])["accepted"][0]
+
+
+def test_character_model_matches_plain_counts():
+    """Kneser-Ney probabilities equal the formula over plain dictionaries, and sum to 1."""
+    texts = ["жил был кот", "Кот, кот!", "海 山海 山", "a"]
+    gram, _ = language.trigrams(texts)
+    chars = [(int(g) >> 42, int(g) >> 21 & language.ONE, int(g) & language.ONE) for g in gram]
+    alphabet = sorted({w for _, _, w in chars})
+    size, d = len(alphabet) + 1, language.DISCOUNT
+    pairs = {(v, w) for _, v, w in chars}
+    before = {p: len({u for u, *rest in chars if tuple(rest) == p}) for p in pairs}
+
+    def p1(w):
+        return (max(sum(x == w for _, x in pairs) - d, 0) + d * len(alphabet) / size) / len(pairs)
+
+    def p2(v, w):
+        own = {x: n for (y, x), n in before.items() if y == v}
+        return (max(own.get(w, 0) - d, 0) + d * len(own) * p1(w)) / sum(own.values()) if own else p1(w)
+
+    def p3(u, v, w):
+        own = [x for a, b, x in chars if (a, b) == (u, v)]
+        return (max(own.count(w) - d, 0) + d * len(set(own)) * p2(v, w)) / len(own) if own else p2(v, w)
+
+    model = language.KneserNey.fit(*language._summed(gram), size)
+    unknown = ord("q")
+    for u, v in [*{c[:2] for c in chars}, (unknown, ord("о")), (unknown, unknown)]:
+        keys = np.array([u << 42 | v << 21 | w for w in [*alphabet, unknown]])
+        got = np.exp(model.log_probabilities(keys))
+        assert got == pytest.approx([p3(u, v, w) for w in [*alphabet, unknown]]) and got.sum() == pytest.approx(1)
+
+
+def test_many_languages_in_many_scripts(spark):
+    # Made-up languages: each has its own few letters, and neighbours share most of them.
+    starts = [0x61, 0x430, 0x5D0, 0x4E00, 0xAC00]
+    letters = [[chr(start + 2 * k + j) for j in range(6)] for start in starts for k in range(8)]
+
+    def text(k, seed):
+        rng = np.random.default_rng(seed)
+        return " ".join("".join(rng.choice(letters[k], 5)) for _ in range(40))
+
+    rows = [(text(k, 100 * k + i), f"l{k:02}") for k in range(40) for i in range(12)]
+    model = language.fit_language(spark.createDataFrame([*rows, (None, "l00"), ("abc", None)], "text string, lang string"))
+    judged = model.judge([text(k, 5000 + k) for k in range(40)])
+    assert judged["lang"].tolist() == [f"l{k:02}" for k in range(40)]
+
+
+def test_languages_without_rows(spark):
+    empty = spark.createDataFrame([], "text string, lang string")
+    judged = language.fit_language(empty).judge(["abc", None])
+    assert judged["lang"].tolist() == ["und", "und"] and judged["score"].tolist() == [0.0, 0.0]
+    wordless = language.fit_language(spark.createDataFrame([("12", "en"), (None, "en")], "text string, lang string"))
+    assert set(wordless.judge(["abc", None])["lang"]) == {"und"}
