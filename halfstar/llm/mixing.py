@@ -54,15 +54,17 @@ def source_targets(sized: DataFrame, *, weights=WEIGHTS, max_repeats: int = MAX_
 
 
 def with_copies(documents: DataFrame, *, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED,
-                into: str = "mix") -> DataFrame:
+                into: str = "mix", size: Column | None = None) -> DataFrame:
     """``documents`` with a struct ``into``: size, source_size, target and copies.
 
+    ``size`` is each document's number of words, counted from ``text`` by default.
+
     The running sum goes over documents by size, so that long and short ones
     are taken alike.  A source is cut into about the square root of its
     documents' number of pieces.  One table has the pieces' counts, so neither
     a piece nor the table of a source that holds most rows gets large.
     """
-    sized = documents.withColumn("__size", word_count(F.col("text")))
+    sized = documents.withColumn("__size", word_count(F.col("text")) if size is None else size)
     targets = materialize(source_targets(sized.select("source", F.col("__size").alias("size")),
                                          weights=weights, max_repeats=max_repeats))
     targets = targets.withColumnRenamed("source", "__source")
@@ -98,7 +100,9 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
-    return with_copies(documents).select(
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    # Stored once, so that the texts are read a single time.
+    sized = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("words")))
+    return with_copies(sized, size=F.col("words")).select(
         "doc_id", "mix.size", "mix.source_size", "mix.target",
         (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
