@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GENRE_SEPARATOR = "|"
+# Stands in the catalog for a movie without genres.
+NO_GENRE = "(genre unknown)"
 
 
 def _col(c) -> Column:
@@ -24,6 +26,11 @@ def first_token(genres) -> Column:
     return F.substring_index(_col(genres), GENRE_SEPARATOR, 1)
 
 
+def genre_words(genres) -> Column:
+    """The distinct words between ``|``, as written; empty ones are left out."""
+    return F.array_distinct(F.filter(F.split(_col(genres), r"\|"), lambda w: w != ""))
+
+
 def release_year(title) -> Column:
     """Characters 5th-last to 2nd-last as a year when they are ASCII digits.
 

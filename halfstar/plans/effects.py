@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.text import genre_words
 from halfstar.operators.products import column_products
 from halfstar.operators.relational import BROADCAST_MAX_ROWS, null_safe_join
 from halfstar.session import materialize
@@ -196,8 +197,7 @@ def user_genre_effects(model: AdditiveEffects, frame: DataFrame, lam: float = 5.
 
     A rating counts fully for each distinct word of its movie.
     """
-    words = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda w: w != ""))
-    rows = residuals(model, frame).select("user_id", "r", F.explode(words).alias("genre"))
+    rows = residuals(model, frame).select("user_id", "r", F.explode(genre_words("genres")).alias("genre"))
     return shrunk_group_effect(rows, ["user_id", "genre"], lam)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.plans import (backtest, deliveries, effects, erasure, evaluation, exploration, features, history, profiles,
-                            recommend, splits)
+                            recommend, segments, splits)
 from halfstar.plans.features import FRAME_COLUMNS
 from halfstar.session import TableStore, materialize
 from halfstar.sources.deliveries import ingest_rating_lines as _ingest
@@ -399,6 +399,23 @@ def recommend_top_items(spark, tables_dir) -> DataFrame:
     return recommend.recommend_top_items(model, frame, a.ratings(), a.movies())
 
 
+def user_genre_menus(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
+    """Write each user's start page: the best unrated movies of their three favourite genres."""
+    model, frame, _, st = _fit(spark, tables_dir, 5.0, store)
+    tastes = effects.user_genre_effects(model, frame)
+    scores = effects.fit_additive_effects(frame, 5.0, effects=[("item", "item_id"), ("user", "user_id")])
+    a = _archive(spark, tables_dir)
+    return st.write(recommend.genre_menus(scores, tastes, a.ratings(), a.movies()), "menus")
+
+
+def taste_segments(spark, tables_dir, k: int = 8, seed: int = 1, store: TableStore | None = None) -> DataFrame:
+    """Group users by the genres they rate; the segments' sizes and centres go to the table ``segments``."""
+    a, st = _archive(spark, tables_dir), _store(spark, store, "segments")
+    members, centres = segments.taste_segments(a.ratings(), a.movies(), k=k, seed=seed)
+    st.write(centres, "segments")
+    return members
+
+
 def recommendation_backtest(spark, tables_dir) -> DataFrame:
     """Check the top-ten lists against the five-star ratings of the feed."""
     st = TableStore.fresh(spark, "recommend")

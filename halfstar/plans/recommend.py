@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.text import NO_GENRE, genre_words
 from halfstar.operators.products import column_products
 from halfstar.operators.relational import broadcast_if_bounded
 from halfstar.plans.effects import AdditiveEffects
@@ -50,6 +51,45 @@ def recommend_top_items(model: AdditiveEffects, frame: DataFrame, ratings: DataF
                     (F.lit(float(model.mu)) + F.col("b_i") + F.col("b_u")).alias("score")))
 
 
+def genre_menus(model: AdditiveEffects, tastes: DataFrame, ratings: DataFrame, movies: DataFrame,
+                menus: int = 3, n: int = 10) -> DataFrame:
+    """The best unrated movies of each user's favourite genres.
+
+    ``model`` has item and user effects; ``tastes`` has each user's effect ``b``
+    per genre word.  A genre of which a user has rated every movie gives no menu,
+    and the next best takes its place.  Each genre has one ranking for all users,
+    so a user's movies follow from the ranks of those already rated: an array
+    that the catalog bounds.
+    """
+    def rounded(column):
+        # Sums in another order differ in their last digits, which must not decide a tie.
+        return F.desc(F.round(column, 9))
+
+    listed = movies.select("item_id", F.explode(genre_words("genres")).alias("genre")).where(F.col("genre") != NO_GENRE)
+    place = F.row_number().over(Window.partitionBy("genre").orderBy(rounded("b"), "item_id"))
+    ranked = materialize(listed.distinct().join(model.tables["item"].select("item_id", "b"), "item_id")
+                         .withColumn("place", place))
+    sizes = ranked.groupBy("genre").agg(F.count("*").alias("size"))
+    rated = (ratings.select("user_id", "item_id").distinct()
+             .join(broadcast_if_bounded(ranked.select("item_id", "genre", "place")), "item_id")
+             .groupBy("user_id", "genre").agg(F.array_sort(F.collect_list("place")).alias("rated")))
+    left = F.col("size") - F.coalesce(F.size("rated"), F.lit(0))
+    menu = F.row_number().over(Window.partitionBy("user_id").orderBy(rounded("b"), "genre"))
+    chosen = (tastes.join(broadcast_if_bounded(sizes), "genre").join(rated, ["user_id", "genre"], "left")
+              .withColumn("left", left).where(F.col("left") > 0)
+              .withColumn("menu", menu).where(F.col("menu") <= menus))
+    # How many unrated movies stand before each rated one; the k-th unrated one comes after those with fewer than k.
+    before = F.filter(F.transform("rated", lambda place, i: place - i - 1), lambda unrated: unrated < n)
+    slots = chosen.select("user_id", "menu", "genre", F.coalesce(before, F.array().cast("array<int>")).alias("before"),
+                          F.explode(F.sequence(F.lit(1), F.least(F.lit(n), F.col("left")).cast("int"))).alias("k"))
+    picks = slots.withColumn("place", F.col("k") + F.size(F.filter("before", lambda unrated: unrated < F.col("k"))))
+    user_effects = model.tables["user"].select("user_id", F.col("b").alias("b_user"))
+    score = F.lit(model.mu).cast("double") + F.col("b") + F.col("b_user")
+    rank = F.row_number().over(Window.partitionBy("user_id", "menu").orderBy(rounded("score"), "item_id"))
+    return (picks.join(broadcast_if_bounded(ranked), ["genre", "place"]).join(user_effects, "user_id")
+            .withColumn("score", score).select("user_id", "menu", "genre", rank.alias("rank"), "item_id", "score"))
+
+
 def similar_items(latest: DataFrame, n: int = 10) -> DataFrame:
     """For every movie, the ``n`` that the same users rated most alike.
 
