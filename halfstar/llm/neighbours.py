@@ -1,10 +1,11 @@
 """Approximate nearest neighbours with robust-pruned graphs.
 
-Vectors are dealt into shards of a few thousand.  Each shard gets a directed
+Vectors are dealt into shards of up to 32,768.  Each shard gets a directed
 graph: a greedy search for a new vector proposes neighbours, and pruning keeps
 one only if no kept neighbour is clearly closer to it, so that edges point in
 different directions.  A query runs a beam search in every shard, and the best
-finds of all shards are ranked by their exact cosine.
+finds of all shards are ranked by their exact cosine.  Each shard goes to one
+task, and the queries stream past it.
 
 Equal vectors take one place in a graph, which lists their smallest ids; that
 is all that a result can need of them.
@@ -16,6 +17,8 @@ only meet others of their length.  Ties go to the smaller id.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,10 +26,16 @@ from pyspark.sql import functions as F
 
 from halfstar.session import materialize
 
-SHARD_VECTORS = 4096
-QUERY_BLOCK = 4096
+# Bounds of a shard: building its graph takes a task about half a minute, and its components take 128 MB.
+SHARD_VECTORS = 1 << 15
+SHARD_COMPONENTS = 1 << 24
 DEGREE = 24
+# Finds that a search keeps while it builds a graph, and while it answers a query.
 BEAM = 64
+QUERY_BEAM = 384
+# A search starts from the nearest ``STARTS`` of the first ``ENTRIES`` vectors.
+ENTRIES = 512
+STARTS = 8
 # How much closer to a kept neighbour a candidate must be to be left out.
 SLACK = 1.2
 NEAREST = 5
@@ -40,6 +49,7 @@ class NeighbourGraph:
     def __init__(self, unit: np.ndarray, edges: np.ndarray | None = None):
         self.unit = unit
         self.edges = edges
+        self.linked = len(unit)  # vectors that have their edges
         if edges is None:
             self._build()
 
@@ -52,11 +62,13 @@ class NeighbourGraph:
         n = len(rows)
         every = np.arange(n)[:, None]
         place = np.full((n, beam), -1)
-        place[:, 0] = 0
+        near = np.argsort(-(rows @ self.unit[:min(self.linked, ENTRIES)].T), axis=1, kind="stable")[:, :STARTS]
+        place[:, :near.shape[1]] = near
         far = self._distance(rows, place)
         done = place < 0
         seen = np.zeros((n, len(self.unit) + 1), dtype=bool)  # the last column is for -1
-        seen[:, [0, -1]] = True
+        seen[every, place] = True
+        seen[:, -1] = True
         while True:
             at = np.where(done, np.inf, far).argmin(axis=1)
             going = ~done[np.arange(n), at]
@@ -98,6 +110,7 @@ class NeighbourGraph:
         start = 1
         while start < n:
             new = np.arange(start, min(n, start + min(start, _BATCH)))
+            self.linked = start
             found, _ = self.search(self.unit[new])
             self.edges[new] = self._pruned(new, found)
             # The new vectors' neighbours point back, and are pruned again.
@@ -113,6 +126,7 @@ class NeighbourGraph:
                 back[np.repeat(np.arange(len(t)), c), step] = source[np.repeat(f, c) + step]
                 self.edges[t] = self._pruned(t, np.concatenate([self.edges[t], back], axis=1))
             start = new[-1] + 1
+        self.linked = n
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -134,7 +148,8 @@ def graph_index(vectors: DataFrame, *, nearest: int = NEAREST) -> DataFrame:
     first = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     places = materialize(vectors.withColumn("n", first).where(F.col("n") <= nearest + 1)
                          .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
-    shards = -(-places.count() // SHARD_VECTORS) or 1
+    size = places.agg(F.count("*").alias("vectors"), F.sum(F.size("vector")).alias("components")).first()
+    shards = max(1, -(-size["vectors"] // SHARD_VECTORS), -(-(size["components"] or 0) // SHARD_COMPONENTS))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("first", ignore_index=True)
@@ -152,51 +167,65 @@ def graph_index(vectors: DataFrame, *, nearest: int = NEAREST) -> DataFrame:
         build, "shard int, width int, vectors binary, ids binary, edges binary")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, nearest: int = NEAREST) -> DataFrame:
+class _Shard:
+    """A stored shard, ready for queries."""
+
+    def __init__(self, width: int, vectors: bytes, ids: bytes, edges: bytes):
+        self.vectors = np.frombuffer(vectors, "<f8").reshape(-1, width)
+        self.ids = np.frombuffer(ids, "<i8").reshape(len(self.vectors), -1)
+        self.norms = np.linalg.norm(self.vectors, axis=1)
+        self.graph = NeighbourGraph(_unit(self.vectors), np.frombuffer(edges, "<i4").reshape(len(self.vectors), -1))
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, nearest: int, beam: int) -> pd.DataFrame:
+        """The best ``nearest`` finds of each query by exact cosine."""
+        place = self.graph.search(_unit(queries), beam)[0][:, :2 * nearest + 1]
+        score = (np.einsum("qd,qmd->qm", queries, self.vectors[place])
+                 / (np.linalg.norm(queries, axis=1)[:, None] * self.norms[place]))
+        query, column = np.nonzero(place >= 0)
+        copies = self.ids.shape[1]
+        found = pd.DataFrame({"query_id": np.repeat(query_ids[query], copies),
+                              "vec_id": self.ids[place[query, column]].ravel(),
+                              "score": np.repeat(score[query, column], copies)})
+        found = found[(found["vec_id"] != _NO_ID) & (found["vec_id"] != found["query_id"])]
+        return (found.sort_values(["score", "vec_id"], ascending=[False, True])
+                .groupby("query_id", sort=False).head(nearest))
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, nearest: int = NEAREST,
+                       beam: int = QUERY_BEAM) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``nearest`` finds for every query, itself left out.
 
-    ``vectors`` and ``queries`` have vec_id and embedding.  Every block of
-    queries meets every shard, and each such pair is a task's group of its own.
+    ``vectors`` and ``queries`` have vec_id and embedding.  A task reads a shard
+    and then, a batch at a time, all queries of its vectors' length.  A wider
+    ``beam`` finds more of the nearest vectors and takes longer.
     """
     def usable(table):
         return (table.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
                 .where(F.col("vec_id").isNotNull() & _usable(F.col("vector"))))
 
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard = None
+        for batch in batches:
+            # A shard comes before its queries, so each stretch of queries belongs to the last shard read.
+            stored = batch["edges"].notna().to_numpy()
+            for _, part in batch.groupby(np.cumsum(stored), sort=True):
+                first = part.iloc[0]
+                if first["edges"] is not None:
+                    shard = _Shard(first["width"], first["vectors"], first["ids"], first["edges"])
+                    part = part.iloc[1:]
+                for at in range(0, len(part), _BATCH):
+                    some = part.iloc[at:at + _BATCH]
+                    yield shard.nearest(some["vec_id"].to_numpy(dtype=np.int64), np.stack(some["vector"].to_list()),
+                                        nearest, beam)
+
     index = materialize(graph_index(usable(vectors), nearest=nearest))
-    asked = usable(queries)
-    blocks = -(-asked.count() // QUERY_BLOCK) or 1
-    shards = index.select("shard", "width").toDF("shard", "width")
-
-    def search(asked: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(shard):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        own = shard.iloc[0]
-        x = np.frombuffer(own["vectors"], "<f8").reshape(-1, own["width"])
-        ids = np.frombuffer(own["ids"], "<i8").reshape(len(x), -1)
-        graph = NeighbourGraph(_unit(x), np.frombuffer(own["edges"], "<i4").reshape(len(x), -1).astype(np.int64))
-        norms = np.linalg.norm(x, axis=1)
-        parts = []
-        for at in range(0, len(asked), _BATCH):
-            some = asked.iloc[at:at + _BATCH]
-            q = np.stack(some["vector"].to_list())
-            place = graph.search(_unit(q))[0][:, :2 * nearest + 1]
-            score = np.einsum("qd,qmd->qm", q, x[place]) / (np.linalg.norm(q, axis=1)[:, None] * norms[place])
-            query, column = np.nonzero(place >= 0)
-            found = pd.DataFrame({
-                "query_id": np.repeat(some["vec_id"].to_numpy()[query], ids.shape[1]),
-                "vec_id": ids[place[query, column]].ravel(),
-                "score": np.repeat(score[query, column], ids.shape[1])})
-            found = found[(found["vec_id"] != _NO_ID) & (found["vec_id"] != found["query_id"])]
-            parts.append(found.sort_values(["score", "vec_id"], ascending=[False, True])
-                         .groupby("query_id", sort=False).head(nearest))
-        return pd.concat(parts)
-
-    asked = (asked.withColumn("width", F.size("vector"))
-             .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).join(shards, "width"))
-    tables = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    keys = ["shard", "width", "block"]
-    found = asked.groupBy(keys).cogroup(tables.groupBy(keys)).applyInPandas(
-        search, "query_id long, vec_id long, score double")
+    shards = index.select("shard", "width")
+    asked = usable(queries).withColumn("width", F.size("vector")).join(shards, "width")
+    # An id of 0, not null, keeps the column a whole number in pandas.
+    rows = index.withColumn("vec_id", F.lit(0).cast("long")).unionByName(asked, allowMissingColumns=True)
+    found = (rows.repartition(max(1, shards.count()), "shard", "width")
+             .sortWithinPartitions("shard", "width", F.col("edges").isNull())
+             .mapInPandas(search, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.distinct().withColumn("rank", rank).where(F.col("rank") <= nearest)
             .select("query_id", "rank", "vec_id", "score"))

@@ -1,11 +1,15 @@
 """Graph search against brute force."""
 
 import numpy as np
+import pytest
 
-from halfstar.llm.neighbours import nearest_neighbours
+from halfstar.llm import neighbours
+from halfstar.llm.neighbours import NeighbourGraph, nearest_neighbours
 
 
-def test_recall_and_odd_vectors(spark):
+@pytest.mark.parametrize("shard", [700, neighbours.SHARD_VECTORS])
+def test_recall_and_odd_vectors(spark, monkeypatch, shard):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", shard)
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 16)).astype(np.float32).astype(float)
     x[100:130] = x[99]
@@ -26,3 +30,21 @@ def test_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 5 * len(queries)
     assert found[found["query_id"] == 100].sort_values("rank")["vec_id"].tolist() == [99, 101, 102, 103, 104]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_large_graph_of_separate_clusters():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(12_000, 32)) + 4 * rng.normal(size=(60, 32))[rng.integers(0, 60, 12_000)]
+    unit = neighbours._unit(x)
+    asked = unit[::100]
+    found = NeighbourGraph(unit).search(asked)[0][:, :5]
+    best = np.argsort(-(asked @ unit.T), axis=1)[:, :5]
+    assert np.mean([len(set(a) & set(b)) for a, b in zip(found, best)]) >= 0.9 * 5
+
+
+def test_lengths_and_large_ids(spark):
+    big = 2**60 + 1
+    rows = [(big, [1.0, 0.0]), (big + 1, [1.0, 0.1]), (big + 2, [0.0, 1.0]), (5, [1.0, 0.0, 0.0]), (6, [1.0, 1.0, 0.0]), (7, [2.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where(f"vec_id in (5, 7, {big})")).select("query_id", "rank", "vec_id").collect()
+    assert sorted(map(tuple, found)) == [(5, 1, 6), (big, 1, big + 1), (big, 2, big + 2)]
