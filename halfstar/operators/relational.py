@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.session import materialize
+
 # Largest number of rows a lookup table may have to be broadcast to every
 # task.  Beyond it the join falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -23,6 +25,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(df) if n <= max_rows else df
 
 
+def computed_lookup(df: DataFrame) -> DataFrame:
+    """A lookup table that an aggregate makes, stored so that the size check and the join don't each compute it."""
+    return broadcast_if_bounded(materialize(df))
+
+
 def rated(ratings: DataFrame) -> DataFrame:
     """Rows with a rating; repeats stay."""
     return ratings.where(F.col("rating").isNotNull())

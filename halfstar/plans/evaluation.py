@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.relational import broadcast_if_bounded
+from halfstar.operators.relational import computed_lookup
 from halfstar.plans.effects import DEPTH_NAMES, AdditiveEffects, depth_rmse, rmse_scored
 from halfstar.plans.profiles import first_deliveries
 from halfstar.session import materialize
@@ -33,7 +33,7 @@ def feed_test_rows(feed: DataFrame, train: DataFrame, rating_mean: float, rating
                                            F.col("e.rating").alias("rating"))
     events = events.where(F.col("rating").isNotNull())
     users = train.select("user_id").distinct()
-    items = broadcast_if_bounded(train.select("item_id").distinct())
+    items = computed_lookup(train.select("item_id").distinct())
     return (events.join(items, "item_id", "left_semi").join(users, "user_id", "left_semi")
             .withColumn("y", (F.col("rating") - F.lit(float(rating_mean))) / F.lit(float(rating_sd))))
 
@@ -42,7 +42,7 @@ def _item_user_sums(train: DataFrame, y: str, item_lams: list[float]):
     mu = train.agg(F.avg(y)).first()[0]
     items = train.groupBy("item_id").agg(F.sum(F.col(y) - F.lit(mu)).alias("s_i"),
                                          F.count("*").alias("n_i"))
-    items = broadcast_if_bounded(items)
+    items = computed_lookup(items)
     per_row = train.select("user_id", "item_id", (F.col(y) - F.lit(mu)).alias("r")).join(items, "item_id")
     users = per_row.groupBy("user_id").agg(
         F.sum("r").alias("a_u"), F.count("*").alias("n_u"),

@@ -24,7 +24,7 @@ from halfstar.operators.correlation import correlation_matrix, linear_trend, pea
 from halfstar.operators.histogram import grid_histogram, histogram
 from halfstar.operators.normality import normality_by_group as sw_by_group
 from halfstar.operators.median import exact_median
-from halfstar.operators.relational import broadcast_if_bounded, rated
+from halfstar.operators.relational import broadcast_if_bounded, computed_lookup, rated
 from halfstar.session import materialize
 
 HEAVY_USER_MIN_RATINGS = 101
@@ -142,7 +142,7 @@ def _user_genre(ratings: DataFrame, movies: DataFrame, min_ratings: int, only_ra
     r = rated(ratings)
     if only_rating is not None:
         r = r.where(F.col("rating") == F.lit(float(only_rating)))
-    lookup = broadcast_if_bounded(item_genre_index(ratings, movies))
+    lookup = computed_lookup(item_genre_index(ratings, movies))
     per_pair = (r.join(lookup, "item_id")
                 .groupBy("user_id", "genre_index", "genres").agg(F.count("*").cast("bigint").alias("n")))
     return per_pair.join(_heavy_users(ratings, min_ratings), "user_id", "left_semi")
@@ -259,7 +259,7 @@ def genres_by_month(ratings: DataFrame, movies: DataFrame, min_mean: float = 3.0
     """Count and mean per month and genre index, keeping means >= ``min_mean``."""
     per_item_month = (rated(ratings).groupBy("item_id", cal.utc_month("ts").alias("month"))
                       .agg(F.count("*").alias("n"), F.sum("rating").alias("s")))
-    lookup = broadcast_if_bounded(item_genre_index(ratings, movies))
+    lookup = computed_lookup(item_genre_index(ratings, movies))
     grouped = (per_item_month.join(lookup, "item_id")
                .groupBy("month", "genre_index", "genres")
                .agg(F.sum("n").cast("bigint").alias("n"), (F.sum("s") / F.sum("n")).alias("mean")))

@@ -548,13 +548,13 @@ def item_time_drift_report(spark, tables_dir) -> DataFrame:
     The data behind a per-movie time effect: how far each movie's ratings in
     one period sit from its ratings overall.
     """
-    from halfstar.operators.relational import broadcast_if_bounded
+    from halfstar.operators.relational import computed_lookup
     dev = _dev(spark, tables_dir)
     first = dev.agg(F.min("day")).first()[0]
     per_bin = (dev.withColumn("bin", features.bin_of_day("day", first)).groupBy("item_id", "bin")
                .agg(F.count("*").cast("bigint").alias("n"), F.avg("rating").alias("mean")))
     overall = dev.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
-    return (per_bin.join(broadcast_if_bounded(overall), "item_id")
+    return (per_bin.join(computed_lookup(overall), "item_id")
             .select("item_id", "bin", "n", "mean", (F.col("mean") - F.col("item_mean")).alias("drift")))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.text import NO_GENRE, genre_words
 from halfstar.operators.products import column_products
-from halfstar.operators.relational import broadcast_if_bounded
+from halfstar.operators.relational import broadcast_if_bounded, computed_lookup
 from halfstar.plans.effects import AdditiveEffects
 from halfstar.session import materialize
 
@@ -27,7 +27,7 @@ def recommend_top_items(model: AdditiveEffects, frame: DataFrame, ratings: DataF
     candidates = items.join(movies.select("item_id"), "item_id", "left_semi")
     ranked = candidates.select("item_id", "b_i", F.row_number().over(
         Window.orderBy(F.desc("b_i"), F.asc("item_id"))).alias("g"))
-    ranked = broadcast_if_bounded(ranked)
+    ranked = computed_lookup(ranked)
     total = candidates.count()
     rated_ranks = (ratings.select("user_id", "item_id").distinct().join(ranked, "item_id")
                    .select("user_id", "g"))

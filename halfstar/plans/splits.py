@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.relational import broadcast_if_bounded
+from halfstar.operators.relational import computed_lookup
 from halfstar.operators.sampling import exact_stratified_draw, quartile_strata
 from halfstar.session import materialize
 
@@ -33,7 +33,7 @@ def _seen_in_rest(drawn: DataFrame, key: str) -> DataFrame:
 def _covered(drawn: DataFrame) -> DataFrame:
     """Drawn rows flagged by whether their user and item occur among undrawn rows."""
     users = _seen_in_rest(drawn, "user_id")
-    items = broadcast_if_bounded(_seen_in_rest(drawn, "item_id"))
+    items = computed_lookup(_seen_in_rest(drawn, "item_id"))
     picked = (drawn.where("drawn").join(users, "user_id", "left").join(items, "item_id", "left")
               .withColumn("__covered", F.coalesce(F.col("__user_id_seen") & F.col("__item_id_seen"),
                                                   F.lit(False))))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.functions import calendar as cal
-from halfstar.operators.relational import broadcast_if_bounded
+from halfstar.operators.relational import broadcast_if_bounded, computed_lookup
 from halfstar.session import TableStore, materialize, path_exists
 from halfstar.sources.tables import FEED_SCHEMA, Archive, read_parquet_stream
 from halfstar.versions import VersionedTables
@@ -300,7 +300,7 @@ def effects_from_pairs(pairs: DataFrame, lam: float = 5.0) -> DataFrame:
     items = (pairs.groupBy("item_id").agg(F.sum("rating_sum").alias("s"), F.sum("n").alias("n"))
              .where("n > 0").select("item_id", ((F.col("s") - F.col("n") * F.lit(mu)) / (F.col("n") + F.lit(lam))).alias("b"),
                      "n"))
-    lookup = broadcast_if_bounded(items.select("item_id", F.col("b").alias("b_i")))
+    lookup = computed_lookup(items.select("item_id", F.col("b").alias("b_i")))
     users = (pairs.join(lookup, "item_id")
              .groupBy("user_id").agg(F.sum(F.col("rating_sum") - F.col("n") * (F.lit(mu) + F.col("b_i"))).alias("s"),
                                      F.sum("n").alias("n"))
