@@ -5,7 +5,8 @@ graph: a greedy search for a new vector proposes neighbours, and pruning keeps
 one only if no kept neighbour is clearly closer to it, so that edges point in
 different directions.  A query runs a beam search in every shard, and the best
 finds of all shards are ranked by their exact cosine.  Each shard goes to one
-task, and the queries stream past it.
+task, and the queries stream past it.  Some of them are compared with the whole
+shard too; if the search missed too much for them, its beam is widened.
 
 Equal vectors take one place in a graph, which lists their smallest ids; that
 is all that a result can need of them.
@@ -33,9 +34,14 @@ DEGREE = 24
 # Finds that a search keeps while it builds a graph, and while it answers a query.
 BEAM = 64
 QUERY_BEAM = 384
-# A search starts from the nearest ``STARTS`` of the first ``ENTRIES`` vectors.
+# A search starts from the nearest ``STARTS`` of the first ``ENTRIES`` vectors and those that no edge leads to.
 ENTRIES = 512
 STARTS = 8
+# Finds whose neighbours a search looks up at once.
+STEP = 4
+# Share of the nearest vectors that a search must find for the ``CHECKED`` queries of a batch that are checked.
+RECALL = 0.95
+CHECKED = 32
 # How much closer to a kept neighbour a candidate must be to be left out.
 SLACK = 1.2
 NEAREST = 5
@@ -49,9 +55,12 @@ class NeighbourGraph:
     def __init__(self, unit: np.ndarray, edges: np.ndarray | None = None):
         self.unit = unit
         self.edges = edges
-        self.linked = len(unit)  # vectors that have their edges
         if edges is None:
             self._build()
+        led_to = np.zeros(len(unit) + 1, dtype=bool)  # the last place is for -1
+        led_to[self.edges] = True
+        led_to[:ENTRIES] = False
+        self.entries = np.flatnonzero(~led_to[:-1])
 
     def _distance(self, rows: np.ndarray, to: np.ndarray) -> np.ndarray:
         """1 - cosine between each row's vector and the vectors at places ``to``; infinite for -1."""
@@ -62,26 +71,26 @@ class NeighbourGraph:
         n = len(rows)
         every = np.arange(n)[:, None]
         place = np.full((n, beam), -1)
-        near = np.argsort(-(rows @ self.unit[:min(self.linked, ENTRIES)].T), axis=1, kind="stable")[:, :STARTS]
-        place[:, :near.shape[1]] = near
+        near = np.argsort(-(rows @ self.unit[self.entries].T), axis=1, kind="stable")[:, :STARTS]
+        place[:, :near.shape[1]] = self.entries[near]
         far = self._distance(rows, place)
         done = place < 0
         seen = np.zeros((n, len(self.unit) + 1), dtype=bool)  # the last column is for -1
         seen[every, place] = True
         seen[:, -1] = True
-        while True:
-            at = np.where(done, np.inf, far).argmin(axis=1)
-            going = ~done[np.arange(n), at]
-            if not going.any():
-                return place, far
-            done[np.arange(n), at] = True
-            near = np.where(going[:, None], self.edges[place[np.arange(n), at]], -1)
+        while not done.all():
+            at = np.argsort(done, axis=1, kind="stable")[:, :STEP]
+            near = np.where(done[every, at][:, :, None], -1, self.edges[place[every, at]]).reshape(n, -1)
+            done[every, at] = True
             near = np.where(seen[every, near], -1, near)
+            near.sort(axis=1)
+            near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
             seen[every, near] = True
             place, far, done = (np.concatenate(x, axis=1) for x in (
                 (place, near), (far, self._distance(rows, near)), (done, near < 0)))
             best = np.argsort(far, axis=1, kind="stable")[:, :beam]
             place, far, done = (np.take_along_axis(x, best, axis=1) for x in (place, far, done))
+        return place, far
 
     def _pruned(self, own: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Up to ``DEGREE`` neighbours for the vectors ``own`` from the candidates ``place``."""
@@ -110,7 +119,7 @@ class NeighbourGraph:
         start = 1
         while start < n:
             new = np.arange(start, min(n, start + min(start, _BATCH)))
-            self.linked = start
+            self.entries = np.arange(min(start, ENTRIES))
             found, _ = self.search(self.unit[new])
             self.edges[new] = self._pruned(new, found)
             # The new vectors' neighbours point back, and are pruned again.
@@ -126,12 +135,12 @@ class NeighbourGraph:
                 back[np.repeat(np.arange(len(t)), c), step] = source[np.repeat(f, c) + step]
                 self.edges[t] = self._pruned(t, np.concatenate([self.edges[t], back], axis=1))
             start = new[-1] + 1
-        self.linked = n
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1, in double precision: single precision can't tell close neighbours apart."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _usable(vector: Column) -> Column:
@@ -152,7 +161,8 @@ def graph_index(vectors: DataFrame, *, nearest: int = NEAREST) -> DataFrame:
     shards = max(1, -(-size["vectors"] // SHARD_VECTORS), -(-(size["components"] or 0) // SHARD_COMPONENTS))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("first", ignore_index=True)
+        # In random order, so that the first vectors, where searches start, are of all kinds.
+        shard = shard.sort_values("first").sample(frac=1, random_state=1, ignore_index=True)
         x = np.stack(shard["vector"].to_list()).astype("<f8")
         ids = np.full((len(x), nearest + 1), _NO_ID, dtype="<i8")
         for row, own in zip(ids, shard["ids"]):
@@ -175,10 +185,24 @@ class _Shard:
         self.ids = np.frombuffer(ids, "<i8").reshape(len(self.vectors), -1)
         self.norms = np.linalg.norm(self.vectors, axis=1)
         self.graph = NeighbourGraph(_unit(self.vectors), np.frombuffer(edges, "<i4").reshape(len(self.vectors), -1))
+        self.beam = 0
+
+    def _wide_enough(self, asked: np.ndarray, nearest: int, beam: int) -> int:
+        """The beam, doubled until the search finds enough of the nearest vectors of all."""
+        wanted = min(nearest + 1, len(self.vectors))
+        last = np.partition(1 - asked @ self.graph.unit.T, wanted - 1, axis=1)[:, wanted - 1]
+        while beam < len(self.vectors):
+            far = self.graph.search(asked, beam)[1][:, :wanted]
+            if np.mean(far <= last[:, None] + 1e-12) >= RECALL:
+                break
+            beam *= 2
+        return beam
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, nearest: int, beam: int) -> pd.DataFrame:
         """The best ``nearest`` finds of each query by exact cosine."""
-        place = self.graph.search(_unit(queries), beam)[0][:, :2 * nearest + 1]
+        asked = _unit(queries)
+        self.beam = self._wide_enough(asked[::-(-len(asked) // CHECKED)], nearest, max(beam, self.beam))
+        place = self.graph.search(asked, self.beam)[0][:, :2 * nearest + 1]
         score = (np.einsum("qd,qmd->qm", queries, self.vectors[place])
                  / (np.linalg.norm(queries, axis=1)[:, None] * self.norms[place]))
         query, column = np.nonzero(place >= 0)
@@ -224,7 +248,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, nearest: int =
     # An id of 0, not null, keeps the column a whole number in pandas.
     rows = index.withColumn("vec_id", F.lit(0).cast("long")).unionByName(asked, allowMissingColumns=True)
     found = (rows.repartition(max(1, shards.count()), "shard", "width")
-             .sortWithinPartitions("shard", "width", F.col("edges").isNull())
+             .sortWithinPartitions("shard", "width", F.col("edges").isNull(), "vec_id")
              .mapInPandas(search, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.distinct().withColumn("rank", rank).where(F.col("rank") <= nearest)

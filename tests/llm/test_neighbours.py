@@ -48,3 +48,23 @@ def test_lengths_and_large_ids(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest_neighbours(table, table.where(f"vec_id in (5, 7, {big})")).select("query_id", "rank", "vec_id").collect()
     assert sorted(map(tuple, found)) == [(5, 1, 6), (big, 1, big + 1), (big, 2, big + 2)]
+
+
+def test_close_vectors_are_told_apart():
+    rng = np.random.default_rng(3)
+    unit = neighbours._unit(rng.normal(size=(20, 32))[rng.integers(0, 20, 4000)] + 1e-5 * rng.normal(size=(4000, 32)))
+    asked = unit[::40]
+    found = NeighbourGraph(unit).search(asked)[0][:, :5]
+    best = np.argsort(-(asked @ unit.T), axis=1)[:, :5]
+    assert np.mean([len(set(a) & set(b)) for a, b in zip(found, best)]) >= 0.9 * 5
+
+
+def test_beam_widens_until_enough_is_found():
+    x = np.random.default_rng(6).normal(size=(3000, 128)) + 2
+    shard = neighbours._Shard(128, x.tobytes(), np.arange(3000, dtype="<i8")[:, None].tobytes(),
+                              NeighbourGraph(neighbours._unit(x)).edges.astype("<i4").tobytes())
+    asked = np.arange(0, 3000, 30)
+    found = shard.nearest(asked, x[asked], 5, 8).groupby("query_id")["vec_id"].agg(set)
+    score = shard.graph.unit[asked] @ shard.graph.unit.T
+    score[np.arange(len(asked)), asked] = -2
+    assert np.mean([len(found[q] & set(np.argsort(-s)[:5])) for q, s in zip(asked, score)]) >= 0.9 * 5
