@@ -35,6 +35,15 @@ def test_later_ratings_change_nothing(spark):
     assert features(spark, []) == []
 
 
+def test_ratings_cross_the_network_once_for_each_total(spark, capsys):
+    """Running totals are windows over the ratings, not tables of every second joined back to them."""
+    rows = spark.createDataFrame([(1, 7, 4.0, 5), (1, 7, 2.0, 40_000_000)], RATINGS)
+    history.point_in_time_features(rows).explain()
+    assert capsys.readouterr().out.count("Join ") == 3
+    got = {r.ts: (r.n_all, r.mean_item, r.n_user, r.n_user_day, r.prev_rating) for r in history.point_in_time_features(rows).collect()}
+    assert got == {5: (0, None, 0, 0, None), 40_000_000: (1, 4.0, 1, 0, 4.0)}
+
+
 def test_raw_lines_of_users(spark):
     # Made-up lines, some of them corrupted.
     lines = ["13::1::4::5", " \t0013::x", "130::1::4::5", "13", "x13::1", "", None, "0::1", "13abc", "1 3::2"]
