@@ -21,6 +21,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.session import materialize
+
 HASH_BUCKET_BITS = 16
 
 
@@ -44,7 +46,7 @@ def quartile_strata(df: DataFrame, value: str = "rating") -> DataFrame:
     edges = df.where(F.col(value).isNotNull()).agg(
         F.percentile(value, [0.0, 0.25, 0.5, 0.75, 1.0]).alias("__q"))
     edges = edges.select(F.array_sort(F.array_distinct(F.col("__q"))).alias("__e"))
-    edges = edges.select(F.slice(F.col("__e"), 2, F.greatest(F.size("__e") - 2, F.lit(0))).alias("__inner"))
+    edges = materialize(edges.select(F.slice(F.col("__e"), 2, F.greatest(F.size("__e") - 2, F.lit(0))).alias("__inner")))
     x = F.col(value)
     stratum = F.when(x.isNotNull(),
                      (F.size(F.filter(F.col("__inner"), lambda e: e < x)) + 1).cast("int"))
@@ -77,7 +79,8 @@ def exact_stratified_draw(df: DataFrame, fraction: float, seed: int, stratum: st
         "__rn", F.row_number().over(Window.partitionBy(stratum).orderBy("__h", row_id)))
     thresholds = (ranked.where(F.col("__rn") == F.col("__take"))
                   .select(stratum, F.struct(F.col("__h").alias("h"), F.col(row_id).alias("r")).alias("__thr")))
-    flagged = keyed.join(F.broadcast(thresholds), stratum, "left")
+    # One row per stratum, stored so that every use of the flags finds it ready.
+    flagged = keyed.join(F.broadcast(materialize(thresholds)), stratum, "left")
     drawn = F.coalesce(
         F.struct(F.col("__h").alias("h"), F.col(row_id).alias("r")) <= F.col("__thr"), F.lit(False))
     return flagged.withColumn(out, drawn).drop("__h", "__b", "__thr")

@@ -5,9 +5,10 @@ drawn per stratum of n rows, by a seeded hash of each row's stable identity
 (see ``halfstar.operators.sampling``).  The draw does not depend on how the
 data is partitioned, and a rerun with the same seed draws the same rows.
 
-Coverage repair uses per-user and per-item flags computed by aggregates
-over all rows, joined back onto the drawn rows only (a tenth or a fifth of
-the data), instead of joining the whole table against distinct-key lists.
+Rows that only one user or movie has must not be tested on.  The users and
+movies without an undrawn row are few, so they are looked up for every row
+instead of moving the rows to them.  The rows themselves are stored once,
+before the draw, and flagged whenever they are read.
 """
 
 from __future__ import annotations
@@ -20,24 +21,16 @@ from halfstar.operators.sampling import exact_stratified_draw, quartile_strata
 from halfstar.session import materialize
 
 
-def _draw(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    return materialize(exact_stratified_draw(quartile_strata(df, "rating"), fraction, seed))
-
-
-def _seen_in_rest(drawn: DataFrame, key: str) -> DataFrame:
-    """Keys that occur in at least one undrawn row."""
-    return (drawn.groupBy(key).agg(F.max((~F.col("drawn")).cast("int")).alias("__in_rest"))
-            .where(F.col("__in_rest") == 1).select(key, F.lit(True).alias(f"__{key}_seen")))
-
-
-def _covered(drawn: DataFrame) -> DataFrame:
-    """Drawn rows flagged by whether their user and item occur among undrawn rows."""
-    users = _seen_in_rest(drawn, "user_id")
-    items = computed_lookup(_seen_in_rest(drawn, "item_id"))
-    picked = (drawn.where("drawn").join(users, "user_id", "left").join(items, "item_id", "left")
-              .withColumn("__covered", F.coalesce(F.col("__user_id_seen") & F.col("__item_id_seen"),
-                                                  F.lit(False))))
-    return picked.drop("__user_id_seen", "__item_id_seen")
+def _draw(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """``stored`` rows with ``drawn``, and ``covered``: whether undrawn rows have their user and their item."""
+    drawn = exact_stratified_draw(quartile_strata(stored, "rating"), fraction, seed)
+    out = drawn
+    for key in ("user_id", "item_id"):
+        unseen = (drawn.groupBy(key).agg(F.min("drawn").alias("all_drawn")).where("all_drawn")
+                  .select(key, F.lit(True).alias(f"__{key}_unseen")))
+        out = out.join(computed_lookup(unseen), key, "left")
+    covered = F.col("__user_id_unseen").isNull() & F.col("__item_id_unseen").isNull()
+    return out.withColumn("covered", covered).select(*drawn.columns, "covered")
 
 
 def holdout_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
@@ -47,20 +40,15 @@ def holdout_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> D
     development (one pass); rows without a rating are never held out.
     Needs the ``row_id`` column of ``read_ratings(..., with_row_id=True)``.
     """
-    drawn = _draw(ratings, fraction, seed)
-    rest = drawn.where(~F.col("drawn")).withColumn("holdout", F.lit(False))
-    picked = _covered(drawn).withColumn("holdout", F.col("__covered")).drop("__covered")
-    return rest.unionByName(picked).drop("drawn", "stratum")
+    return (_draw(materialize(ratings), fraction, seed).withColumn("holdout", F.col("drawn") & F.col("covered"))
+            .drop("drawn", "covered", "stratum"))
 
 
 def train_test_split(frame: DataFrame, fraction: float = 0.2, seed: int = 755) -> DataFrame:
     """Model-frame rows with ``split`` in 'train', 'test' or 'dropped'.
 
     A drawn row is 'test' when its user and its movie both occur in train,
-    else 'dropped'; nothing goes back to train.
+    else 'dropped'; nothing goes back to train.  ``frame`` is a stored table.
     """
-    drawn = _draw(frame, fraction, seed)
-    rest = drawn.where(~F.col("drawn")).withColumn("split", F.lit("train"))
-    picked = _covered(drawn).withColumn(
-        "split", F.when(F.col("__covered"), F.lit("test")).otherwise(F.lit("dropped"))).drop("__covered")
-    return rest.unionByName(picked).drop("drawn", "stratum")
+    split = F.when(~F.col("drawn"), "train").when(F.col("covered"), "test").otherwise("dropped")
+    return _draw(frame, fraction, seed).withColumn("split", split).drop("drawn", "covered", "stratum")

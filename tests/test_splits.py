@@ -100,3 +100,16 @@ def test_approx_answers_within_bounds(spark):
     counts = {x.item_id: x["count"] for x in r.where("rating is not null").groupBy("item_id").count().collect()}
     top = jobs.approx_top_items(spark, d).collect()
     assert all(abs(t.est - counts[t.item_id]) <= 0.001 * sum(counts.values()) for t in top)
+
+
+def test_stored_frame_is_not_stored_again(spark, tmp_path):
+    rows = [(i, i % 5, i % 4, float(i % 5 + 1)) for i in range(40)] + [(40, 99, 1, 3.0)]
+    spark.createDataFrame(rows, "row_id long, user_id long, item_id long, rating double").write.parquet(str(tmp_path / "frame"))
+    split = splits.train_test_split(spark.read.parquet(str(tmp_path / "frame")), 0.5)
+    assert any("/frame/" in file for file in split.inputFiles())
+    found = split.collect()
+    train = [r for r in found if r.split == "train"]
+    assert len(found) == 41 and {r.split for r in found} <= {"train", "test", "dropped"}
+    for r in found:
+        seen = r.user_id in {t.user_id for t in train} and r.item_id in {t.item_id for t in train}
+        assert r.split == "train" or (r.split == "test") == seen
