@@ -36,7 +36,7 @@ DEPTH_NAMES = ["mean", "+item", "+bin", "+user", "+frequency", "+genre"]
 # Conjugate-gradient iterations without the error bound halving before the
 # joint fit stops.
 STALL_ITERATIONS = 25
-# Keys of the effects other than users' for which the joint fit solves a dense system.
+# Time bins and daily counts that the joint fit puts into a dense system.
 MAX_DENSE_KEYS = 6_000
 # Effects whose key space does not grow with added users.
 BOUNDED_EFFECTS = {"item", "bin", "frequency", "genre"}
@@ -306,20 +306,29 @@ def backfit_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z",
     return model, iterations
 
 
-def joint_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z", max_keys: int = MAX_DENSE_KEYS) -> AdditiveEffects:
-    """The effects that ``backfit_effects`` describes, solved directly.
+def joint_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z", tol: float = 1e-8, max_iter: int = 300,
+                  max_keys: int = BROADCAST_MAX_ROWS, max_dense: int = MAX_DENSE_KEYS) -> AdditiveEffects:
+    """The effects that ``backfit_effects`` describes, in far fewer iterations.
 
     Given all other effects, a user's effect is (sum of residuals) / (n + lam).
     Putting this into the normal equations removes the users, whose number
-    grows with the data, and leaves a system of the catalog's size: one unknown
-    for each movie, time bin, daily count and genre string.  Spark sums up its
-    coefficients.  They are the rows that two keys share, less the products of
-    their shares in each user's rows.  The system is solved in one place.  With
-    more than ``max_keys`` keys the iterative fit takes over.
-
-    ``lam`` is positive.
+    grows with the data.  One unknown is left for each movie, time bin, daily
+    count and genre string.  Conjugate gradients find them: Spark sums up what
+    a step changes, over one row per user and one per pair of keys that share
+    ratings, and only the unknowns themselves are held in one place.
+
+    Two things would make these steps slow, and the preconditioner solves both.
+    A movie's effect can move to its genre string at little cost, so these two
+    are solved together, taking each movie's most common string.  Bins and daily
+    counts hang together through the users, so the ``max_dense`` most common of
+    them form a dense system.
+
+    ``lam`` is positive.  With more than ``max_keys`` unknowns, ``backfit_effects``
+    takes over.  An ArithmeticError says that ``max_iter`` steps didn't bring the
+    effects within ``tol``.
     """
     import numpy as np
+    import pyarrow as pa
 
     others = [(n, k) for n, k in EFFECTS if n != "user"]
     spark = frame.sparkSession
@@ -328,44 +337,120 @@ def joint_effects(frame: DataFrame, lam: float = 5.0, y: str = "rating_z", max_k
     rows = frame.select("user_id", *[F.col(k).cast("string").alias(n) for n, k in others],
                         (F.col(y) - F.lit(mu).cast("double")).alias("r"))
     keys = rows.select(F.explode(F.array(*[F.struct(F.lit(n).alias("effect"), F.col(n).alias("key")) for n, _ in others])).alias("e"), "r")
-    keys = keys.groupBy("e.effect", "e.key").agg(F.count("*").alias("n"), F.sum("r").alias("s")).limit(max_keys + 1).collect()
-    if len(keys) > max_keys:
+    keys = materialize(keys.groupBy("e.effect", "e.key").agg(F.count("*").alias("n"), F.sum("r").alias("s")))
+    if keys.count() > max_keys:
         return backfit_effects(frame, lam, y)[0]
-    keys.sort(key=lambda k: (k["effect"], k["key"] is None, k["key"]))
-    places = spark.createDataFrame([(k["effect"], k["key"], i) for i, k in enumerate(keys)], "effect string, key string, i int")
+    # Bins and daily counts come first, the most common ones leading, then genre strings, then movies.
+    keys = keys.orderBy(F.when(F.col("effect").isin("genre", "item"), F.col("effect")), F.desc("n"), "effect", "key").toArrow()
+    size = keys.num_rows
+    counts, sums = (keys[c].to_numpy().astype(float) for c in ("n", "s"))
+    sizes = {c["values"]: c["counts"] for c in keys["effect"].value_counts().to_pylist()}
+    first_item = size - sizes.get("item", 0)
+    first_genre = first_item - sizes.get("genre", 0)
+    keys = keys.append_column("i", pa.array(np.arange(size, dtype=np.int32)))
+    places = spark.createDataFrame(keys.select(["effect", "key", "i"]))
     for n, _ in others:
         own = places.where(F.col("effect") == n).select(F.col("key").alias(n), F.col("i").alias(f"i_{n}"))
         rows = null_safe_join(rows, F.broadcast(own), [n], "left")
     at = [F.col(f"i_{n}") for n, _ in others]
-    rows = materialize(rows.groupBy("user_id", *[f"i_{n}" for n, _ in others]).agg(F.count("*").alias("c"), F.sum("r").alias("r")))
 
-    users = rows.groupBy("user_id").agg(F.sum("c").alias("n"), F.sum("r").alias("s"))
-    shares = materialize(rows.select("user_id", F.explode(F.array(*at)).alias("i"), "c").groupBy("user_id", "i")
-                         .agg(F.sum("c").alias("c")).join(users, "user_id")
-                         .withColumn("share", F.col("c") / F.sqrt(F.col("n") + F.lit(float(lam)))))
     pairs = F.array(*[F.struct(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
                       for j, a in enumerate(at) for b in at[j + 1:]])
-    together = rows.select(F.explode(pairs).alias("p"), F.col("c").cast("double").alias("v")).select("p.low", "p.high", "v")
+    together = materialize(rows.select(F.explode(pairs).alias("p")).groupBy("p.low", "p.high")
+                           .agg(F.count("*").cast("double").alias("v")))
+    # Every row has one key of each effect, so it is counted once for each.
+    users = materialize(rows.repartition("user_id").select("user_id", F.explode(F.array(*at)).alias("i"), "r")
+                        .groupBy("user_id", "i").agg(F.count("*").cast("double").alias("c"), F.sum("r").alias("s"))
+                        .groupBy("user_id").agg(F.collect_list(F.struct("i", "c")).alias("keys"), F.sum("c").alias("n"), F.sum("s").alias("s"))
+                        .select("user_id", F.col("keys.i").alias("at"), F.col("keys.c").alias("c"),
+                                (F.col("n") / len(others)).alias("n"), (F.col("s") / len(others)).alias("s")))
+
+    def effects_of(batch, b, share):
+        """The users' effects if the others are ``b`` and the users' sums are ``share`` of theirs; and each entry's user."""
+        place, c = batch["at"].flatten().to_numpy(), batch["c"].flatten().to_numpy()
+        user = np.repeat(np.arange(batch.num_rows), np.diff(batch["at"].offsets.to_numpy()))
+        sums = share * batch["s"].to_numpy(zero_copy_only=False) - np.bincount(user, c * b[place], batch.num_rows)
+        return sums / (batch["n"].to_numpy() + lam), user, place, c
+
+    def summed(found):
+        kept = np.flatnonzero(found)
+        return pa.RecordBatch.from_arrays([pa.array(kept.astype(np.int32)), pa.array(found[kept])], ["i", "v"])
+
+    def left_by(b, share):
+        """``share`` of the keys' sums, less what the effects ``b`` and the users' effects explain of them."""
+        def of_users(batches):
+            found = np.zeros(size)
+            for batch in batches:
+                by_user, user, place, c = effects_of(batch, b, share)
+                found += np.bincount(place, c * by_user[user], size)
+            yield summed(found)
+
+        def of_pairs(batches):
+            found = np.zeros(size)
+            for batch in batches:
+                low, high, v = (batch[c].to_numpy() for c in ("low", "high", "v"))
+                found += np.bincount(low, v * b[high], size) + np.bincount(high, v * b[low], size)
+            yield summed(found)
+
+        parts = users.drop("user_id").mapInArrow(of_users, "i int, v double")
+        if b.any():
+            parts = parts.unionByName(together.mapInArrow(of_pairs, "i int, v double"))
+        parts = parts.groupBy("i").agg(F.sum("v").alias("v")).toArrow()
+        left = share * sums - (counts + lam) * b
+        left[parts["i"].to_numpy()] -= parts["v"].to_numpy()
+        return left
+
+    # The dense system of bins and daily counts.
+    dense = min(max_dense, first_genre)
+    shares = (users.select("user_id", "n", F.explode(F.arrays_zip("at", "c")).alias("k")).where(F.col("k.at") < dense)
+              .select("user_id", F.col("k.at").alias("i"), (F.col("k.c") / F.sqrt(F.col("n") + F.lit(float(lam)))).alias("share")))
+    shares = materialize(shares)
     less = column_products(shares, "user_id", "i", "share").select("low", "high", (-F.col("product")).alias("v"))
-    cells = together.groupBy("low", "high").agg(F.sum("v").alias("v")).unionByName(less).groupBy("low", "high").agg(F.sum("v").alias("v")).toArrow()
-    own = shares.groupBy("i").agg(F.sum(F.col("share") * F.col("share")).alias("squares"),
-                                  F.sum(F.col("c") * F.col("s") / (F.col("n") + F.lit(float(lam)))).alias("taken")).toArrow()
-    system = np.zeros((len(keys), len(keys)))
+    squares = shares.groupBy("i").agg((-F.sum(F.col("share") * F.col("share"))).alias("v")).select(F.col("i").alias("low"), F.col("i").alias("high"), "v")
+    cells = (together.where(F.col("high") < dense).unionByName(less).unionByName(squares)
+             .groupBy("low", "high").agg(F.sum("v").alias("v")).toArrow())
     low, high, value = (cells[c].to_numpy() for c in ("low", "high", "v"))
+    system = np.zeros((dense, dense))
     system[low, high] = system[high, low] = value
-    system[np.diag_indices(len(keys))] = [k["n"] + lam for k in keys]
-    right = np.array([k["s"] for k in keys], dtype=float)
-    system[own["i"].to_numpy(), own["i"].to_numpy()] -= own["squares"].to_numpy()
-    right[own["i"].to_numpy()] -= own["taken"].to_numpy()
-    b = np.linalg.solve(system, right)
+    system[np.diag_indices(dense)] += counts[:dense] + lam
+    # Each movie's most common genre string, and what its movies leave of a string's own equation.
+    common = (together.where((F.col("high") >= first_item) & F.col("low").between(first_genre, first_item - 1))
+              .groupBy("high").agg(F.max(F.struct("v", "low")).alias("m")).select("high", "m.low", "m.v").toArrow())
+    item, genre, both = (common[c].to_numpy() for c in ("high", "low", "v"))
+    own = counts + lam
+    own -= np.bincount(genre, both * both / own[item], size)
+
+    def precondition(r):
+        z = (r - np.bincount(genre, both * r[item] / own[item], size)) / own
+        z[item] = (r[item] - both * z[genre]) / own[item]
+        z[:dense] = np.linalg.solve(system, r[:dense])
+        return z
+
+    r = left_by(np.zeros(size), 1.0)
+    # Ratings without a z-score have no effects.
+    b = np.where(np.isnan(r), np.nan, 0.0)
+    p = z = precondition(r)
+    iterations = 0
+    # No eigenvalue of the system is below lam, so |b - b*| <= |r| / lam.
+    while np.linalg.norm(r) > tol * lam:
+        if iterations == max_iter:
+            raise ArithmeticError(f"effects are only known to within {np.linalg.norm(r) / lam:.3g} after {iterations} iterations, not {tol:.3g}")
+        change, before = -left_by(p, 0.0), r @ z
+        step = before / (p @ change)
+        b, r = b + step * p, r - step * change
+        z = precondition(r)
+        p = z + (r @ z) / before * p
+        iterations += 1
+
+    def user_effects(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["user_id"], pa.array(effects_of(batch, b, 1.0)[0], from_pandas=True), batch["n"]], ["user_id", "b", "n"])
 
     model = AdditiveEffects(mu=mu, n=total, lam=lam, y=y)
-    found = spark.createDataFrame([(i, k["effect"], k["key"], float(v), k["n"]) for i, (k, v) in enumerate(zip(keys, b))],
-                                  "i int, effect string, key string, b double, n bigint")
     types = {f.name: f.dataType for f in frame.schema.fields}
+    found = materialize(spark.createDataFrame(keys.select(["effect", "key", "n"]).append_column("b", pa.array(b))))
     for n, k in others:
         model.tables[n] = found.where(F.col("effect") == n).select(F.col("key").cast(types[k]).alias(k), "b", "n")
-    known = shares.join(F.broadcast(found.select("i", "b")), "i").groupBy("user_id", "n", "s").agg(F.sum(F.col("c") * F.col("b")).alias("rest"))
-    # Every row has one key of each effect, so its effects are summed up over all of them.
-    model.tables["user"] = materialize(known.select("user_id", ((F.col("s") - F.col("rest")) / (F.col("n") + F.lit(float(lam)))).alias("b"), "n"))
+    by_user = users.mapInArrow(user_effects, f"user_id {types['user_id'].simpleString()}, b double, n double")
+    model.tables["user"] = materialize(by_user.withColumn("n", F.col("n").cast("bigint")))
     return model

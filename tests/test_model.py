@@ -90,6 +90,28 @@ def test_joint_fit_matches_dense_solve(spark, fit):
     assert max(abs(got[(name, v)] - b) for (name, _, v), b in zip(columns, exact)) < 1e-6
 
 
+def test_joint_fit_of_a_large_catalog(spark):
+    """With 7,000 movies and a small penalty every effect explains all that the others leave: sum(residual) = lam * b."""
+    import numpy as np
+
+    from halfstar.plans import effects
+
+    # Made-up ratings: users keep to some bins, and one of them has daily counts of their own.
+    frame = spark.range(70_000).selectExpr(
+        "if(id % 10 = 0, 0, id % 211) as user_id", "pmod(hash(id), 7000) as item_id", "cast(id % 211 % 9 as int) as bin",
+        "if(id % 10 = 0, 50 + id % 97, id % 5) as daily_count", "cast(pmod(hash(id), 7000) % 83 as string) as genres",
+        "cast(pmod(hash(id, 1), 10) + id % 211 % 3 as double) as rating_z")
+    lam = 0.02
+    model = effects.joint_effects(frame, lam)
+    rows = frame.toPandas()
+    left = rows["rating_z"] - rows["rating_z"].mean()
+    found = {name: model.tables[name].toPandas().set_index(key)["b"] for name, key in effects.EFFECTS}
+    for name, key in effects.EFFECTS:
+        left = left - rows[key].map(found[name])
+    apart = [left.groupby(rows[key]).sum() - lam * found[name] for name, key in effects.EFFECTS]
+    assert len(found["item"]) > 6_900 and np.sqrt(sum((a * a).sum() for a in apart)) / lam < 1e-6
+
+
 def test_backfit_reports_an_unfinished_fit(spark):
     from halfstar.plans.effects import backfit_effects
     rows = [(i % 3, i % 4, float(i * i % 7)) for i in range(10)]
