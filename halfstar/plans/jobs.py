@@ -428,7 +428,9 @@ def recommendation_backtest(spark, tables_dir) -> DataFrame:
 
 
 def similar_items(spark, tables_dir) -> DataFrame:
-    return recommend.similar_items(profiles.latest_ratings(_archive(spark, tables_dir).ratings()))
+    # All steps up to the stored distances are by user, so the ratings move once.
+    ratings = _archive(spark, tables_dir).ratings().repartition("user_id")
+    return recommend.similar_items(profiles.latest_ratings(ratings))
 
 
 yearly_backtest = _r(backtest.yearly_backtest)

@@ -98,10 +98,11 @@ def similar_items(latest: DataFrame, n: int = 10) -> DataFrame:
     0 for users who haven't rated it.  Movies that all their users rated with
     their own mean have none.
     """
-    means = latest.groupBy("user_id").agg(F.avg("rating").alias("mean"))
-    apart = materialize(latest.join(means, "user_id").select("user_id", "item_id", (F.col("rating") - F.col("mean")).alias("d")))
+    mean = F.avg("rating").over(Window.partitionBy("user_id"))
+    apart = materialize(latest.select("user_id", "item_id", (F.col("rating") - mean).alias("d")))
     lengths = materialize(apart.groupBy("item_id").agg(F.sqrt(F.sum(F.col("d") * F.col("d"))).alias("length")).where("length > 0"))
-    pairs = column_products(apart.join(broadcast_if_bounded(lengths), "item_id", "left_semi"), "user_id", "item_id", "d")
+    pairs = column_products(apart.join(broadcast_if_bounded(lengths), "item_id", "left_semi"), "user_id", "item_id", "d",
+                            nearest=n)
     for side in ("low", "high"):
         pairs = pairs.join(broadcast_if_bounded(lengths.select(F.col("item_id").alias(side), F.col("length").alias(f"{side}_length"))), side)
     cosine = F.col("product") / (F.col("low_length") * F.col("high_length"))

@@ -25,6 +25,20 @@ def test_column_products(spark, block):
     assert found == dict(expected)
 
 
+def test_column_products_of_the_nearest_columns_only(spark):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(50, 40)) * (rng.random((50, 40)) < 0.5)
+    table = spark.createDataFrame([(int(r), int(c), float(matrix[r, c])) for r, c in np.argwhere(matrix)], "u long, i long, v double")
+    found = {(r.low, r.high): r["product"] for r in column_products(table, "u", "i", "v", 15, nearest=2).collect()}
+    lengths = np.linalg.norm(matrix, axis=0)
+    cosine = matrix.T @ matrix / np.outer(lengths, lengths)
+    np.fill_diagonal(cosine, -2)
+    for i, row in enumerate(cosine):
+        for j in row.argsort()[-2:]:
+            assert found[min(i, j), max(i, j)] == pytest.approx(row[j] * lengths[i] * lengths[j])
+    assert len(found) < 40 * 39 / 4
+
+
 def test_exact_median_by_narrowing(spark):
     rng = np.random.default_rng(2)
     cases = [rng.normal(size=501), np.repeat([1.5, 2.5, 7.0], [300, 300, 1]), np.append(rng.normal(size=300), [1e12, -1e-12]),
