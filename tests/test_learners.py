@@ -45,6 +45,23 @@ def test_boosted_model_learns_from_the_latest_ratings(spark):
     assert out.first().boosted > 2
 
 
+def test_trees_learn_from_one_row_for_equal_features(spark, monkeypatch):
+    class NoEffects:
+        def predict_known(self, df, out):
+            return df.withColumn(out, F.lit(0.0))
+
+    sizes = []
+    fit = learners.Pipeline.fit
+    monkeypatch.setattr(learners.Pipeline, "fit", lambda self, df: sizes.append(df.count()) or fit(self, df))
+    # Every frequency is another, and so are the ratings of a genre, around 1 and -1.
+    rows = [(1, i % 10, i / 1000, "AB"[i % 2], 1 - 2 * (i % 2) + (i % 7 - 3) / 10) for i in range(7000)]
+    train = spark.createDataFrame(rows, "item_id long, bin int, freq_z double, genres string, rating_z double")
+    movies = spark.createDataFrame([(1, "Some film (1999)", "A")], "item_id long, title string, genres string")
+    out = learners.boosted_residual_model(train, train.limit(100), NoEffects(), movies).collect()
+    assert max(sizes) <= learners.TREE_BINS * 10
+    assert all(abs(r.boosted) > 0.6 and (r.boosted > 0) == (r.genres == "A") for r in out)
+
+
 def test_model_comparison_ledger(spark):
     ledger = {r.step: r for r in jobs.model_comparison(spark, tables("sf0.01")).collect()}
     assert sorted(ledger) == list(range(1, 13))
