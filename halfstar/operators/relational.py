@@ -49,6 +49,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def join_stored(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join of the stored table ``right`` on ``key``, where null matches null.
+
+    Spark doesn't recognise rows stored by ``key`` in a null-safe comparison and
+    would move them all.  Here it compares plainly, and the row for null, if
+    there is one, is looked up beforehand.
+    """
+    values = [c for c in right.columns if c != key]
+    null_row = right.where(F.col(key).isNull()).first()
+    joined = left.join(right, key, "left")
+    if null_row is not None:
+        joined = joined.withColumns({c: F.when(F.col(key).isNull(), F.lit(null_row[c])).otherwise(F.col(c)) for c in values})
+    return joined.select(*left.columns, *values)
+
+
 def filter_group_size(df: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
     """Rows of groups with at least ``min_rows`` rows.
 

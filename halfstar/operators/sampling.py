@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from halfstar.session import materialize
 
-HASH_BUCKET_BITS = 16
+# Each part of the table counts its rows in up to 2^12 buckets a stratum; one bucket of a billion rows holds 250,000.
+HASH_BUCKET_BITS = 12
 
 
 def seeded_hash(seed: int, row_id: str = "row_id") -> Column:
@@ -73,7 +74,7 @@ def exact_stratified_draw(df: DataFrame, fraction: float, seed: int, stratum: st
                .withColumn("__cum", F.sum("__c").over(running))
                .where((F.col("__cum") - F.col("__c") < F.col("__k")) & (F.col("__cum") >= F.col("__k")))
                .select(stratum, "__b", (F.col("__k") - (F.col("__cum") - F.col("__c"))).alias("__take")))
-    # One boundary bucket per stratum: at most a few rows, so broadcast.
+    # One boundary bucket per stratum, so broadcast.
     boundary_rows = keyed.join(F.broadcast(located), [stratum, "__b"])
     ranked = boundary_rows.withColumn(
         "__rn", F.row_number().over(Window.partitionBy(stratum).orderBy("__h", row_id)))

@@ -11,8 +11,8 @@ Scale.  Every effect is one aggregate.  Each fitted table is checkpointed
 before the next step, so the plan of step k references k-1 small stored
 tables instead of re-deriving them, and grows linearly.  Lookups of bounded
 tables (items, bins, daily counts, genres) are broadcast after a size
-check; the user table grows with the data and is joined by shuffle, where
-adaptive execution splits the partition of a hot user.
+check.  The user table grows with the data.  It goes to the rows, which the
+model frame stores by user, so a fit doesn't move the ratings.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.text import genre_words
 from halfstar.operators.products import column_products
-from halfstar.operators.relational import BROADCAST_MAX_ROWS, null_safe_join
+from halfstar.operators.relational import BROADCAST_MAX_ROWS, join_stored, null_safe_join
 from halfstar.session import materialize
 
 # Effect names and their key columns, in fitting order.
@@ -42,6 +42,11 @@ MAX_DENSE_KEYS = 6_000
 BOUNDED_EFFECTS = {"item", "bin", "frequency", "genre"}
 
 
+def _joined(df: DataFrame, lookup: DataFrame, name: str, key: str) -> DataFrame:
+    """``df`` with the values of an effect's lookup table; rows stored by user stay where they are."""
+    return null_safe_join(df, lookup, [key], "left") if name in BOUNDED_EFFECTS else join_stored(df, lookup, key)
+
+
 @dataclass
 class AdditiveEffects:
     """A fitted model: the global mean and one lookup table per effect."""
@@ -81,7 +86,7 @@ class AdditiveEffects:
         depth = len(self.effects) if depth is None else depth
         out = df
         for name, key in self.effects[:depth]:
-            out = null_safe_join(out, self.lookup(name), [key], "left")
+            out = _joined(out, self.lookup(name), name, key)
         return out
 
     def prediction(self, depth: int | None = None) -> Column:
@@ -145,7 +150,7 @@ def fit_additive_effects_for(frame: DataFrame, lams: list[float], y: str = "rati
             lookup = F.broadcast(lookup)
         for model in models[1:]:
             model.broadcastable[name] = models[0].fits_broadcast(name)
-        current = null_safe_join(current, lookup, [key], "left")
+        current = _joined(current, lookup, name, key)
         for i in range(len(lams)):
             current = current.withColumn(f"__r{i}", F.col(f"__r{i}") - F.col(f"__b{i}")).drop(f"__b{i}")
     return models

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions import calendar as cal
@@ -86,16 +86,17 @@ def model_frame(dev: DataFrame, stats: FeatureStats | None = None) -> tuple[Data
     """Feature frame: one row per development row.
 
     Every development day is in the calendar, so the bin is computed from the
-    first day directly instead of by a lookup.  The daily counts are an
-    aggregate joined back on (user, day); both sides are partitioned on the
-    same keys, so the development rows cross the network once.
+    first day directly instead of by a lookup.  Ratings are counted where
+    their user's rows are, so rows that are dealt out by user stay in place.
     """
-    days = user_day_counts(dev)
-    stats = stats or fit_feature_stats(dev, days)
-    freq = days.select("user_id", "day", F.col("daily_count").cast("bigint").alias("daily_count"),
-                       _zscore("log_count", stats.log_count_mean, stats.log_count_sd).alias("freq_z"))
-    extra = [c for c in dev.columns if c == "row_id"]
-    frame = (dev.join(freq, ["user_id", "day"], "left")
+    stats = stats or fit_feature_stats(dev)
+    extra = [c for c in dev.columns if c in ("row_id", "copy")]
+    # A rating without a user has no daily count.
+    own_day = F.when(F.col("user_id").isNotNull() & F.col("day").isNotNull(),
+                     F.count("*").over(Window.partitionBy("user_id", "day")))
+    frame = (dev.withColumn("daily_count", own_day)
+             .withColumn("log_count", F.log(F.col("daily_count").cast("double")))
+             .withColumn("freq_z", _zscore("log_count", stats.log_count_mean, stats.log_count_sd))
              .withColumn("rating_z", _zscore("rating", stats.rating_mean, stats.rating_sd))
              .withColumn("bin", bin_of_day("day", stats.first_day)))
     return frame.select(*FRAME_COLUMNS, *extra), stats

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from halfstar.plans import (backtest, deliveries, effects, erasure, evaluation, exploration, features, history, profiles,
                             recommend, segments, splits)
+from halfstar.operators.relational import rated
 from halfstar.plans.features import FRAME_COLUMNS
-from halfstar.session import TableStore, materialize
+from halfstar.session import TableStore, materialize, user_layout
 from halfstar.sources.deliveries import ingest_rating_lines as _ingest
 from halfstar.sources.deliveries import parse_catalog_lines as _parse_catalog
-from halfstar.sources.tables import Archive
+from halfstar.sources.tables import Archive, with_copies, with_row_ids
 from halfstar.versions import VersionedTables
 
 
@@ -202,19 +203,35 @@ def feed_lateness_profile(spark, tables_dir) -> DataFrame:
 # --- features and model ---------------------------------------------------------
 
 
-def _dev(spark, tables_dir, with_row_id: bool = False) -> DataFrame:
+def _dev(spark, tables_dir) -> DataFrame:
     a = _archive(spark, tables_dir)
-    return features.development_rows(a.ratings(with_row_id), a.movies())
+    return features.development_rows(a.ratings(), a.movies())
 
 
-def _frame(spark, tables_dir, store: TableStore, with_row_id: bool = False):
-    """Build, write and read back the model frame of the archive.
+def _frame(spark, tables_dir, store: TableStore, copies: bool = False):
+    """Build, write and read back the model frame of the archive, stored by user.
 
-    Row ids cost a shuffle of the whole archive, and only sampling needs them.
+    Only the ratings move, before their movie's genres join them.  Sampling
+    needs the ``copies`` of a rating told apart.
     """
-    dev = _dev(spark, tables_dir, with_row_id)
-    frame, stats = features.model_frame(dev)
-    return store.write(frame, "model_frame"), stats, dev
+    a, dev = _archive(spark, tables_dir), _dev(spark, tables_dir)
+    stats = features.fit_feature_stats(dev)
+    layout = user_layout(spark, stats.n_rows)
+    ratings = rated(a.ratings()).repartition(*layout)
+    frame, _ = features.model_frame(features.development_rows(with_copies(ratings) if copies else ratings, a.movies()), stats)
+    return store.write(frame, "model_frame", layout=layout), stats, dev
+
+
+def _write_holdout_split(archive: Archive, store: TableStore, name: str) -> tuple[DataFrame, tuple[int, str]]:
+    """Write the archive's ratings, split and stored by user; also returns the layout.
+
+    One table, partitioned by the flag: holdout=false is the development table
+    and holdout=true the hold-out table.
+    """
+    ratings = archive.ratings()
+    layout = user_layout(archive.spark, ratings.count())
+    rows = with_row_ids(materialize(with_copies(ratings.repartition(*layout)), layout))
+    return store.write(splits.holdout_split(rows).drop("row_id"), name, partition_by=["holdout"], layout=layout), layout
 
 
 def time_bin_calendar(spark, tables_dir) -> DataFrame:
@@ -330,19 +347,15 @@ def per_effect_lambda_tuning(spark, tables_dir) -> DataFrame:
 
 
 def holdout_split(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
-    st = _store(spark, store, "holdout")
-    # One table, partitioned by the flag: holdout=false is the development
-    # table and holdout=true the hold-out table.
-    split = st.write(splits.holdout_split(_archive(spark, tables_dir).ratings(with_row_id=True)), "split",
-                     partition_by=["holdout"])
+    split, _ = _write_holdout_split(_archive(spark, tables_dir), _store(spark, store, "holdout"), "split")
     return split.select("user_id", "item_id", "rating", "ts", "holdout")
 
 
 def train_test_split(spark, tables_dir, store: TableStore | None = None) -> DataFrame:
     st = _store(spark, store, "traintest")
-    frame, _, _ = _frame(spark, tables_dir, st, with_row_id=True)
+    frame, _, _ = _frame(spark, tables_dir, st, copies=True)
     # Partitioned by split: split=train and split=test are the two sets.
-    split = st.write(splits.train_test_split(frame), "split", partition_by=["split"])
+    split = st.write(splits.train_test_split(with_row_ids(frame)).drop("row_id"), "split", partition_by=["split"])
     return split.select("user_id", "item_id", "rating_z", "genres", "bin", "freq_z", "split")
 
 
@@ -350,13 +363,14 @@ def model_comparison(spark, tables_dir, store: TableStore | None = None) -> Data
     """Hold-out cut, features, train/test split, 11 test models and validation."""
     st = _store(spark, store, "comparison")
     a = _archive(spark, tables_dir)
-    cut = st.write(splits.holdout_split(a.ratings(with_row_id=True)), "holdout_split", partition_by=["holdout"])
+    cut, layout = _write_holdout_split(a, st, "holdout_split")
     development = cut.where(~F.col("holdout")).drop("holdout")
     holdout = cut.where("holdout").drop("holdout")
     dev = features.development_rows(development, a.movies())
     frame, stats = features.model_frame(dev)
-    frame = st.write(frame, "model_frame")
-    split = st.write(splits.train_test_split(frame), "train_test_split", partition_by=["split"])
+    frame = st.write(frame, "model_frame", layout=layout)
+    split = st.write(splits.train_test_split(with_row_ids(frame)).drop("row_id"), "train_test_split", partition_by=["split"],
+                     layout=layout)
     train = split.where("split = 'train'")
     test = split.where("split = 'test'")
     m0, m5 = effects.fit_additive_effects_for(train, [0.0, 5.0])

@@ -7,8 +7,8 @@ data is partitioned, and a rerun with the same seed draws the same rows.
 
 Rows that only one user or movie has must not be tested on.  The users and
 movies without an undrawn row are few, so they are looked up for every row
-instead of moving the rows to them.  The rows themselves are stored once,
-before the draw, and flagged whenever they are read.
+instead of moving the rows to them.  The caller stores the rows once, before
+the draw, and they are flagged whenever they are read.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.relational import computed_lookup
 from halfstar.operators.sampling import exact_stratified_draw, quartile_strata
-from halfstar.session import materialize
 
 
 def _draw(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -39,8 +38,9 @@ def holdout_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> D
     A drawn row whose user or movie occurs in no undrawn row is returned to
     development (one pass); rows without a rating are never held out.
     Needs the ``row_id`` column of ``read_ratings(..., with_row_id=True)``.
+    ``ratings`` is best a stored table, since it is read several times.
     """
-    return (_draw(materialize(ratings), fraction, seed).withColumn("holdout", F.col("drawn") & F.col("covered"))
+    return (_draw(ratings, fraction, seed).withColumn("holdout", F.col("drawn") & F.col("covered"))
             .drop("drawn", "covered", "stratum"))
 
 

@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows from which a table stored by user gets another bucket.
+BUCKET_ROWS = 100_000
+
 
 def local_session(app_name: str = "halfstar", cores: str = "*", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -45,17 +48,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def user_layout(spark: SparkSession, n_rows: int) -> tuple[int, str]:
+    """How to store ``n_rows`` rows by user: the number of buckets, and the column.
+
+    ``df.repartition(*layout)`` deals rows out in the same way.
+    """
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + n_rows // BUCKET_ROWS), "user_id"
+
+
+def _stored(df: DataFrame, path: str, partition_by: list[str] | None, layout: tuple[int, str]) -> DataFrame:
+    """Write ``df`` to ``path`` in buckets and read it back.
+
+    Spark then knows where the rows of a key are and doesn't move them to group
+    or join them by it.  It keeps this in its catalog, hence the table's name.
+    """
+    buckets, key = layout
+    name = f"halfstar_{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name).select(df.columns)
+
+
+def materialize(df: DataFrame, layout: tuple[int, str] | None = None) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to a new table and reading it back.
 
     The table goes to a fresh folder below the session's reliable checkpoint
     folder.  Used between dependent fitting steps, so that later plans start
     from stored data.  A written table also carries its real size to the
     optimizer.  A checkpoint would keep the estimate of the plan it replaced,
-    which grows with every chained join.
+    which grows with every chained join.  ``layout`` is that of ``user_layout``.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/halfstar-step-{uuid.uuid4().hex}"
+    if layout:
+        return _stored(df, path, None, layout)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -80,7 +108,10 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+              layout: tuple[int, str] | None = None) -> DataFrame:
+        if layout:
+            return _stored(df, self.path(name), partition_by, layout)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -57,23 +57,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def with_copies(df: DataFrame) -> DataFrame:
+    """Add ``copy``, the row's number among identical rows, which are counted before they are told apart."""
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("__copies"))
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies")))).drop("__copies")
+
+
 def with_row_ids(df: DataFrame) -> DataFrame:
-    """Add ``row_id``, a hash of the row's values and of its number among identical rows.
+    """Add ``row_id``, a hash of a rating's values and of its ``copy``.
 
     It depends on nothing but the data, so rewriting or compacting the files
-    keeps it.  Seeded sampling uses it to decide each copy separately.
-    Identical rows are counted before they are told apart.
+    keeps it.  Seeded sampling uses it to decide each copy separately.  Hashes
+    don't compress, so tables store ``copy`` instead.
     """
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("__copies"))
-    return (counted.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies"))))
-            .withColumn("row_id", F.xxhash64(*df.columns, "__copy")).drop("__copy", "__copies"))
+    return df.withColumn("row_id", F.xxhash64(*RATINGS_SCHEMA.names, "copy"))
 
 
 def read_ratings(spark: SparkSession, path: str, with_row_id: bool = False) -> DataFrame:
     # Without columns that come from folder names.
     df = spark.read.schema(RATINGS_SCHEMA).parquet(path).select(RATINGS_SCHEMA.names)
     if with_row_id:
-        df = with_row_ids(df)
+        df = with_row_ids(with_copies(df)).drop("copy")
     return df
 
 
