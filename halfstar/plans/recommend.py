@@ -18,7 +18,7 @@ from halfstar.functions.text import NO_GENRE, genre_words
 from halfstar.operators.products import column_products
 from halfstar.operators.relational import broadcast_if_bounded, computed_lookup
 from halfstar.plans.effects import AdditiveEffects
-from halfstar.session import materialize
+from halfstar.session import materialize, user_layout
 
 
 def recommend_top_items(model: AdditiveEffects, frame: DataFrame, ratings: DataFrame, movies: DataFrame,
@@ -69,18 +69,28 @@ def genre_menus(model: AdditiveEffects, tastes: DataFrame, ratings: DataFrame, m
     place = F.row_number().over(Window.partitionBy("genre").orderBy(rounded("b"), "item_id"))
     ranked = materialize(listed.distinct().join(model.tables["item"].select("item_id", "b"), "item_id")
                          .withColumn("place", place))
+    layout = user_layout(ratings.sparkSession, model.n)
     sizes = ranked.groupBy("genre").agg(F.count("*").alias("size"))
-    rated = (ratings.select("user_id", "item_id").distinct()
+    # Per user and genre: how many movies they have rated, and how many unrated ones stand before each of these.
+    # The k-th unrated one comes after those with fewer than k.
+    before = F.filter(F.transform(F.array_sort(F.collect_list("place")), lambda place, i: place - i - 1), lambda unrated: unrated < n)
+    rated = (ratings.repartition(*layout).select("user_id", "item_id").distinct()
              .join(broadcast_if_bounded(ranked.select("item_id", "genre", "place")), "item_id")
-             .groupBy("user_id", "genre").agg(F.array_sort(F.collect_list("place")).alias("rated")))
-    left = F.col("size") - F.coalesce(F.size("rated"), F.lit(0))
-    menu = F.row_number().over(Window.partitionBy("user_id").orderBy(rounded("b"), "genre"))
-    chosen = (tastes.join(broadcast_if_bounded(sizes), "genre").join(rated, ["user_id", "genre"], "left")
-              .withColumn("left", left).where(F.col("left") > 0)
-              .withColumn("menu", menu).where(F.col("menu") <= menus))
-    # How many unrated movies stand before each rated one; the k-th unrated one comes after those with fewer than k.
-    before = F.filter(F.transform("rated", lambda place, i: place - i - 1), lambda unrated: unrated < n)
-    slots = chosen.select("user_id", "menu", "genre", F.coalesce(before, F.array().cast("array<int>")).alias("before"),
+             .groupBy("user_id", "genre").agg(F.count("*").alias("n_rated"), before.alias("before"))
+             .groupBy("user_id").agg(F.collect_list(F.struct("genre", "n_rated", "before")).alias("rated")))
+    # A user's genres meet in one row, which is joined by user alone, as both sides are laid out.
+    liked = (tastes.join(broadcast_if_bounded(sizes), "genre").groupBy("user_id")
+             .agg(F.collect_list(F.struct(F.col("b").isNull().alias("unknown"), (-F.round("b", 9)).alias("order"), "genre", "size")).alias("liked")))
+
+    def with_rated(taste):
+        own = F.get(F.filter("rated", lambda r: r["genre"] == taste["genre"]), 0)
+        return F.struct(taste["genre"].alias("genre"), (taste["size"] - F.coalesce(own["n_rated"], F.lit(0))).alias("left"),
+                        F.coalesce(own["before"], F.array().cast("array<int>")).alias("before"))
+
+    open_genres = F.filter(F.transform(F.array_sort("liked"), with_rated), lambda genre: genre["left"] > 0)
+    chosen = (liked.join(rated, "user_id", "left").select("user_id", F.posexplode(F.slice(open_genres, 1, menus)).alias("at", "of"))
+              .select("user_id", (F.col("at") + 1).alias("menu"), "of.*"))
+    slots = chosen.select("user_id", "menu", "genre", "before",
                           F.explode(F.sequence(F.lit(1), F.least(F.lit(n), F.col("left")).cast("int"))).alias("k"))
     picks = slots.withColumn("place", F.col("k") + F.size(F.filter("before", lambda unrated: unrated < F.col("k"))))
     user_effects = model.tables["user"].select("user_id", F.col("b").alias("b_user"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from halfstar import session
 from halfstar.operators.relational import join_stored
-from halfstar.plans import effects, jobs
-from halfstar.session import TableStore
+from halfstar.plans import effects, jobs, recommend
+from halfstar.session import TableStore, materialize
+from halfstar.sources.tables import Archive
 
 from .conftest import tables
 
@@ -38,6 +39,17 @@ def test_user_effects_go_to_the_ratings(large, capsys):
     assert model.predict(frame).where("prediction is null").count() == 0
 
 
+def test_menus_move_the_ratings_once(large, capsys):
+    d = tables("sf0.01")
+    frame, _, _ = jobs._frame(large, d, TableStore.fresh(large))
+    model = effects.fit_additive_effects(frame, 5.0)
+    tastes = materialize(effects.user_genre_effects(model, frame), session.user_layout(large, model.n))
+    a = Archive(large, d)
+    menus = recommend.genre_menus(model, tastes, a.ratings(), a.movies())
+    # The ratings and the users' effects.
+    assert len(_moves(menus, capsys)) == 2
+
+
 def test_null_matches_null_in_a_stored_table(spark):
     left = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "k long, v string")
     right = spark.createDataFrame([(1, 0.5), (None, 2.0)], "k long, b double")
